@@ -62,13 +62,13 @@ def is_int32_text(c: Column | str) -> Column:
     shaped = t.rlike(r"^[+-]?[0-9]+$")
     # Leading zeros are dropped before the range test; 10 significant digits
     # may still overflow, so compare as a wide decimal.
-    fits = (F.length(digits) <= 10) & F.try_cast(t, "decimal(38,0)").between(-2147483648, 2147483647)
+    fits = (F.length(digits) <= 10) & t.try_cast("decimal(38,0)").between(-2147483648, 2147483647)
     return shaped & fits
 
 
 def int32_from_text(c: Column | str) -> Column:
     t = F.trim(F.col(c) if isinstance(c, str) else c)
-    return F.when(is_int32_text(t), F.try_cast(t, "decimal(38,0)").cast("int"))
+    return F.when(is_int32_text(t), t.try_cast("decimal(38,0)").cast("int"))
 
 
 def is_exact_datetime_text(c: Column | str) -> Column:
