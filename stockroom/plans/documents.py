@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.functions.ids import long_to_hex_id
+from stockroom.functions.time import wall_clock_as_utc
 from stockroom.operators.lookups import lookup_flat, lookup_nested
 from stockroom.sources.schemas import ORDER_LINE_DOC
 from stockroom.sources.tables import Shop
@@ -169,9 +170,7 @@ def build_order_docs(spark: SparkSession, folder: str, out_dir: str | None = Non
                   F.col("quantity").alias("qty"), F.col("price")))).alias("__lines")))
     items = F.transform("__lines", lambda l: F.struct(l["item_id"].alias("item_id"),
                                                       l["qty"].alias("qty"), l["price"].alias("price")))
-    ts = F.col("order_date")
-    as_utc = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
-                              F.second(ts).cast("decimal(8,6)"), F.lit("UTC"))
+    as_utc = wall_clock_as_utc("order_date")
     docs = orders.join(nested, "order_id", "left").select(
         long_to_hex_id("order_id").alias("_id"), long_to_hex_id("user_id").alias("user_id"),
         as_utc.alias("order_date"), "status", "total_amount",
