@@ -158,7 +158,7 @@ def archive_old_moves(spark: SparkSession, folder: str, before: str = "2024-01-0
     archived = moves.filter(old).withColumn("month", F.trunc("log_date", "month").cast("date"))
     out = Output(spark, "archive_old_moves", out_dir)
     stored = out.write_partitions(archived, "archive", ["month"])
-    out.write(moves.filter(~old), "stock_moves")
+    out.write(moves.filter(~old), "stock_moves", mode="overwrite")
     return (stored.groupBy("month")
             .agg(F.count(F.lit(1)).alias("archived_rows"), F.sum("change_amount").cast("long").alias("units")))
 

@@ -190,8 +190,8 @@ def item_price_realization(spark: SparkSession, folder: str) -> DataFrame:
                  F.sum(F.col("price") * F.col("n")).alias("__sum"),
                  F.sum(F.when(F.col("price") < F.col("catalog_price"), F.col("n")).otherwise(0)).alias("__below"))
             .select("item_id", "catalog_price", "lines", "min_price", "max_price",
-                    (F.col("__sum") / F.col("lines")).cast("double").alias("avg_price"),
-                    (F.col("__below") / F.col("lines")).cast("double").alias("below_share")))
+                    (F.col("__sum").cast("double") / F.col("lines")).alias("avg_price"),
+                    (F.col("__below").cast("double") / F.col("lines")).alias("below_share")))
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
