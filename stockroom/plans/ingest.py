@@ -126,12 +126,12 @@ def ingest_move_batch(spark: SparkSession, folder: str, now: str = "2025-01-01 0
         "log_id", "item_id", "user_id", int32_from_text("change_amount").alias("change_amount"),
         "change_type", F.coalesce(datetime_from_text("log_date"), F.lit(now).cast("timestamp_ntz")).alias("log_date"),
         "notes", "batch_no", "line_no")
-    out.write_partitions(rows, "appended", ["batch_no"])
+    appended = out.write_partitions(rows, "appended", ["batch_no"])
     out.write_partitions(rejected.select("batch_no", "line_no", "item_name", "username", "change_amount",
                                          "change_type", "log_date", "notes", "reasons"),
                          "quarantine", ["batch_no"])
     mine = shop.move_batch.select("batch_no").distinct()
-    return out.read("appended").join(mine, "batch_no", "left_semi").select(*LEDGER_COLUMNS)
+    return appended.join(mine, "batch_no", "left_semi").select(*LEDGER_COLUMNS)
 
 
 def _settle_batches(keys: DataFrame, batches: DataFrame) -> DataFrame:

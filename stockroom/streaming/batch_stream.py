@@ -44,6 +44,7 @@ def stream_ingest_moves(spark: SparkSession, folder: str, now: str = "2025-01-01
     out = Output(spark, "stream_ingest_moves", out_dir)
     products, accounts = shop.products, shop.accounts
     base_ledger = shop.stock_moves.select("log_id")
+    schemas = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         judged = judge_move_lines(batch, products, accounts)
@@ -60,6 +61,7 @@ def stream_ingest_moves(spark: SparkSession, folder: str, now: str = "2025-01-01
             "change_type",
             F.coalesce(datetime_from_text("log_date"), F.lit(now).cast("timestamp_ntz")).alias("log_date"),
             "notes", F.lit(batch_id).alias(BATCH))
+        schemas["appended"] = rows.schema
         out.write_partitions(rows, "appended", [BATCH])
         out.write_partitions(rejected.withColumn(BATCH, F.lit(batch_id)), "quarantine", [BATCH])
 
@@ -68,4 +70,4 @@ def stream_ingest_moves(spark: SparkSession, folder: str, now: str = "2025-01-01
              .option("checkpointLocation", out.path("_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return out.read("appended").select(*LEDGER_COLUMNS)
+    return out.read("appended", schemas.get("appended")).select(*LEDGER_COLUMNS)
