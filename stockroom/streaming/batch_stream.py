@@ -26,7 +26,8 @@ BATCH = "batch_id"
 
 def read_batch_stream(spark: SparkSession, folder: str, name: str = "move_batch",
                       files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(MOVE_BATCH).option("pathGlobFilter", f"{name}.parquet")
+    reader = (spark.readStream.schema(MOVE_BATCH).option("pathGlobFilter", f"{name}.parquet")
+              .option("recursiveFileLookup", "true"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
