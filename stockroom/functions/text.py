@@ -71,18 +71,32 @@ def int32_from_text(c: Column | str) -> Column:
     return F.when(is_int32_text(t), t.try_cast("decimal(38,0)").cast("int"))
 
 
+_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
+
+def _calendar_date(s: Column) -> Column:
+    """The date part of ``YYYY-MM-DD ...`` when it is a real calendar date."""
+    text = F.substring(s, 1, 10)
+    day = F.try_to_date(text, "yyyy-MM-dd")
+    return F.when(F.date_format(day, "yyyy-MM-dd") == text, day)
+
+
 def is_exact_datetime_text(c: Column | str) -> Column:
     """True when the text is a valid calendar time written exactly
-    ``YYYY-MM-DD HH:MM:SS``.  NULL gives NULL."""
+    ``YYYY-MM-DD HH:MM:SS``.  NULL gives NULL.
+
+    Dates are checked by parsing and writing back (which rules out rolled-over
+    days such as February 30); the time of day by its digits, so the result
+    never depends on the session time zone.
+    """
     s = F.col(c) if isinstance(c, str) else c
-    parsed = F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss"))
-    shaped = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    # Parsing must give back the same text, which rules out rolled-over dates.
-    same = F.date_format(parsed, "yyyy-MM-dd HH:mm:ss") == s
-    return shaped & parsed.isNotNull() & same
+    return s.rlike(_DATETIME_SHAPE) & _calendar_date(s).isNotNull()
 
 
 def datetime_from_text(c: Column | str) -> Column:
+    """The wall-clock time written as ``YYYY-MM-DD HH:MM:SS``, or NULL."""
     s = F.col(c) if isinstance(c, str) else c
+    day = _calendar_date(s)
+    hh, mi, ss = (F.substring(s, i, 2).cast("int") for i in (12, 15, 18))
     return F.when(is_exact_datetime_text(s),
-                  F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+                  F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hh, mi, ss))

@@ -105,8 +105,8 @@ def item_sales_trend(spark: SparkSession, folder: str, min_weeks: int = 4) -> Da
     weeks have closed forms, so the fit needs no filler rows.
     """
     lines = _sold_lines(Shop(spark, folder))
-    week = F.floor(F.datediff(F.date_trunc("week", F.col("order_date")).cast("date"),
-                              F.lit(WEEK_ZERO).cast("date")) / 7).cast("long")
+    # WEEK_ZERO is a Monday, so whole weeks since it are Monday-to-Monday weeks.
+    week = F.floor(F.datediff(F.to_date("order_date"), F.lit(WEEK_ZERO).cast("date")) / 7).cast("long")
     weekly = lines.groupBy("item_id", week.alias("x")).agg(F.sum("quantity").cast("double").alias("y"))
     per_item = (weekly.groupBy("item_id")
                 .agg(F.count(F.lit(1)).alias("sold_weeks"), F.min("x").alias("a"), F.max("x").alias("b"),

@@ -101,21 +101,35 @@ def split_batches(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.join(bad, "batch_no", "left_anti"), judged.join(bad, "batch_no", "left_semi")
 
 
+def segment_key(lines: DataFrame) -> str:
+    """A name for one submitted set of lines, derived from its content.
+
+    Re-running the same lines gives the same name, so their append replaces
+    itself instead of landing twice.
+    """
+    r = lines.select(F.min("batch_no"), F.max("batch_no"), F.count(F.lit(1)),
+                     F.sum(F.xxhash64(*lines.columns) % 1000003)).first()
+    return f"b{r[0]}-{r[1]}-n{r[2]}-h{r[3]}"
+
+
 def ingest_move_batch(spark: SparkSession, folder: str, now: str = "2025-01-01 00:00:00",
                       out_dir: str | None = None) -> DataFrame:
     """Validate raw ledger batches and append the accepted movements.
 
-    Appends are stored one folder per batch; batches already appended in
-    ``out_dir`` are skipped, so a re-run over the same batches appends
-    nothing twice and keeps its ids.
+    Appends land in one segment folder per submitted set of lines, named
+    from its content.  Batches already appended by other segments in
+    ``out_dir`` are skipped, and re-running the same lines rewrites their own
+    segment with the same ids, so nothing is appended twice.
     """
     shop = Shop(spark, folder)
     out = Output(spark, "ingest_move_batch", out_dir)
-    judged = judge_move_lines(shop.move_batch, shop.products, shop.accounts)
+    raw = shop.move_batch
+    segment = segment_key(raw)
+    judged = judge_move_lines(raw, shop.products, shop.accounts)
     accepted, rejected = split_batches(judged)
     ledger = shop.stock_moves.select(*LEDGER_COLUMNS)
     try:
-        done = out.read("appended")
+        done = out.read("appended").filter(F.col("segment") != segment)
     except Exception:
         done = None
     if done is not None:
@@ -125,12 +139,13 @@ def ingest_move_batch(spark: SparkSession, folder: str, now: str = "2025-01-01 0
     rows = rows.select(
         "log_id", "item_id", "user_id", int32_from_text("change_amount").alias("change_amount"),
         "change_type", F.coalesce(datetime_from_text("log_date"), F.lit(now).cast("timestamp_ntz")).alias("log_date"),
-        "notes", "batch_no", "line_no")
-    appended = out.write_partitions(rows, "appended", ["batch_no"])
+        "notes", "batch_no", "line_no", F.lit(segment).alias("segment"))
+    appended = out.write_partitions(rows, "appended", ["segment"])
     out.write_partitions(rejected.select("batch_no", "line_no", "item_name", "username", "change_amount",
-                                         "change_type", "log_date", "notes", "reasons"),
-                         "quarantine", ["batch_no"])
-    mine = shop.move_batch.select("batch_no").distinct()
+                                         "change_type", "log_date", "notes", "reasons",
+                                         F.lit(segment).alias("segment")),
+                         "quarantine", ["segment"])
+    mine = raw.select("batch_no").distinct()
     return appended.join(mine, "batch_no", "left_semi").select(*LEDGER_COLUMNS)
 
 
