@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stockroom.plans import ingest
 from stockroom.streaming import batch_stream, ledger_stream
@@ -68,17 +69,19 @@ def test_ingest_stream_survives_a_restart(spark, odd, tmp_path):
 
 
 def test_replayed_micro_batch_counts_once(spark, odd, tmp_path):
-    """Running the same micro-batch twice (as after a crash) leaves the same state."""
+    """Handling the same micro-batch twice (as after a crash) leaves the same
+    state, and re-delivered ids in a later batch are not new."""
     out = ledger_stream.Output(spark, "t", str(tmp_path / "o"))
-    batch = spark.read.parquet(odd + "/stock_moves.parquet").select(
-        "*", "_metadata.file_path", "_metadata.row_index").withColumnsRenamed(
-        {"file_path": "arrival_file", "row_index": "arrival_row"})
-    kept1 = sorted(tuple(r) for r in ledger_stream._keep(out, batch, 0).collect())
-    kept2 = sorted(tuple(r) for r in ledger_stream._keep(out, batch, 0).collect())
+    rows = spark.read.parquet(odd + "/stock_moves.parquet").select(
+        *ledger_stream.LEDGER_COLUMNS, F.col("_metadata.file_path").alias("arrival_file"),
+        F.col("_metadata.row_index").alias("arrival_row"))
+    updates = ledger_stream.first_arrival_updates(rows)
+    kept1 = sorted(tuple(r) for r in ledger_stream.new_arrivals(updates, out, 0).collect())
+    kept2 = sorted(tuple(r) for r in ledger_stream.new_arrivals(updates, out, 0).collect())
     assert kept1 == kept2
     assert out.read("kept").count() == len(kept1)
-    # A later batch with the same rows adds nothing.
-    assert ledger_stream._keep(out, batch, 1).count() == 0
+    assert ledger_stream.new_arrivals(updates, out, 1).count() == 0
+    same_rows([r[:7] for r in kept1], duck(odd, ledger_stream._FIRST_ARRIVALS_SQL + "SELECT * EXCLUDE (pos) FROM kept"))
 
 
 def test_stream_ingest_equals_batch_ingest(spark, odd, tmp_path):
