@@ -51,3 +51,15 @@ def assign_ids(df: DataFrame, order: list[Column | str], out: str, after: Column
 def highest(df: DataFrame, column: str, default: int = 0) -> Column:
     """The largest value of ``column`` as a scalar subquery (``default`` when empty)."""
     return df.select(F.coalesce(F.max(column), F.lit(default)).cast("long")).scalar()
+
+
+def assign_document_ids(df: DataFrame, order: list[Column | str], existing: DataFrame,
+                        out: str = "_id") -> DataFrame:
+    """Give rows 24-hex-digit document ids continuing after the largest
+    ``_id`` of ``existing``, in ``order``."""
+    from stockroom.functions.ids import hex_id_to_number, number_to_hex_id
+
+    top = existing.select(F.coalesce(F.max(hex_id_to_number("_id")),
+                                     F.lit(0).cast("decimal(38,0)"))).scalar()
+    ranked = rank_rows(df, order, "__rank")
+    return ranked.withColumn(out, number_to_hex_id(top + F.col("__rank"))).drop("__rank")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def lookup_nested(docs: DataFrame, other: DataFrame, local: str, foreign: str,
@@ -42,3 +43,26 @@ def unwind(docs: DataFrame, path: str, as_: str | None = None, position: str | N
     if position:
         return docs.select(*others, F.posexplode(path).alias(position, as_))
     return docs.select(*others, F.explode(path).alias(as_))
+
+
+def find_one(docs: DataFrame, where, key: str = "_id") -> DataFrame:
+    """``findOne``: the matching document with the lowest ``key``, or no row."""
+    return docs.filter(where).orderBy(key).limit(1)
+
+
+def embed_children(parent: DataFrame, child: DataFrame, key: str, as_: str, order_by: str,
+                   fields: dict[str, object]) -> DataFrame:
+    """Every parent row with ``as_`` = array of its children's ``fields``
+    (name -> column), ordered by ``order_by``; ``[]`` when it has none.
+
+    Children are grouped per parent key first (a parent holds a bounded
+    number of children, such as the lines of one order), then joined once.
+    """
+    cols = [(F.col(v) if isinstance(v, str) else v).alias(n) for n, v in fields.items()]
+    nested = (child.groupBy(F.col(key))
+              .agg(F.sort_array(F.collect_list(F.struct(F.col(order_by).alias("__o"), *cols))).alias("__c")))
+    arr = F.transform("__c", lambda e: F.struct(*[e[n].alias(n) for n in fields]))
+    out = parent.join(nested, key, "left")
+    element = nested.schema["__c"].dataType.elementType
+    empty = F.array().cast(T.ArrayType(T.StructType([f for f in element.fields if f.name != "__o"])))
+    return out.select(*[F.col(c) for c in parent.columns], F.coalesce(arr, empty).alias(as_))

@@ -19,7 +19,6 @@ from stockroom.operators.identity import assign_ids, highest
 from stockroom.sources.tables import Shop
 from stockroom.sources.warehouse import Output
 
-LEDGER_COLUMNS = ["log_id", "item_id", "user_id", "change_amount", "change_type", "log_date", "notes"]
 
 
 def _ts(value: str):
@@ -186,11 +185,12 @@ def deliver_orders(spark: SparkSession, folder: str, actor: int = 1,
         _ts(now).alias("log_date"),
         F.concat(F.lit("Order "), F.col("order_id").cast("string"), F.lit(" delivered")).alias("notes"))
     out = Output(spark, "deliver_orders", out_dir)
-    booked = out.write(new_rows, "new_moves")
+    # The ledger grows by a new segment holding only the booked rows; the
+    # existing ledger files are not copied.
+    booked = out.write(new_rows, "stock_moves_appended")
     out.write(skipped, "skipped_lines")
     out.write(update_where(orders, F.col("status") == "Shipped", {"status": F.lit("Delivered")}),
               "shop_orders")
-    out.write(moves.unionByName(booked.select(*LEDGER_COLUMNS)), "stock_moves")
     return booked
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from stockroom.functions.ids import long_to_hex_id
 from stockroom.functions.time import wall_clock_as_utc
-from stockroom.operators.lookups import lookup_flat, lookup_nested
+from stockroom.operators.lookups import embed_children, lookup_flat, lookup_nested
 from stockroom.sources.schemas import ORDER_LINE_DOC
 from stockroom.sources.tables import Shop
 from stockroom.sources.warehouse import Output
@@ -162,19 +162,12 @@ def build_order_docs(spark: SparkSession, folder: str, out_dir: str | None = Non
     without lines get an empty array.  Totals are never recomputed.
     """
     shop = Shop(spark, folder)
-    orders, lines = shop.shop_orders, shop.order_lines
-    nested = (lines.groupBy("order_id")
-              .agg(F.sort_array(F.collect_list(F.struct(
-                  F.col("order_item_id"),
-                  long_to_hex_id("item_id").alias("item_id"),
-                  F.col("quantity").alias("qty"), F.col("price")))).alias("__lines")))
-    items = F.transform("__lines", lambda l: F.struct(l["item_id"].alias("item_id"),
-                                                      l["qty"].alias("qty"), l["price"].alias("price")))
-    as_utc = wall_clock_as_utc("order_date")
-    docs = orders.join(nested, "order_id", "left").select(
+    lines = {"item_id": long_to_hex_id("item_id"), "qty": F.col("quantity"), "price": F.col("price")}
+    nested = embed_children(shop.shop_orders, shop.order_lines, "order_id", "items", "order_item_id", lines)
+    docs = nested.select(
         long_to_hex_id("order_id").alias("_id"), long_to_hex_id("user_id").alias("user_id"),
-        as_utc.alias("order_date"), "status", "total_amount",
-        F.coalesce(items, F.array().cast(LINES_TYPE)).alias("items"))
+        wall_clock_as_utc("order_date").alias("order_date"), "status", "total_amount",
+        F.col("items").cast(LINES_TYPE).alias("items"))
     return Output(spark, "build_order_docs", out_dir).write(docs, "order_docs")
 
 

@@ -20,10 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.functions.ids import hex_id_to_number, number_to_hex_id
 from stockroom.functions.text import (char_count, datetime_from_text, folded, folded_in,
                                       int32_from_text, is_exact_datetime_text, is_int32_text, utf8_bytes)
-from stockroom.operators.identity import assign_ids, highest, rank_rows
+from stockroom.operators.identity import assign_document_ids, assign_ids, highest
 from stockroom.session import ensure_checkpoint_dir
 from stockroom.sources.schemas import CHANGE_TYPES, ROLES, TEXT_BYTES
 from stockroom.sources.tables import Shop
@@ -42,10 +41,7 @@ def assign_ledger_ids(spark: SparkSession, folder: str) -> DataFrame:
 def assign_account_doc_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Give incoming account lines document ids continuing after the largest ``_id``."""
     shop = Shop(spark, folder)
-    top = shop.account_docs.select(
-        F.coalesce(F.max(hex_id_to_number("_id")), F.lit(0).cast("decimal(38,0)"))).scalar()
-    ranked = rank_rows(shop.account_batch.select("line_no"), [F.col("line_no")], "__rank")
-    return ranked.select("line_no", number_to_hex_id(top + F.col("__rank")).alias("_id"))
+    return assign_document_ids(shop.account_batch.select("line_no"), [F.col("line_no")], shop.account_docs)
 
 
 def name_matches(lines: DataFrame, column: str, ref: DataFrame, ref_name: str, ref_id: str,
@@ -310,11 +306,9 @@ def insert_account_docs(spark: SparkSession, folder: str, created_at: str = "202
     stoppers = keys.join(existing, ["kind", "key"], "left_semi").select("line_no").distinct()
     settled = _settle_lines(lines.select("line_no", "batch_no"), keys, stoppers)
     inserted = lines.join(settled.filter(F.col("state") == "I"), ["line_no", "batch_no"], "left_semi")
-    top = docs.select(F.coalesce(F.max(hex_id_to_number("_id")), F.lit(0).cast("decimal(38,0)"))).scalar()
-    ranked = rank_rows(inserted, [F.col("line_no")], "__rank")
     created = F.to_timestamp(F.lit(created_at + "Z"), "yyyy-MM-dd HH:mm:ssX")
-    rows = ranked.select(number_to_hex_id(top + F.col("__rank")).alias("_id"), "username", "email",
-                         "password_hash", "role", created.alias("created_at"))
+    rows = assign_document_ids(inserted, [F.col("line_no")], docs).select(
+        "_id", "username", "email", "password_hash", "role", created.alias("created_at"))
     report = (settled.groupBy("batch_no")
               .agg(F.min(F.when(F.col("state") == "X", F.col("line_no"))).alias("first_rejected_line"),
                    F.count(F.when(F.col("state") == "X", True)).alias("lines_not_inserted")))

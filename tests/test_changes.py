@@ -41,7 +41,7 @@ def test_deliver_books_one_sale_per_line(spark, make_shop, tmp_path):
     orders = {r.order_id: r.status for r in spark.read.parquet(out + "/shop_orders").collect()}
     assert orders == {1: "Delivered", 2: "Delivered"}
     assert [r.item_id for r in spark.read.parquet(out + "/skipped_lines").collect()] == [99]
-    assert spark.read.parquet(out + "/stock_moves").count() == 7
+    assert spark.read.parquet(out + "/stock_moves_appended").count() == 2
 
 
 def test_cancel_stale_orders_folds_case_and_accents(spark, make_shop, tmp_path):
