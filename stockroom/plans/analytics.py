@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import canonical_choice
 from stockroom.operators.graph import min_label_components
+from stockroom.session import ensure_checkpoint_dir
 from stockroom.sources.schemas import ORDER_STATUSES
 from stockroom.sources.tables import Shop
 
@@ -183,30 +184,32 @@ FEATURES = ["log_amount", "lines", "units", "distinct_items", "total_mismatch",
             "unknown_buyer", "month", "undated"]
 
 
-def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
+def order_cancellation_model(spark: SparkSession, folder: str, max_iter: int = 25) -> DataFrame:
     """Train a logistic regression on settled orders (Cancelled vs Delivered)
     and score open orders (Pending, Shipped) by cancellation risk.
 
-    Returns one row per open order with its probability of cancellation and
-    the model's area under the ROC curve on a held-out fifth of the settled
-    orders.
+    Features are computed once and checkpointed, so the optimizer's passes
+    read them instead of re-running the joins.  The model standardizes
+    features itself.  Returns one row per open order with its probability of
+    cancellation and the model's area under the ROC curve on a held-out fifth
+    of the settled orders (chosen by a hash of the order id, so the split is
+    repeatable).
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = order_features(Shop(spark, folder))
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(feats)
-    settled = (assembled.filter(F.col("status").isin("Cancelled", "Delivered"))
+    ensure_checkpoint_dir(spark)
+    feats = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(order_features(Shop(spark, folder)))
+    feats = feats.checkpoint()
+    settled = (feats.filter(F.col("status").isin("Cancelled", "Delivered"))
                .withColumn("label", (F.col("status") == "Cancelled").cast("double")))
     held = F.abs(F.xxhash64("order_id")) % 5 == 0
     train, test = settled.filter(~held), settled.filter(held)
-    scaler = StandardScaler(inputCol="raw", outputCol="features").fit(train)
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(scaler.transform(train))
-    auc = BinaryClassificationEvaluator().evaluate(model.transform(scaler.transform(test)))
-    open_orders = scaler.transform(assembled.filter(F.col("status").isin("Pending", "Shipped")))
-    scored = model.transform(open_orders)
+    model = LogisticRegression(maxIter=max_iter, regParam=0.01).fit(train)
+    auc = BinaryClassificationEvaluator().evaluate(model.transform(test))
+    scored = model.transform(feats.filter(F.col("status").isin("Pending", "Shipped")))
     return scored.select("order_id", "user_id", "status",
                          vector_to_array("probability")[1].alias("cancel_probability"),
                          F.lit(auc).alias("holdout_auc"))

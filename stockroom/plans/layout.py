@@ -19,12 +19,20 @@ from stockroom.sources.warehouse import Output
 MAX_PUSHED_KEYS = 10000
 
 
+# Rows per file in a clustered layout: files stay small enough for their
+# row-group statistics to skip most of a table on a keyed read.
+RECORDS_PER_FILE = 5_000_000
+
+
 def write_clustered(df: DataFrame, out: Output, name: str, key: str, order: list[Column],
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
     """Write ``df`` range partitioned on ``key`` and sorted by ``order`` within files."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = df.repartitionByRange(n, F.col(key)).sortWithinPartitions(*order)
-    return out.write(laid, name)
+    path = out.path(name)
+    laid.write.option("maxRecordsPerFile", records_per_file).parquet(path)
+    return spark.read.parquet(path)
 
 
 def lookup_keys(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:

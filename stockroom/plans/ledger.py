@@ -92,7 +92,8 @@ def booked_order(notes: str = "notes"):
     a = F.regexp_extract(F.col(notes), BOOKING_NOTE, 1)
     b = F.regexp_extract(F.col(notes), BOOKING_NOTE, 2)
     txt = F.when(a != "", a).when(b != "", b)
-    return F.when(F.col(notes).rlike(BOOKING_NOTE), txt.try_cast("decimal(38,0)"))
+    # An id too large for a bigint cannot name an order, so it books nothing.
+    return F.when(F.col(notes).rlike(BOOKING_NOTE), txt.try_cast("long"))
 
 
 def sales_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +106,7 @@ def sales_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
               .select(booked_order().alias("booked"), "change_amount")
               .filter(F.col("booked").isNotNull())
               .groupBy("booked").agg(F.sum("change_amount").alias("logged")))
-    booked = booked.select(F.col("booked").cast("long").alias("order_id"), "logged")
+    booked = booked.select(F.col("booked").alias("order_id"), "logged")
     joined = delivered.join(ordered, "order_id", "left").join(booked, "order_id", "left")
     out = joined.select("order_id",
                         F.coalesce(F.col("ordered"), F.lit(0)).cast("long").alias("ordered_units"),

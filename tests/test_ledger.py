@@ -64,6 +64,7 @@ def test_running_balance_splits_hot_items(spark, make_shop):
 
 def test_booking_notes(spark):
     df = spark.createDataFrame([("Order 12 delivered",), ("Sold via order 7",), ("Order 012 delivered",),
-                                ("order 12 delivered",), ("Order 12 delivered ",), (None,)], "notes string")
+                                ("order 12 delivered",), ("Order 12 delivered ",), (None,),
+                                ("Order 123456789012345678901 delivered",)], "notes string")
     got = [r.o for r in df.select(ledger.booked_order().alias("o")).collect()]
-    assert [None if g is None else int(g) for g in got] == [12, 7, None, None, None, None]
+    assert got == [12, 7, None, None, None, None, None]
