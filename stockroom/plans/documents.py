@@ -335,3 +335,61 @@ SELECT a._id, a.username, COALESCE(g.orders, []::VARCHAR[]) AS orders,
        CAST(COALESCE(g.spend, 0) AS DECIMAL(20,2)) AS spend
 FROM account_docs a LEFT JOIN g ON g.user_id = a._id
 """
+
+
+def doc_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every broken rule of the document collections, one row per violation.
+
+    Unique indexes (exact comparison, missing values colliding) on account
+    usernames and emails and product names, and references that point to no
+    document: orders and movements to accounts and products, embedded order
+    lines to products, products to categories.  Columns as in the relational
+    checks: ``(table_name, rule, column_name, row_key)`` with the document id.
+    """
+    from stockroom.plans.quality import check_unique_document
+
+    shop = Shop(spark, folder)
+    accounts = shop.account_docs.select(F.col("_id").alias("__ref"))
+    products = shop.product_docs.select(F.col("_id").alias("__ref"))
+    categories = category_documents(shop.categories).select(F.col("_id").alias("__ref"))
+
+    def dangling(docs: DataFrame, table: str, column: str, ref_col, parents: DataFrame) -> DataFrame:
+        refs = docs.select(F.col("_id"), ref_col.alias("__v")).filter(F.col("__v").isNotNull())
+        return (refs.join(parents, refs["__v"] == parents["__ref"], "left_anti")
+                .select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"),
+                        F.lit(column).alias("column_name"), F.col("_id").alias("row_key")))
+
+    line_items = shop.order_docs.select("_id", F.explode("items").alias("__l"))
+    parts = [check_unique_document(spark, folder),
+             dangling(shop.order_docs, "order_docs", "user_id", F.col("user_id"), accounts),
+             dangling(line_items, "order_docs", "items.item_id", F.col("__l.item_id"), products),
+             dangling(shop.move_docs, "move_docs", "user_id", F.col("user_id"), accounts),
+             dangling(shop.move_docs, "move_docs", "item_id", F.col("item_id"), products),
+             dangling(shop.product_docs, "product_docs", "category_id", F.col("category_id"), categories)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
+DOC_INTEGRITY_AUDIT_SQL = """
+WITH cats AS (SELECT lpad(lower(hex(category_id)), 24, '0') AS _id FROM categories),
+lines AS (SELECT _id, unnest(items) AS l FROM order_docs)
+""" + "SELECT * FROM (" + """
+SELECT 'account_docs' AS table_name, 'unique' AS rule, 'username' AS column_name, d._id AS row_key
+FROM account_docs d WHERE (SELECT COUNT(*) FROM account_docs e WHERE e.username IS NOT DISTINCT FROM d.username) > 1
+UNION SELECT 'account_docs', 'unique', 'email', d._id
+FROM account_docs d WHERE (SELECT COUNT(*) FROM account_docs e WHERE e.email IS NOT DISTINCT FROM d.email) > 1
+UNION SELECT 'product_docs', 'unique', 'item_name', d._id
+FROM product_docs d WHERE (SELECT COUNT(*) FROM product_docs e WHERE e.item_name IS NOT DISTINCT FROM d.item_name) > 1
+UNION SELECT 'order_docs', 'foreign_key', 'user_id', _id FROM order_docs
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT _id FROM account_docs)
+UNION SELECT 'order_docs', 'foreign_key', 'items.item_id', _id FROM lines
+WHERE l.item_id IS NOT NULL AND l.item_id NOT IN (SELECT _id FROM product_docs)
+UNION SELECT 'move_docs', 'foreign_key', 'user_id', _id FROM move_docs
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT _id FROM account_docs)
+UNION SELECT 'move_docs', 'foreign_key', 'item_id', _id FROM move_docs
+WHERE item_id IS NOT NULL AND item_id NOT IN (SELECT _id FROM product_docs)
+UNION SELECT 'product_docs', 'foreign_key', 'category_id', _id FROM product_docs
+WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT _id FROM cats)
+)"""

@@ -324,3 +324,41 @@ SELECT order_id, total_amount, line_total, line_count,
        CAST(total_amount - line_total AS DECIMAL(32,2)) AS difference
 FROM t WHERE total_amount <> line_total
 """
+
+
+def item_days_of_cover(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    """How many days each product's stock on hand lasts at its recent sales rate.
+
+    The window is the last ``days`` days of order history, ending with the
+    day of the latest order.  Units sold count lines of orders in the window
+    that are not cancelled (ignoring case; a NULL status counts as sold).
+    One row per product: stock on hand, units sold in the window, the daily
+    rate, and days of cover (NULL without sales in the window).
+    """
+    shop = Shop(spark, folder)
+    end = shop.shop_orders.select(F.date_add(F.to_date(F.max("order_date")), 1)).scalar()
+    start = F.date_sub(end, days)
+    orders = (shop.shop_orders
+              .filter((F.to_date("order_date") >= start) & (F.to_date("order_date") < end))
+              .filter(F.col("status").isNull() | (F.lower(F.col("status")) != "cancelled"))
+              .select("order_id"))
+    sold = (shop.order_lines.select("order_id", "item_id", "quantity").join(orders, "order_id", "left_semi")
+            .groupBy("item_id").agg(F.sum("quantity").cast("long").alias("units_sold")))
+    joined = shop.products.select("item_id", "item_name", "quantity").join(sold, "item_id", "left")
+    units = F.coalesce(F.col("units_sold"), F.lit(0)).cast("long")
+    rate = units.cast("double") / F.lit(float(days))
+    return joined.select("item_id", "item_name", "quantity", units.alias("units_sold"), rate.alias("daily_rate"),
+                         F.when(rate > 0, F.col("quantity") / rate).alias("days_of_cover"))
+
+
+ITEM_DAYS_OF_COVER_SQL = """
+WITH w AS (SELECT CAST(MAX(order_date) AS DATE) + INTERVAL 1 DAY AS e FROM shop_orders),
+o AS (SELECT order_id FROM shop_orders, w
+      WHERE CAST(order_date AS DATE) >= CAST(w.e - INTERVAL 90 DAY AS DATE) AND CAST(order_date AS DATE) < CAST(w.e AS DATE)
+        AND (status IS NULL OR lower(status) <> 'cancelled')),
+s AS (SELECT item_id, SUM(quantity) AS u FROM order_lines WHERE order_id IN (SELECT order_id FROM o) GROUP BY item_id)
+SELECT p.item_id, p.item_name, p.quantity, CAST(COALESCE(s.u, 0) AS BIGINT) AS units_sold,
+       COALESCE(s.u, 0) / 90.0 AS daily_rate,
+       CASE WHEN COALESCE(s.u, 0) > 0 THEN p.quantity / (s.u / 90.0) END AS days_of_cover
+FROM products p LEFT JOIN s ON p.item_id = s.item_id
+"""

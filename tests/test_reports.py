@@ -25,6 +25,7 @@ CASES = [
     (reports.inventory_valuation, reports.INVENTORY_VALUATION_SQL),
     (reports.item_price_realization, reports.ITEM_PRICE_REALIZATION_SQL),
     (reports.order_total_mismatch, reports.ORDER_TOTAL_MISMATCH_SQL),
+    (reports.item_days_of_cover, reports.ITEM_DAYS_OF_COVER_SQL),
 ]
 
 
