@@ -1,6 +1,6 @@
 """Ingesting raw batches: typing checks, name resolution, numbering, appends.
 
-Raw batches arrive as text.  Ledger batches are judged line by line against
+Raw batches arrive as text.  Ledger batches are checked line by line against
 the catalog and the accounts; a batch with any bad line is rejected whole and
 quarantined with each bad line's reasons.  Accepted lines get consecutive
 ids after the highest id already issued, in line order, computed with range
@@ -76,7 +76,7 @@ def _reasons(flags: dict[str, Column]) -> Column:
     return F.filter(arr, lambda x: x.isNotNull())
 
 
-def judge_move_lines(lines: DataFrame, products: DataFrame, accounts: DataFrame) -> DataFrame:
+def validate_move_lines(lines: DataFrame, products: DataFrame, accounts: DataFrame) -> DataFrame:
     """Resolve names and attach ``reasons``: why each ledger line is bad (empty if good)."""
     lines = name_matches(lines, "item_name", products, "item_name", "item_id", "item_id", "item_match")
     lines = name_matches(lines, "username", accounts, "username", "user_id", "user_id", "user_match")
@@ -91,10 +91,10 @@ def judge_move_lines(lines: DataFrame, products: DataFrame, accounts: DataFrame)
     return lines.withColumn("reasons", _reasons(flags))
 
 
-def split_batches(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_batches(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(accepted lines, lines of rejected batches)``: one bad line rejects its batch."""
-    bad = judged.filter(F.size("reasons") > 0).select("batch_no").distinct()
-    return judged.join(bad, "batch_no", "left_anti"), judged.join(bad, "batch_no", "left_semi")
+    bad = checked.filter(F.size("reasons") > 0).select("batch_no").distinct()
+    return checked.join(bad, "batch_no", "left_anti"), checked.join(bad, "batch_no", "left_semi")
 
 
 def segment_key(lines: DataFrame) -> str:
@@ -121,8 +121,8 @@ def ingest_move_batch(spark: SparkSession, folder: str, now: str = "2025-01-01 0
     out = Output(spark, "ingest_move_batch", out_dir)
     raw = shop.move_batch
     segment = segment_key(raw)
-    judged = judge_move_lines(raw, shop.products, shop.accounts)
-    accepted, rejected = split_batches(judged)
+    checked = validate_move_lines(raw, shop.products, shop.accounts)
+    accepted, rejected = split_batches(checked)
     ledger = shop.stock_moves.select(*LEDGER_COLUMNS)
     try:
         done = out.read("appended").filter(F.col("segment") != segment)
@@ -182,7 +182,7 @@ def _in_batch_repeats(lines: DataFrame, column: str) -> DataFrame:
                       "left_semi").select("line_no")
 
 
-def judge_account_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+def validate_account_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Attach ``reasons`` for the rules a sign-up line breaks on its own or
     against existing accounts and its own batch."""
     taken_names = accounts.filter(F.col("username").isNotNull()).select(folded("username").alias("__k")).distinct()
@@ -220,9 +220,9 @@ def ingest_account_batch(spark: SparkSession, folder: str, out_dir: str | None =
     """
     shop = Shop(spark, folder)
     lines = shop.account_batch
-    judged = judge_account_lines(lines, shop.accounts)
-    static_bad = judged.filter(F.size("reasons") > 0).select("batch_no").distinct()
-    candidates = judged.join(static_bad, "batch_no", "left_anti")
+    checked = validate_account_lines(lines, shop.accounts)
+    static_bad = checked.filter(F.size("reasons") > 0).select("batch_no").distinct()
+    candidates = checked.join(static_bad, "batch_no", "left_anti")
     keys = (candidates.select("batch_no", F.lit("username").alias("kind"), folded("username").alias("key"))
             .unionByName(candidates.select("batch_no", F.lit("email").alias("kind"), folded("email").alias("key"))))
     settled = _settle_batches(keys, candidates.select("batch_no").distinct())
@@ -232,7 +232,7 @@ def ingest_account_batch(spark: SparkSession, folder: str, out_dir: str | None =
                        F.coalesce(F.col("role"), F.lit("user")).alias("role"))
     late = (candidates.join(settled.filter(~F.col("accepted")), "batch_no", "left_semi")
             .withColumn("reasons", F.array(F.lit("collides with an earlier accepted batch"))))
-    quarantine = judged.join(static_bad, "batch_no", "left_semi").unionByName(late)
+    quarantine = checked.join(static_bad, "batch_no", "left_semi").unionByName(late)
     out = Output(spark, "ingest_account_batch", out_dir)
     result = out.write(rows, "appended")
     out.write(quarantine, "quarantine")

@@ -1,6 +1,6 @@
 """Continuous ingestion of raw ledger lines.
 
-Raw lines are read as a stream; each micro-batch is judged by the same rules
+Raw lines are read as a stream; each micro-batch is checked by the same rules
 as the batch job (a batch_no with any bad line is rejected whole), and the
 accepted lines are numbered after the highest id issued so far: the ledger's
 own ids plus every row appended by earlier micro-batches.  Writes are keyed
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import datetime_from_text, int32_from_text
 from stockroom.operators.identity import assign_ids, highest
-from stockroom.plans.ingest import judge_move_lines, split_batches
+from stockroom.plans.ingest import validate_move_lines, split_batches
 from stockroom.sources.schemas import MOVE_BATCH
 from stockroom.sources.tables import Shop
 from stockroom.sources.warehouse import Output
@@ -48,8 +48,8 @@ def stream_ingest_moves(spark: SparkSession, folder: str, now: str = "2025-01-01
     schemas = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_move_lines(batch, products, accounts)
-        accepted, rejected = split_batches(judged)
+        checked = validate_move_lines(batch, products, accounts)
+        accepted, rejected = split_batches(checked)
         issued = base_ledger
         try:
             earlier = out.read("appended").filter(F.col(BATCH) < batch_id).select("log_id")
