@@ -213,3 +213,18 @@ def order_cancellation_model(spark: SparkSession, folder: str, max_iter: int = 2
     return scored.select("order_id", "user_id", "status",
                          vector_to_array("probability")[1].alias("cancel_probability"),
                          F.lit(auc).alias("holdout_auc"))
+
+
+# Reference SQL (DuckDB dialect) for the exact analytics.
+
+FREQUENTLY_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, item_id FROM order_lines)
+SELECT x.item_id AS item_a, y.item_id AS item_b, COUNT(*) AS orders
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.item_id < y.item_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 5
+"""
+
+APPROX_TOP_ITEMS_SQL = """
+SELECT item_id, CAST(COUNT(*) AS DOUBLE) AS lines FROM order_lines GROUP BY item_id
+HAVING COUNT(*) >= 0.0045 * (SELECT COUNT(*) FROM order_lines)
+"""

@@ -316,3 +316,11 @@ def insert_account_docs(spark: SparkSession, folder: str, created_at: str = "202
     result = out.write(rows, "inserted")
     out.write(report, "batch_report")
     return result
+
+
+# Reference SQL (DuckDB dialect).
+
+ASSIGN_LEDGER_IDS_SQL = """
+SELECT line_no, batch_no, (SELECT MAX(log_id) FROM stock_moves) + ROW_NUMBER() OVER (ORDER BY line_no) AS log_id
+FROM move_batch
+"""

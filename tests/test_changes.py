@@ -126,3 +126,13 @@ def test_archive_rerun_archives_nothing_twice(spark, odd, tmp_path):
     archived = spark.read.parquet(out + "/archive").count()
     live = spark.read.parquet(out + "/stock_moves").count()
     assert archived + live == spark.read.parquet(odd + "/stock_moves.parquet").count()
+
+
+def test_delete_orders_of_a_user_cascades_to_lines(spark, make_shop, tmp_path):
+    folder = make_shop(**seed())
+    out = str(tmp_path / "d")
+    report = sorted(tuple(r) for r in changes.delete_orders_of_username(
+        spark, folder, username="BUYER_Á", out_dir=out).collect())
+    assert report == [("order_lines", "1"), ("shop_orders", "1")]
+    assert [r.order_id for r in spark.read.parquet(out + "/shop_orders").collect()] == [2]
+    assert [r.order_item_id for r in spark.read.parquet(out + "/order_lines").collect()] == [2]

@@ -55,3 +55,19 @@ def test_admin_orders_lookup_is_pushed(spark, small, tmp_path):
 def test_running_balance_splits_groups_by_range_part(spark, small):
     text = plan_text(ledger.running_stock_balance(spark, small))
     assert "hashpartitioning(__part" in text
+
+
+def test_admin_orders_match_a_plain_scan(spark, small, tmp_path):
+    import unicodedata
+
+    import pandas as pd
+
+    def fold(v):
+        return "".join(c for c in unicodedata.normalize("NFKD", v.casefold()) if not unicodedata.combining(c))
+
+    accounts = pd.read_parquet(small + "/accounts.parquet")
+    admins = {u for u, r in zip(accounts.user_id, accounts.role) if r is not None and fold(r) == "admin"}
+    orders = pd.read_parquet(small + "/shop_orders.parquet")
+    expected = sorted(int(o) for o, u in zip(orders.order_id, orders.user_id) if u in admins)
+    got = sorted(r.order_id for r in layout.orders_of_admins(spark, small, out_dir=str(tmp_path / "a")).collect())
+    assert got == expected and got
