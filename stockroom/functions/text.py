@@ -23,13 +23,20 @@ def folded(c: Column | str) -> Column:
 
 
 def folded_in(c: Column | str, values: Iterable[str]) -> Column:
-    """True when ``c`` equals one of ``values`` ignoring case and accents; NULL stays NULL."""
-    col = folded(c)
-    return col.isin([F.collate(F.lit(v), PRIMARY) for v in values])
+    """True when ``c`` equals one of ``values`` ignoring case and accents; NULL stays NULL.
+
+    Exact equality implies equality ignoring case and accents, so the cheap
+    exact test runs first and the collation is consulted only for the rest.
+    """
+    values = list(values)
+    raw = F.col(c) if isinstance(c, str) else c
+    return raw.isin(values) | folded(raw).isin([F.collate(F.lit(v), PRIMARY) for v in values])
 
 
 def folded_eq(c: Column | str, value: str) -> Column:
-    return folded(c) == F.collate(F.lit(value), PRIMARY)
+    """True when ``c`` equals ``value`` ignoring case and accents; NULL stays NULL."""
+    raw = F.col(c) if isinstance(c, str) else c
+    return (raw == F.lit(value)) | (folded(raw) == F.collate(F.lit(value), PRIMARY))
 
 
 def canonical_choice(c: Column | str, choices: Iterable[str], other: str = "Other") -> Column:
