@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stockroom.functions.text import datetime_from_text, int32_from_text
 from stockroom.operators.identity import assign_ids, highest
@@ -33,19 +34,10 @@ def read_batch_stream(spark: SparkSession, folder: str, name: str = "move_batch"
     return reader.parquet(folder)
 
 
-def stream_ingest_moves(spark: SparkSession, folder: str, now: str = "2025-01-01 00:00:00",
-                        out_dir: str | None = None, source: str | None = None,
-                        files_per_trigger: int | None = None) -> DataFrame:
-    """Validate, resolve, number and append raw ledger lines read as a stream.
-
-    ``source`` is the folder holding the raw line files (default ``folder``);
-    products, accounts and the ledger are read from ``folder``.
-    """
-    shop = Shop(spark, folder)
-    out = Output(spark, "stream_ingest_moves", out_dir)
+def ingest_handler(shop: Shop, out: Output, now: str, schemas: dict):
+    """Per micro-batch: validate, number after every id issued so far, append."""
     products, accounts = shop.products, shop.accounts
     base_ledger = shop.stock_moves.select("log_id")
-    schemas = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = validate_move_lines(batch, products, accounts)
@@ -66,9 +58,38 @@ def stream_ingest_moves(spark: SparkSession, folder: str, now: str = "2025-01-01
         out.write_partitions(rows, "appended", [BATCH])
         out.write_partitions(rejected.withColumn(BATCH, F.lit(batch_id)), "quarantine", [BATCH])
 
-    query = (read_batch_stream(spark, source or folder, files_per_trigger=files_per_trigger)
-             .writeStream.foreachBatch(handle)
-             .option("checkpointLocation", out.path("_checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    return handle
+
+
+def start_ingest_moves(spark: SparkSession, folder: str, out_dir: str, source: str | None = None,
+                       now: str | None = None, every: str | None = "1 minute",
+                       files_per_trigger: int | None = None, schemas: dict | None = None) -> StreamingQuery:
+    """Continuously ingest raw ledger lines landing under ``source`` into
+    ``out_dir``/appended, checkpointing progress in ``out_dir``/_checkpoint.
+
+    ``now`` stands in for missing dates; by default the time the job starts,
+    fixed for the whole run so a replayed micro-batch gets the same value.
+    """
+    shop = Shop(spark, folder)
+    out = Output(spark, "stream_ingest_moves", out_dir)
+    if now is None:
+        now = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")).first()[0]
+    writer = (read_batch_stream(spark, source or folder, files_per_trigger=files_per_trigger)
+              .writeStream.foreachBatch(ingest_handler(shop, out, now, schemas if schemas is not None else {}))
+              .option("checkpointLocation", out.path("_checkpoint")))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def stream_ingest_moves(spark: SparkSession, folder: str, now: str = "2025-01-01 00:00:00",
+                        out_dir: str | None = None, source: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
+    """Validate, resolve, number and append raw ledger lines read as a stream.
+
+    ``source`` is the folder holding the raw line files (default ``folder``);
+    products, accounts and the ledger are read from ``folder``.
+    """
+    out = Output(spark, "stream_ingest_moves", out_dir)
+    schemas: dict = {}
+    start_ingest_moves(spark, folder, out.root, source, now, None, files_per_trigger, schemas).awaitTermination()
     return out.read("appended", schemas.get("appended")).select(*LEDGER_COLUMNS)

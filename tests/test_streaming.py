@@ -95,3 +95,22 @@ def test_watermarked_windows(spark, odd, tmp_path):
     assert got
     assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in got)
     assert len({(r.window_start, r.change_type) for r in got}) == len(got)
+
+
+def test_continuous_levels_pick_up_new_files(spark, odd, tmp_path):
+    """A running stream (processing-time trigger) takes in files as they land."""
+    src = tmp_path / "src"
+    rows = pq.read_metadata(f"{odd}/stock_moves.parquet").num_rows
+    first, second = _write_slices(odd, "stock_moves", [rows // 3], src)
+    _land(first)
+    out = str(tmp_path / "levels")
+    query = ledger_stream.start_stock_levels(spark, str(src), out, every="1 second")
+    try:
+        query.processAllAvailable()
+        _land(second)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = ledger_stream._latest(ledger_stream.Output(spark, "t", out), "levels").select(
+        "item_id", "net_change", "moves", "last_log_date").collect()
+    same_rows(got, duck(odd, ledger_stream.STREAM_STOCK_LEVELS_SQL))
