@@ -236,6 +236,8 @@ def ingest_account_batch(spark: SparkSession, folder: str, out_dir: str | None =
     out = Output(spark, "ingest_account_batch", out_dir)
     result = out.write(rows, "appended")
     out.write(quarantine, "quarantine")
+    # The new version of the accounts table: every existing row plus the appended ones.
+    out.write(shop.accounts.unionByName(result), "accounts")
     return result
 
 
@@ -309,12 +311,16 @@ def insert_account_docs(spark: SparkSession, folder: str, created_at: str = "202
     created = F.to_timestamp(F.lit(created_at + "Z"), "yyyy-MM-dd HH:mm:ssX")
     rows = assign_document_ids(inserted, [F.col("line_no")], docs).select(
         "_id", "username", "email", "password_hash", "role", created.alias("created_at"))
+    # Per batch: the line that stopped it (if any) and how many lines after it were never tried.
     report = (settled.groupBy("batch_no")
               .agg(F.min(F.when(F.col("state") == "X", F.col("line_no"))).alias("first_rejected_line"),
-                   F.count(F.when(F.col("state") == "X", True)).alias("lines_not_inserted")))
+                   F.count(F.when(F.col("state") == "X", True)).alias("__x"))
+              .select("batch_no", "first_rejected_line",
+                      F.greatest(F.col("__x") - 1, F.lit(0)).alias("lines_not_attempted")))
     out = Output(spark, "insert_account_docs", out_dir)
     result = out.write(rows, "inserted")
     out.write(report, "batch_report")
+    out.write(docs.unionByName(result), "account_docs")
     return result
 
 
