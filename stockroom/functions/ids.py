@@ -30,9 +30,12 @@ def number_to_hex_id(c: Column | str) -> Column:
     """Write a non-negative number (integer or ``decimal(38,0)``) as 24 lower-case hex digits."""
     n = _c(c).cast(_WIDE)
     p = F.lit(_P32).cast(_WIDE)
+    # Remove the remainder before dividing, so every quotient is exact (a
+    # decimal division would otherwise round to its result scale).
     lo = F.pmod(n, p)
-    mid = F.pmod(F.floor(n / p), p)
-    hi = F.floor(F.floor(n / p) / p)
+    q1 = ((n - lo) / p).cast(_WIDE)
+    mid = F.pmod(q1, p)
+    hi = ((q1 - mid) / p).cast(_WIDE)
     pieces = [F.lpad(F.lower(F.hex(x.cast("bigint"))), 8, "0") for x in (hi, mid, lo)]
     return F.when(n.isNotNull(), F.concat(*pieces))
 

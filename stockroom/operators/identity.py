@@ -24,11 +24,12 @@ def rank_rows(df: DataFrame, order: list[Column | str], out: str = "rank",
     """Add ``out`` = 1-based rank of each row in ``order`` (which must be a total order)."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn(_PART, F.spark_partition_id())
-                .withColumn(_POS, F.monotonically_increasing_id()))
+    # Without an explicit count, adaptive execution merges small neighbouring
+    # ranges; merged ranges are still contiguous, so the numbering holds.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = (ranged.sortWithinPartitions(*order)
+              .withColumn(_PART, F.spark_partition_id())
+              .withColumn(_POS, F.monotonically_increasing_id()))
     ranged = ranged.checkpoint(eager=True)
     # monotonically_increasing_id puts the partition index in the upper bits.
     ranged = ranged.withColumn(_POS, F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33))

@@ -22,10 +22,10 @@ _PART = "__part"
 def _ranged(df: DataFrame, keys: list[str], order: list[Column | str], partitions: int | None):
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k) for k in keys] + [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = (df.repartitionByRange(n, *sort)
-                .withColumn(_PART, F.spark_partition_id()))
+    # Without an explicit count, adaptive execution merges small neighbouring ranges.
+    ranged = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
+    ranged = ranged.withColumn(_PART, F.spark_partition_id())
     return ranged.checkpoint(eager=True)
 
 

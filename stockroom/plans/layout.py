@@ -28,8 +28,8 @@ def write_clustered(df: DataFrame, out: Output, name: str, key: str, order: list
                     partitions: int | None = None, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
     """Write ``df`` range partitioned on ``key`` and sorted by ``order`` within files."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, F.col(key)).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, F.col(key)) if partitions else df.repartitionByRange(F.col(key))
+    laid = ranged.sortWithinPartitions(*order)
     path = out.path(name)
     laid.write.option("maxRecordsPerFile", records_per_file).parquet(path)
     return spark.read.parquet(path)
