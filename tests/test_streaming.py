@@ -70,20 +70,38 @@ def test_ingest_stream_survives_a_restart(spark, odd, tmp_path):
 
 def test_replayed_micro_batch_counts_once(spark, odd, tmp_path):
     """Handling the same micro-batch twice (as after a crash) leaves the same
-    state, and re-delivered ids in a later batch are not new."""
+    state, and ids that arrived in an earlier batch are not new."""
     out = ledger_stream.Output(spark, "t", str(tmp_path / "o"))
     rows = spark.read.parquet(odd + "/stock_moves.parquet").select(
         *ledger_stream.LEDGER_COLUMNS, F.col("_metadata.file_path").alias("arrival_file"),
         F.col("_metadata.row_index").alias("arrival_row"))
-    updates = ledger_stream.first_arrival_updates(rows)
+    updates = ledger_stream.first_arrival_updates(rows).checkpoint()
     kept1 = sorted(tuple(r) for r in ledger_stream.new_arrivals(updates, out, 0).collect())
     kept2 = sorted(tuple(r) for r in ledger_stream.new_arrivals(updates, out, 0).collect())
     assert kept1 == kept2
     assert out.read("kept").count() == len(kept1)
-    assert ledger_stream.new_arrivals(updates, out, 1).count() == 0
+    again = updates.withColumn("last_seen", F.col("last_seen") + F.expr("INTERVAL 1 MINUTE"))
+    assert ledger_stream.new_arrivals(again, out, 1).count() == 0
     same_rows([r[:7] for r in kept1], duck(odd, ledger_stream._FIRST_ARRIVALS_SQL + "SELECT * EXCLUDE (pos) FROM kept"))
 
 
+def test_files_landing_out_of_path_order_are_not_lost(spark, odd, tmp_path):
+    """A file whose path sorts before files already processed still counts."""
+    src = tmp_path / "src"
+    rows = pq.read_metadata(f"{odd}/stock_moves.parquet").num_rows
+    first, second = _write_slices(odd, "stock_moves", [rows // 2], src)
+    # Land the second half first under a later path, then the first half under an earlier one.
+    late_path = (src / "z", second[1])
+    early_path = (src / "a", first[1])
+    out = str(tmp_path / "levels")
+    _land(late_path)
+    ledger_stream.stream_stock_levels(spark, str(src), out_dir=out)
+    _land(early_path)
+    got = {r.item_id: r.moves for r in ledger_stream.stream_stock_levels(spark, str(src), out_dir=out).collect()}
+    ids = pq.read_table(f"{odd}/stock_moves.parquet").column("log_id").to_pylist()
+    assert sum(got.values()) == len(set(ids))
+
+
 def test_stream_ingest_equals_batch_ingest(spark, odd, tmp_path):
     streamed = batch_stream.stream_ingest_moves(spark, odd, out_dir=str(tmp_path / "s")).collect()
     batched = ingest.ingest_move_batch(spark, odd, out_dir=str(tmp_path / "b")).collect()
