@@ -1,0 +1,34 @@
+"""Inner joins that split hot keys off before the shuffle.
+
+When one key holds a large share of the fact rows (the system account books
+a tenth of the ledger), a shuffled join sends all of them to one task.  Here
+the keys holding at least ``share`` of the rows are found with a partial
+aggregation; there are at most ``1 / share`` of them, so their dimension rows
+form a table of proven bounded size that is broadcast to the hot facts, which
+then never move.  The remaining facts take the ordinary join path.  The union
+of both parts is exactly the inner join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Keys holding at least this share of the fact rows count as hot (so at most 1000 of them).
+HOT_SHARE = 0.001
+
+
+def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of the rows of ``facts`` (at most ``1/share`` keys)."""
+    total = facts.select(F.count(F.lit(1))).scalar()
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.filter((F.col("__n") >= total * F.lit(share)) & F.col(key).isNotNull()).select(key)
+
+
+def skew_split_join(facts: DataFrame, dim: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """``facts.join(dim, key)`` with hot keys joined by broadcast and the rest shuffled."""
+    hot = hot_keys(facts, key, share)
+    hot_dim = dim.join(hot, key, "left_semi")
+    hot_part = facts.join(hot, key, "left_semi").join(F.broadcast(hot_dim), key)
+    cold_part = facts.join(F.broadcast(hot), key, "left_anti").join(dim.join(hot, key, "left_anti"), key)
+    return hot_part.unionByName(cold_part)
