@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from stockroom.functions.ids import long_to_hex_id
 from stockroom.functions.time import wall_clock_as_utc
+from stockroom.operators.joins import skew_split_join
 from stockroom.operators.lookups import embed_children, lookup_flat, lookup_nested
 from stockroom.sources.schemas import ORDER_LINE_DOC
 from stockroom.sources.tables import Shop
@@ -63,7 +64,9 @@ def doc_inventory_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Movement documents flattened with the recording username and product name."""
     shop = Shop(spark, folder)
     moves = shop.move_docs.select("_id", "item_id", "user_id", "change_amount", "change_type", "timestamp")
-    with_user = lookup_flat(moves, shop.account_docs, "user_id", "_id", {"username": "username"})
+    # The system account records a large share of the movements: split it off before the shuffle.
+    users = shop.account_docs.select(F.col("_id").alias("user_id"), "username")
+    with_user = skew_split_join(moves, users, "user_id")
     with_item = lookup_flat(with_user, shop.product_docs, "item_id", "_id", {"item_name": "item_name"})
     return with_item.select("_id", "change_amount", "change_type", "timestamp", "username", "item_name")
 

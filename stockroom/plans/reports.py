@@ -51,7 +51,8 @@ def order_details(spark: SparkSession, folder: str) -> DataFrame:
     users = shop.accounts.select("user_id", "username")
     items = shop.products.select("item_id", "item_name", "category_id")
     cats = shop.categories.select("category_id", "category_name")
-    joined = (lines.join(orders, "order_id").join(users, "user_id")
+    # Buyers are heavily skewed: the busiest buyers' lines are joined by broadcast.
+    joined = (skew_split_join(lines.join(orders, "order_id"), users, "user_id")
               .join(items, "item_id").join(cats, "category_id"))
     return (joined.orderBy(F.col("order_date").desc_nulls_last(), F.col("order_item_id").asc())
             .select("username", "order_id", "order_date", "item_name", "category_name",
