@@ -20,8 +20,10 @@ HOT_SHARE = 0.001
 
 def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     """Keys holding at least ``share`` of the rows of ``facts`` (at most ``1/share`` keys)."""
-    total = facts.select(F.count(F.lit(1))).scalar()
     counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    # The total comes from the per-key counts, so the facts are scanned once
+    # (the two uses of the aggregation share one exchange).
+    total = counts.select(F.sum("__n")).scalar()
     return counts.filter((F.col("__n") >= total * F.lit(share)) & F.col(key).isNotNull()).select(key)
 
 
