@@ -1,35 +1,65 @@
-"""Connected components of a bipartite membership graph by min-label propagation.
-
-Members (say items) are linked when they share a group (say an order).  No
-pairs are ever generated: each round takes, per group, the smallest label of
-its members, then per member the smallest label of its groups.  Both steps
-are plain aggregations with map-side combining, so a huge group costs one
-partial minimum per partition, not its square.  Labels are checkpointed
-each round to keep the plan short; rounds stop when no label changes.
+"""Connected components, in a number of steps that grows with the logarithm of the graph.
+
+Each step points every vertex to its smallest neighbour, follows those
+pointers once more, and then replaces both ends of every edge by what they
+point to.  "Smallest" compares scrambled ids, so a long chain with ascending
+ids shrinks as fast as any other graph.  Every step is made of aggregations
+with map-side combining and of joins between checkpointed tables, which
+adaptive execution can split where one vertex has very many edges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.session import ensure_checkpoint_dir
 
 
-def min_label_components(edges: DataFrame, member: str, group: str, max_rounds: int = 1000) -> DataFrame:
-    """``(member, component)`` where component is the smallest member id reachable."""
+def _scramble(c: Column) -> Column:
+    """A one-to-one mapping of longs that breaks up runs of close ids."""
+    c = c.bitwiseXOR(F.shiftleft(c, 13))
+    c = c.bitwiseXOR(F.shiftrightunsigned(c, 7))
+    return c.bitwiseXOR(F.shiftleft(c, 17))
+
+
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``(vertex, component)`` for every end of an edge; component is the smallest vertex reachable.
+
+    ``a`` and ``b`` name the two long columns holding an edge's ends.  An
+    edge with a NULL end is ignored; an edge from a vertex to itself only
+    makes that vertex known.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    ends = (edges.filter(F.col(a).isNotNull() & F.col(b).isNotNull())
+            .select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).checkpoint())
+    placed = (ends.select("a").union(ends.select("b")).distinct()
+              .select(F.col("a").alias("vertex"), _scramble(F.col("a")).alias("at")).checkpoint())
+    links = ends.select(_scramble(F.col("a")).alias("a"), _scramble(F.col("b")).alias("b")).filter("a != b")
+    links = links.union(links.select(F.col("b"), F.col("a"))).distinct().checkpoint()
+    while not links.isEmpty():
+        to = links.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("to")).checkpoint()
+        onward = to.select(F.col("a").alias("to"), F.col("to").alias("next"))
+        to = to.join(onward, "to").select("a", F.col("next").alias("to")).checkpoint()
+        placed = (placed.join(to.withColumnRenamed("a", "at"), "at", "left")
+                  .select("vertex", F.coalesce("to", "at").alias("at")).checkpoint())
+        links = (links.join(to, "a").select("b", F.col("to").alias("new_a"))
+                 .join(to.withColumnRenamed("a", "b"), "b")
+                 .select(F.col("new_a").alias("a"), F.col("to").alias("b"))
+                 .filter("a != b").distinct().checkpoint())
+    smallest = placed.groupBy("at").agg(F.min("vertex").alias("component")).checkpoint()
+    return placed.join(smallest, "at").select("vertex", "component")
+
+
+def shared_group_components(edges: DataFrame, member: str, group: str) -> DataFrame:
+    """``(member, component)`` of members (say items) linked by sharing a group (say an order).
+
+    Each member is linked to the smallest member of its groups, so a group
+    costs as many edges as it has members, not their square.
+    """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select(member, group).filter(F.col(member).isNotNull() & F.col(group).isNotNull()).distinct()
     edges = edges.checkpoint()
-    labels = edges.select(member).distinct().select(member, F.col(member).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        group_min = (edges.join(labels, member).groupBy(group).agg(F.min("label").alias("glabel")))
-        member_min = (edges.join(group_min, group).groupBy(member).agg(F.min("glabel").alias("new")))
-        nxt = (labels.join(member_min, member, "left")
-               .select(member, F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"))
-               .checkpoint())
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), member).filter(F.col("label") != F.col("old"))
-        labels = nxt
-        if changed.isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component")
+    smallest = edges.groupBy(group).agg(F.min(member).alias("__smallest")).checkpoint()
+    stars = edges.join(smallest, group).select(member, "__smallest")
+    return connected_components(stars, member, "__smallest").withColumnRenamed("vertex", member)

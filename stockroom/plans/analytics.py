@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import canonical_choice
-from stockroom.operators.graph import min_label_components
+from stockroom.operators.graph import shared_group_components
 from stockroom.session import ensure_checkpoint_dir
 from stockroom.sources.schemas import ORDER_STATUSES
 from stockroom.sources.tables import Shop
@@ -57,7 +57,7 @@ def approx_top_items(spark: SparkSession, folder: str, share: float = 0.0045) ->
 def co_purchase_components(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of products linked by being bought in the same order."""
     edges = Shop(spark, folder).order_lines.select("item_id", "order_id")
-    comp = min_label_components(edges, "item_id", "order_id")
+    comp = shared_group_components(edges, "item_id", "order_id")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("item_id", "component", "size")
 

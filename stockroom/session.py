@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for document times, adaptive
 # execution so shuffle partition counts follow the data, and no web UI.
@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpoint files go when no table refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (first arrivals per ledger id) grows with the ledger:
     # keep it in RocksDB on local disk, checkpointed incrementally.
     "spark.sql.streaming.stateStore.providerClass":
@@ -70,6 +72,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return join_path(checkpoint_root(spark), "stockroom", job, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back.
+
+    Cuts the lineage like a checkpoint; as a table of known size it is also
+    joined by broadcast exactly when Spark's own threshold allows.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path pieces with '/', keeping any scheme prefix of ``base``."""
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
