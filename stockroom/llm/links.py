@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows that one part of a group holds on average.
+from stockroom.operators.graph import connected_components
+
+#: Rows that one part of a group holds on average, unless told otherwise.
 PART_ROWS = 64
 
 #: Takes the rows of a block; returns a symmetric matrix telling which are linked.
@@ -86,7 +88,7 @@ def _links_of_blocks(batches: Iterator[pa.RecordBatch], find: FindLinks) -> Iter
         yield ready()
 
 
-def links_in_groups(rows: DataFrame, find: FindLinks) -> DataFrame:
+def links_in_groups(rows: DataFrame, find: FindLinks, part_rows: int = PART_ROWS) -> DataFrame:
     """``(node, n_links, root)``, one row or more per linked node.
 
     ``rows`` has ``node`` (long), ``copies`` (long, how many originals the
@@ -94,7 +96,7 @@ def links_in_groups(rows: DataFrame, find: FindLinks) -> DataFrame:
     ``find`` needs.  A repeated row counts once.  A node's links are the sum of its ``n_links``; its links
     connect it to the same nodes as its ``root``s do.
     """
-    parts = F.greatest(F.ceil(F.col("size") / PART_ROWS), F.lit(1)).cast("int")
+    parts = F.greatest(F.ceil(F.col("size") / part_rows), F.lit(1)).cast("int")
     spread = (rows.withColumn("__parts", parts)
               .withColumn("__part", F.pmod(F.xxhash64("node", F.lit(11)), F.col("__parts")).cast("int"))
               .withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__parts") - 1))))
@@ -104,3 +106,19 @@ def links_in_groups(rows: DataFrame, find: FindLinks) -> DataFrame:
            .drop("__parts", "__part", "__other", "group", "size"))
     return (met.repartition("block").sortWithinPartitions("block")
             .mapInArrow(lambda batches: _links_of_blocks(batches, find), "node long, n_links long, root long"))
+
+
+def classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, class_id, n_links)`` for every node.
+
+    ``nodes`` has ``node``, ``id`` (the smallest of its originals) and
+    ``copies``; ``links`` comes from :func:`links_in_groups`.  ``class_id`` is
+    the smallest id reachable over links, and ``n_links`` counts originals.
+    """
+    reached = connected_components(links, "node", "root").withColumnRenamed("vertex", "node")
+    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    known = (nodes.join(reached, "node", "left").join(counts, "node", "left")
+             .select("node", "id", F.coalesce("component", "node").alias("component"),
+                     (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")).checkpoint())
+    smallest = known.groupBy("component").agg(F.min("id").alias("class_id")).checkpoint()
+    return known.join(smallest, "component").select("node", "class_id", "n_links")

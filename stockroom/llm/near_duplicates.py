@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.links import links_in_groups
+from stockroom.llm.links import classes, links_in_groups
 from stockroom.llm.words import Slice, Words, mixed, shingles, slices, words
 from stockroom.operators.graph import connected_components
 from stockroom.session import ensure_checkpoint_dir, join_path
@@ -166,14 +166,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .mapInArrow(lambda batches: _shingle_sets(batches, shingle_words),
                         "node long, copies long, group long, size long, shingles binary"))
     links = links_in_groups(sets, lambda rows: similar(rows, similarity)).checkpoint()
-    classes = connected_components(links, "node", "root").withColumnRenamed("vertex", "text_key")
-    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).withColumnRenamed("node", "text_key")
-    known = (texts.select("text_key", "id", "copies").join(classes, "text_key", "left")
-             .join(counts, "text_key", "left")
-             .select("text_key", "id", F.coalesce("component", "text_key").alias("component"),
-                     (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")).checkpoint())
-    smallest = known.groupBy("component").agg(F.min("id").alias("class_id")).checkpoint()
-    known = known.join(smallest, "component").select("text_key", "class_id", "n_links").checkpoint()
+    known = (classes(texts.select(F.col("text_key").alias("node"), "id", "copies"), links)
+             .withColumnRenamed("node", "text_key").checkpoint())
     found = signed.select("id", "text_key").join(known, "text_key", "left")
     has_id = F.col("id").isNotNull()
     return found.select("id", F.when(has_id, F.coalesce("class_id", "id")).alias("class_id"),
