@@ -107,9 +107,9 @@ def mix_by_schedule(docs: DataFrame, schedule: DataFrame, share: float = SHARE,
     return placed.select("id", "source", "size", "source_size", "target", places.alias("places"))
 
 
-def training_order(mixed: DataFrame) -> DataFrame:
+def training_order(mixed: DataFrame, id_column: str = "id") -> DataFrame:
     """One row per copy that a mix takes, sorted by its ``place``."""
-    return mixed.withColumn("place", F.explode("places")).drop("places").orderBy("place", "id")
+    return mixed.withColumn("place", F.explode("places")).drop("places").orderBy("place", id_column)
 
 
 def default_schedule(docs: DataFrame) -> DataFrame:

@@ -174,6 +174,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         F.when(has_id, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"))
 
 
+def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **how) -> DataFrame:
+    """One row of ``docs`` for each class of near duplicates, with all its columns.
+
+    Rows with equal ids and texts are one document; equal ids with different
+    texts are different ones.  Texts without a word all stay.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64(id_column, text_column))
+    found = near_duplicates(keyed, "__key", text_column, **how)
+    first = found.filter("id = class_id").select(F.col("id").alias("__key"))
+    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")
+
+
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class and number of links of every stored document."""
     docs = spark.read.parquet(join_path(folder, "documents.parquet"))

@@ -24,6 +24,7 @@ PHONE = (r"(?<!\d)\+\d{1,3}(?:[ .-]?\(\d{2,4}\))?(?:[ .-]?\d{2,4}){2,5}(?!\d)"
 NUMBER = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 VALUE = "|".join((EMAIL, SECRET, DATE, ADDRESS, PHONE, NUMBER))
 
+KEY_SETTING = "spark.stockroom.pseudonymKey"
 ROUNDS = 8
 #: 400 years of the calendar have 189 x 773 days; dates are permuted within these.
 FIRST_DAY, DAY_RADIXES = "1800-01-01", (189, 773)
@@ -172,8 +173,13 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     return docs.withColumn(text_column, pseudonymized(F.col(text_column), key))
 
 
-def document_pseudonyms(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret key that the session's KEY_SETTING holds; a key known to everyone where it is unset."""
+    return spark.conf.get(KEY_SETTING, "change this key")
+
+
+def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored document with its text free of personal values, and how many were replaced."""
     docs = spark.read.parquet(join_path(folder, "documents.parquet")).select("doc_id", "text")
     values = F.when(F.col("text").rlike("[0-9@]|[a-fA-F]{32}"), F.regexp_count("text", F.lit(VALUE))).otherwise(0)
-    return pseudonymize(docs.withColumn("n_values", values.cast("long")), key)
+    return pseudonymize(docs.withColumn("n_values", values.cast("long")), session_key(spark))
