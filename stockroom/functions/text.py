@@ -65,8 +65,8 @@ def is_int32_text(c: Column | str) -> Column:
     """True when, after trimming blanks, the text is an optionally signed run of
     decimal digits within 32-bit integer range.  NULL gives NULL."""
     t = F.trim(F.col(c) if isinstance(c, str) else c)
-    digits = F.regexp_extract(t, r"^[+-]?0*([0-9]*)$", 1)
-    shaped = t.rlike(r"^[+-]?[0-9]+$")
+    digits = F.regexp_extract(t, r"^[+-]?0*([0-9]*)\z", 1)
+    shaped = t.rlike(r"^[+-]?[0-9]+\z")
     # Leading zeros are dropped before the range test; 10 significant digits
     # may still overflow, so compare as a wide decimal.
     fits = (F.length(digits) <= 10) & t.try_cast("decimal(38,0)").between(-2147483648, 2147483647)
@@ -78,7 +78,7 @@ def int32_from_text(c: Column | str) -> Column:
     return F.when(is_int32_text(t), t.try_cast("decimal(38,0)").cast("int"))
 
 
-_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _calendar_date(s: Column) -> Column:

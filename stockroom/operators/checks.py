@@ -72,14 +72,16 @@ def check_unique(df: DataFrame, spec: TableSpec, exact: bool = False) -> DataFra
     for c in spec.unique:
         k = F.col(c) if exact else folded(c)
         keyed = df.select(F.col(spec.key).cast("string").alias("row_key"), k.alias("__k"))
-        if not exact:
-            keyed = keyed.filter(F.col("__k").isNotNull())
+        missing = keyed.filter(F.col("__k").isNull())
+        keyed = keyed.filter(F.col("__k").isNotNull())
         # Partial counts per value, then a semi join back to the rows; adaptive
         # execution broadcasts the colliding values when they are few.
         colliding = (keyed.groupBy("__k").agg(F.count(F.lit(1)).alias("__n"))
                      .filter(F.col("__n") > 1).select("__k"))
-        cond = keyed["__k"].eqNullSafe(colliding["__k"]) if exact else keyed["__k"] == colliding["__k"]
-        members = keyed.join(colliding, cond, "left_semi")
+        members = keyed.join(colliding, keyed["__k"] == colliding["__k"], "left_semi")
+        if exact:
+            # All missing values are equal: counting them needs no join.
+            members = members.union(missing.filter(missing.select(F.count(F.lit(1))).scalar() > 1))
         parts.append(members.select(F.lit(spec.name).alias("table_name"), F.lit("unique").alias("rule"),
                                     F.lit(c).alias("column_name"), "row_key"))
     return _union(parts) if parts else None
@@ -90,7 +92,7 @@ def check_foreign_key(tables: dict[str, DataFrame], spec: TableSpec) -> DataFram
     parts = []
     for fk in spec.foreign_keys:
         child = tables[spec.name]
-        parent = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
+        parent = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
         orphans = child.filter(F.col(fk.column).isNotNull()).join(parent, fk.column, "left_anti")
         parts.append(orphans.select(F.lit(spec.name).alias("table_name"),
                                     F.lit("foreign_key").alias("rule"), F.lit(fk.column).alias("column_name"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockroom.session import ensure_checkpoint_dir
 
@@ -31,7 +32,10 @@ def _ranged(df: DataFrame, keys: list[str], order: list[Column | str], partition
 
 def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], value: str,
                 out: str, partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over this row and all earlier rows of its group."""
+    """Add ``out`` = sum of ``value`` over this row and all earlier rows of its group.
+
+    Sums of decimals are exact decimals, all others longs.
+    """
     ranged = _ranged(df, keys, order, partitions)
     local_w = (Window.partitionBy(_PART, *keys).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -41,8 +45,9 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], value
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(_PART, *keys,
                             F.coalesce(F.sum("__tot").over(prev_w), F.lit(0)).alias("__off"))
+    total = F.col("__local") + F.col("__off")
     return (local.join(offsets, [_PART, *keys])
-                 .withColumn(out, (F.col("__local") + F.col("__off")).cast("long"))
+                 .withColumn(out, total if isinstance(df.schema[value].dataType, T.DecimalType) else total.cast("long"))
                  .drop(_PART, "__local", "__off"))
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import canonical_choice
 from stockroom.operators.graph import shared_group_components
+from stockroom.operators.identity import rank_rows
+from stockroom.operators.prefix import running_sum
 from stockroom.session import ensure_checkpoint_dir
 from stockroom.sources.schemas import ORDER_STATUSES
 from stockroom.sources.tables import Shop
@@ -73,6 +75,9 @@ def frequently_bought_together(spark: SparkSession, folder: str, min_orders: int
     baskets = Shop(spark, folder).order_lines.select("order_id", "item_id").distinct()
     frequent = (baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") >= min_orders).select("item_id"))
+    # Checkpointed, so that Spark can split the best sellers' part of the join.
+    ensure_checkpoint_dir(spark)
+    frequent = frequent.checkpoint()
     pruned = baskets.join(frequent, "item_id", "left_semi")
     a = pruned.select("order_id", F.col("item_id").alias("item_a"))
     b = pruned.select("order_id", F.col("item_id").alias("item_b"))
@@ -81,6 +86,36 @@ def frequently_bought_together(spark: SparkSession, folder: str, min_orders: int
             .filter(F.col("orders") >= min_orders))
 
 
+def abc_item_classes(spark: SparkSession, folder: str, a: int = 80, b: int = 95) -> DataFrame:
+    """All products by revenue: A until ``a`` percent of it is reached, B until ``b`` percent, then C."""
+    shop = Shop(spark, folder)
+    sold = shop.order_lines.groupBy("item_id").agg(F.sum(F.col("price") * F.col("quantity")).alias("sold"))
+    revenue = F.coalesce("sold", F.lit(0)).cast("decimal(31,2)")
+    items = (shop.products.select("item_id", "item_name").join(sold, "item_id", "left")
+             .select("item_id", "item_name", revenue.alias("revenue"), (-revenue).alias("lowest"), F.lit(1).alias("all")))
+    ranked = rank_rows(items, ["lowest", "item_id"], "revenue_rank")
+    summed = running_sum(ranked, ["all"], [F.col("revenue_rank")], "revenue", "upto")
+    before = (F.col("upto") - F.col("revenue")).cast("decimal(38,2)")
+    percent = before * 100
+    total = items.select(F.sum("revenue")).scalar()
+    return summed.select("item_id", "item_name", "revenue", F.col("revenue_rank").cast("long").alias("revenue_rank"),
+                         before.alias("revenue_before"),
+                         F.when(percent < total * a, "A").when(percent < total * b, "B").otherwise("C").alias("abc_class"))
+
+
+def buyer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the buyers who first ordered in one month, how many ordered in each later month."""
+    orders = Shop(spark, folder).shop_orders.filter(F.col("order_date").isNotNull())
+    active = orders.select("user_id", F.trunc("order_date", "month").alias("month")).distinct()
+    first = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = (active.join(first, "user_id").groupBy("cohort_month", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("buyers")))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "buyers", "cohort_size", (F.col("buyers") / F.col("cohort_size")).alias("retention"))
+
+
 WEEK_ZERO = "2023-01-02"
 
 
@@ -129,8 +164,8 @@ def item_demand_forecast(spark: SparkSession, folder: str, history_months: int =
     Monthly units (cancelled orders excluded) over the last ``history_months``
     months of order history are fitted with a least-squares line, months
     without sales counting as 0; the forecast is the line at the next month,
-    floored at 0.  Products with no sales in the window forecast 0 and are
-    left out.  The recent three-month mean is returned alongside.
+    floored at 0.  Every product of the catalog has one row; one without sales
+    in the window forecasts 0.  The recent three-month mean is returned alongside.
     """
     shop = Shop(spark, folder)
     lines = _sold_lines(shop)
@@ -148,7 +183,8 @@ def item_demand_forecast(spark: SparkSession, folder: str, history_months: int =
         F.sum(F.when(F.col("m") > last - 3, F.col("y")).otherwise(0.0)).alias("recent"))
     slope, intercept = _ols(F.lit(n), F.lit(sx), F.lit(sxx), F.col("sy"), F.col("sxy"))
     next_month = last + 1
-    return (per_item.join(shop.products.select("item_id", "item_name", "quantity"), "item_id", "left")
+    return (shop.products.select("item_id", "item_name", "quantity").join(per_item, "item_id", "left")
+            .fillna(0.0, ["sy", "sxy", "recent"])
             .select("item_id", "item_name", F.col("quantity").alias("stock_on_hand"),
                     F.make_date((next_month / 12).cast("int"), (next_month % 12 + 1).cast("int"), F.lit(1)).alias("month"),
                     F.greatest(intercept + slope * F.lit(n), F.lit(0.0)).alias("forecast_units"),
@@ -228,3 +264,23 @@ APPROX_TOP_ITEMS_SQL = """
 SELECT item_id, CAST(COUNT(*) AS DOUBLE) AS lines FROM order_lines GROUP BY item_id
 HAVING COUNT(*) >= 0.0045 * (SELECT COUNT(*) FROM order_lines)
 """
+
+ABC_ITEM_CLASSES_SQL = """
+WITH r AS (SELECT item_id, item_name,
+                  CAST(COALESCE((SELECT SUM(l.price * l.quantity) FROM order_lines l WHERE l.item_id = p.item_id), 0)
+                       AS DECIMAL(31,2)) AS revenue FROM products p),
+k AS (SELECT *, ROW_NUMBER() OVER o AS revenue_rank, CAST(SUM(revenue) OVER o - revenue AS DECIMAL(38,2)) AS revenue_before,
+             SUM(revenue) OVER () AS total FROM r WINDOW o AS (ORDER BY revenue DESC, item_id))
+SELECT item_id, item_name, revenue, revenue_rank, revenue_before,
+       CASE WHEN revenue_before * 100 < total * 80 THEN 'A' WHEN revenue_before * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM k
+"""
+
+BUYER_RETENTION_COHORTS_SQL = """
+WITH a AS (SELECT user_id, date_trunc('month', order_date) AS m, MIN(date_trunc('month', order_date)) OVER (PARTITION BY user_id) AS c
+           FROM shop_orders WHERE order_date IS NOT NULL),
+s AS (SELECT c, COUNT(DISTINCT user_id) AS n FROM a GROUP BY c)
+SELECT CAST(c AS DATE) AS cohort_month, CAST(date_diff('month', c, m) AS INTEGER) AS months_since,
+       COUNT(DISTINCT user_id) AS buyers, n AS cohort_size, COUNT(DISTINCT user_id) / n AS retention
+FROM a JOIN s USING (c) GROUP BY c, m, n
+"""

@@ -16,10 +16,15 @@ from stockroom.functions.text import folded, folded_eq
 from stockroom.operators.changes import (RestrictViolation, apply_delete, delete_where, deleted_keys,
                                          plan_delete, update_where)
 from stockroom.operators.identity import assign_ids, highest
-from stockroom.sources.tables import Shop
-from stockroom.sources.warehouse import Output
+from stockroom.sources.tables import APPENDED_MOVES, LEDGER_SEQUENCE, Shop
+from stockroom.sources.warehouse import Output, content_name
 
 
+def _keep_sequence(shop: Shop, out: Output, mode: str = "errorifexists") -> None:
+    """Save the highest ledger id issued so far, for jobs that append after rows are deleted."""
+    top = shop.issued_log_ids().select(F.max("log_id").alias("highest_log_id"))
+    out.write(top, LEDGER_SEQUENCE, mode=mode)
+
 
 def _ts(value: str):
     return F.lit(value).cast("timestamp_ntz")
@@ -36,9 +41,9 @@ def cancel_stale_orders(spark: SparkSession, folder: str, before: str = "2024-01
 
 def delete_damage_moves(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Remove damage movements (ignoring case and accents); NULL types stay."""
-    moves = Shop(spark, folder).stock_moves
-    kept = delete_where(moves, folded_eq("change_type", "Damage"))
-    return Output(spark, "delete_damage_moves", out_dir).write(kept, "stock_moves")
+    shop, out = Shop(spark, folder), Output(spark, "delete_damage_moves", out_dir)
+    _keep_sequence(shop, out)
+    return out.write(delete_where(shop.stock_moves, folded_eq("change_type", "Damage")), "stock_moves")
 
 
 def _tables(shop: Shop, names: list[str]) -> dict[str, DataFrame]:
@@ -71,7 +76,7 @@ def delete_users_cascade(spark: SparkSession, folder: str, out_dir: str | None =
     shop = Shop(spark, folder)
     tables = _tables(shop, ["accounts", "shop_orders", "order_lines", "stock_moves", "products"])
     targets = (tables["accounts"].filter(F.col("email").isNull())
-               .join(tables["stock_moves"].select("user_id"), "user_id", "left_anti")
+               .join(tables["stock_moves"].select("user_id").distinct(), "user_id", "left_anti")
                .select("user_id"))
     plan = plan_delete(tables, "accounts", targets)
     new = apply_delete(plan)
@@ -144,21 +149,26 @@ def merge_duplicate_categories(spark: SparkSession, folder: str, out_dir: str |
 
 
 def archive_old_moves(spark: SparkSession, folder: str, before: str = "2024-01-01 00:00:00",
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, archive_dir: str | None = None) -> DataFrame:
     """Move ledger rows dated before ``before`` into a monthly archive.
 
-    The archive is written one folder per month with partition overwrite, so
-    re-running after a stop rewrites the same months with the same rows:
-    nothing is archived twice and nothing is lost.  The live ledger (NULL
-    dates included) is written after the archive.
+    The archive lies in ``archive_dir``, by default under ``out_dir``, and
+    serves many runs.  Each run adds a segment, named after the rows it
+    archives, to their months.  Running again after a stop replaces that
+    segment: nothing is archived twice, and months archived before stay whole.
+    The live ledger (NULL dates included) is written after the archive.
     """
-    moves = Shop(spark, folder).stock_moves
+    shop = Shop(spark, folder)
+    moves = shop.stock_moves
     old = F.coalesce(F.col("log_date") < _ts(before), F.lit(False))
     archived = moves.filter(old).withColumn("month", F.trunc("log_date", "month").cast("date"))
     out = Output(spark, "archive_old_moves", out_dir)
-    stored = out.write_partitions(archived, "archive", ["month"])
+    archive = Output(spark, "archive_old_moves", archive_dir or out.path("archive"))
+    segment = content_name(moves.filter(old))
+    stored = archive.write_partitions(archived.withColumn("segment", F.lit(segment)), "", ["month", "segment"])
+    _keep_sequence(shop, out, mode="overwrite")
     out.write(moves.filter(~old), "stock_moves", mode="overwrite")
-    return (stored.groupBy("month")
+    return (stored.filter(F.col("segment") == segment).groupBy("month")
             .agg(F.count(F.lit(1)).alias("archived_rows"), F.sum("change_amount").cast("long").alias("units")))
 
 
@@ -171,14 +181,14 @@ def deliver_orders(spark: SparkSession, folder: str, actor: int = 1,
     are reported.  Stock on hand is not changed.
     """
     shop = Shop(spark, folder)
-    orders, lines, moves = shop.shop_orders, shop.order_lines, shop.stock_moves
+    orders, lines = shop.shop_orders, shop.order_lines
     targets = orders.filter(F.col("status") == "Shipped").select("order_id")
     target_lines = lines.join(targets, "order_id", "left_semi")
     items = shop.products.select("item_id")
     bookable = target_lines.join(items, "item_id", "left_semi")
     skipped = target_lines.join(items, "item_id", "left_anti")
     new_rows = assign_ids(bookable, [F.col("order_id"), F.col("order_item_id")], "log_id",
-                          highest(moves, "log_id"))
+                          highest(shop.issued_log_ids(), "log_id"))
     new_rows = new_rows.select(
         "log_id", "item_id", F.lit(actor).cast("long").alias("user_id"),
         (-F.col("quantity")).alias("change_amount"), F.lit("Sale").alias("change_type"),
@@ -187,7 +197,7 @@ def deliver_orders(spark: SparkSession, folder: str, actor: int = 1,
     out = Output(spark, "deliver_orders", out_dir)
     # The ledger grows by a new segment holding only the booked rows; the
     # existing ledger files are not copied.
-    booked = out.write(new_rows, "stock_moves_appended")
+    booked = out.write(new_rows, APPENDED_MOVES)
     out.write(skipped, "skipped_lines")
     out.write(update_where(orders, F.col("status") == "Shipped", {"status": F.lit("Delivered")}),
               "shop_orders")
@@ -208,7 +218,7 @@ def reset_item_stock(spark: SparkSession, folder: str, out_dir: str | None = Non
                       F.coalesce(F.col("removed_moves"), F.lit(0)).cast("long").alias("removed_moves")))
     out = Output(spark, "reset_item_stock", out_dir)
     result = out.write(report, "reset")
-    out.write(moves.select(F.max("log_id").alias("highest_log_id")), "ledger_sequence")
+    _keep_sequence(shop, out)
     out.write(moves.join(targets.select("item_id"), "item_id", "left_anti"), "stock_moves")
     out.write(update_where(products, F.col("quantity") < 0, {"quantity": F.lit(0)}), "products")
     return result

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from stockroom.functions.ids import long_to_hex_id
 from stockroom.functions.time import wall_clock_as_utc
-from stockroom.operators.joins import skew_split_join
 from stockroom.operators.lookups import embed_children, lookup_flat, lookup_nested
 from stockroom.sources.schemas import ORDER_LINE_DOC
 from stockroom.sources.tables import Shop
@@ -64,9 +63,7 @@ def doc_inventory_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Movement documents flattened with the recording username and product name."""
     shop = Shop(spark, folder)
     moves = shop.move_docs.select("_id", "item_id", "user_id", "change_amount", "change_type", "timestamp")
-    # The system account records a large share of the movements: split it off before the shuffle.
-    users = shop.account_docs.select(F.col("_id").alias("user_id"), "username")
-    with_user = skew_split_join(moves, users, "user_id")
+    with_user = lookup_flat(moves, shop.account_docs, "user_id", "_id", {"username": "username"})
     with_item = lookup_flat(with_user, shop.product_docs, "item_id", "_id", {"item_name": "item_name"})
     return with_item.select("_id", "change_amount", "change_type", "timestamp", "username", "item_name")
 
@@ -344,7 +341,7 @@ def doc_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every broken rule of the document collections, one row per violation.
 
     Unique indexes (exact comparison, missing values colliding) on account
-    usernames and emails and product names, and references that point to no
+    usernames and emails, product names and category names, and references that point to no
     document: orders and movements to accounts and products, embedded order
     lines to products, products to categories.  Columns as in the relational
     checks: ``(table_name, rule, column_name, row_key)`` with the document id.
@@ -363,7 +360,13 @@ def doc_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
                         F.lit(column).alias("column_name"), F.col("_id").alias("row_key")))
 
     line_items = shop.order_docs.select("_id", F.explode("items").alias("__l"))
+    names = category_documents(shop.categories).select(F.col("_id").alias("row_key"), "category_name")
+    repeated = names.groupBy("category_name").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
+    same_name = names["category_name"].eqNullSafe(repeated["category_name"])
     parts = [check_unique_document(spark, folder),
+             names.join(repeated, same_name, "left_semi")
+             .select(F.lit("categories").alias("table_name"), F.lit("unique").alias("rule"),
+                     F.lit("category_name").alias("column_name"), "row_key"),
              dangling(shop.order_docs, "order_docs", "user_id", F.col("user_id"), accounts),
              dangling(line_items, "order_docs", "items.item_id", F.col("__l.item_id"), products),
              dangling(shop.move_docs, "move_docs", "user_id", F.col("user_id"), accounts),
@@ -385,6 +388,8 @@ UNION SELECT 'account_docs', 'unique', 'email', d._id
 FROM account_docs d WHERE (SELECT COUNT(*) FROM account_docs e WHERE e.email IS NOT DISTINCT FROM d.email) > 1
 UNION SELECT 'product_docs', 'unique', 'item_name', d._id
 FROM product_docs d WHERE (SELECT COUNT(*) FROM product_docs e WHERE e.item_name IS NOT DISTINCT FROM d.item_name) > 1
+UNION SELECT 'categories', 'unique', 'category_name', lpad(lower(hex(d.category_id)), 24, '0')
+FROM categories d WHERE (SELECT COUNT(*) FROM categories e WHERE e.category_name IS NOT DISTINCT FROM d.category_name) > 1
 UNION SELECT 'order_docs', 'foreign_key', 'user_id', _id FROM order_docs
 WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT _id FROM account_docs)
 UNION SELECT 'order_docs', 'foreign_key', 'items.item_id', _id FROM lines

@@ -25,8 +25,8 @@ from stockroom.functions.text import (char_count, datetime_from_text, folded, fo
 from stockroom.operators.identity import assign_document_ids, assign_ids, highest
 from stockroom.session import ensure_checkpoint_dir
 from stockroom.sources.schemas import CHANGE_TYPES, ROLES, TEXT_BYTES
-from stockroom.sources.tables import Shop
-from stockroom.sources.warehouse import Output
+from stockroom.sources.tables import APPENDED_MOVES, Shop
+from stockroom.sources.warehouse import Output, content_name
 
 LEDGER_COLUMNS = ["log_id", "item_id", "user_id", "change_amount", "change_type", "log_date", "notes"]
 
@@ -35,7 +35,7 @@ def assign_ledger_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Number every incoming ledger line after the highest ledger id, by line_no."""
     shop = Shop(spark, folder)
     batch = shop.move_batch.select("line_no", "batch_no")
-    return assign_ids(batch, [F.col("line_no")], "log_id", highest(shop.stock_moves, "log_id"))
+    return assign_ids(batch, [F.col("line_no")], "log_id", highest(shop.issued_log_ids(), "log_id"))
 
 
 def assign_account_doc_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,51 +97,38 @@ def split_batches(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.join(bad, "batch_no", "left_anti"), checked.join(bad, "batch_no", "left_semi")
 
 
-def segment_key(lines: DataFrame) -> str:
-    """A name for one submitted set of lines, derived from its content.
-
-    Re-running the same lines gives the same name, so their append replaces
-    itself instead of landing twice.
-    """
-    r = lines.select(F.min("batch_no"), F.max("batch_no"), F.count(F.lit(1)),
-                     F.sum(F.xxhash64(*lines.columns) % 1000003)).first()
-    return f"b{r[0]}-{r[1]}-n{r[2]}-h{r[3]}"
-
-
 def ingest_move_batch(spark: SparkSession, folder: str, now: str = "2025-01-01 00:00:00",
                       out_dir: str | None = None) -> DataFrame:
     """Validate raw ledger batches and append the accepted movements.
 
     Appends land in one segment folder per submitted set of lines, named
-    from its content.  Batches already appended by other segments in
-    ``out_dir`` are skipped, and re-running the same lines rewrites their own
-    segment with the same ids, so nothing is appended twice.
+    after its content.  Lines submitted again keep the segment, and so the
+    ids, that they have; batches appended with other lines are skipped.
     """
     shop = Shop(spark, folder)
     out = Output(spark, "ingest_move_batch", out_dir)
     raw = shop.move_batch
-    segment = segment_key(raw)
-    checked = validate_move_lines(raw, shop.products, shop.accounts)
-    accepted, rejected = split_batches(checked)
-    ledger = shop.stock_moves.select(*LEDGER_COLUMNS)
-    try:
-        done = out.read("appended").filter(F.col("segment") != segment)
-    except Exception:
-        done = None
-    if done is not None:
+    segment = content_name(raw)
+    mine = raw.select("batch_no").distinct()
+    if out.has(f"{APPENDED_MOVES}/segment={segment}"):
+        return out.read(APPENDED_MOVES).join(mine, "batch_no", "left_semi").select(*LEDGER_COLUMNS)
+    accepted, rejected = split_batches(validate_move_lines(raw, shop.products, shop.accounts))
+    issued = shop.issued_log_ids()
+    if out.has(APPENDED_MOVES):
+        done = out.read(APPENDED_MOVES)
         accepted = accepted.join(done.select("batch_no").distinct(), "batch_no", "left_anti")
-        ledger = ledger.unionByName(done.select(*LEDGER_COLUMNS))
-    rows = assign_ids(accepted, [F.col("line_no")], "log_id", highest(ledger, "log_id"))
+        issued = issued.union(done.select("log_id"))
+    rows = assign_ids(accepted, [F.col("line_no")], "log_id", highest(issued, "log_id"))
     rows = rows.select(
         "log_id", "item_id", "user_id", int32_from_text("change_amount").alias("change_amount"),
         "change_type", F.coalesce(datetime_from_text("log_date"), F.lit(now).cast("timestamp_ntz")).alias("log_date"),
         "notes", "batch_no", "line_no", F.lit(segment).alias("segment"))
-    appended = out.write_partitions(rows, "appended", ["segment"])
+    # The segment comes last: where it exists, the run that wrote it was complete.
     out.write_partitions(rejected.select("batch_no", "line_no", "item_name", "username", "change_amount",
                                          "change_type", "log_date", "notes", "reasons",
                                          F.lit(segment).alias("segment")),
                          "quarantine", ["segment"])
-    mine = raw.select("batch_no").distinct()
+    appended = out.write_partitions(rows, APPENDED_MOVES, ["segment"])
     return appended.join(mine, "batch_no", "left_semi").select(*LEDGER_COLUMNS)
 
 
@@ -220,18 +207,26 @@ def ingest_account_batch(spark: SparkSession, folder: str, out_dir: str | None =
     """
     shop = Shop(spark, folder)
     lines = shop.account_batch
-    checked = validate_account_lines(lines, shop.accounts)
+    ensure_checkpoint_dir(spark)
+    checked = validate_account_lines(lines, shop.accounts).checkpoint()
     static_bad = checked.filter(F.size("reasons") > 0).select("batch_no").distinct()
     candidates = checked.join(static_bad, "batch_no", "left_anti")
-    keys = (candidates.select("batch_no", F.lit("username").alias("kind"), folded("username").alias("key"))
-            .unionByName(candidates.select("batch_no", F.lit("email").alias("kind"), folded("email").alias("key"))))
+    keys = (candidates.select("batch_no", "line_no", F.lit("username").alias("kind"), folded("username").alias("key"))
+            .union(candidates.select("batch_no", "line_no", F.lit("email"), folded("email"))))
     settled = _settle_batches(keys, candidates.select("batch_no").distinct())
     accepted = candidates.join(settled.filter("accepted"), "batch_no", "left_semi")
     rows = assign_ids(accepted, [F.col("line_no")], "user_id", highest(shop.accounts, "user_id"))
     rows = rows.select("user_id", "username", "email", "password_hash",
                        F.coalesce(F.col("role"), F.lit("user")).alias("role"))
-    late = (candidates.join(settled.filter(~F.col("accepted")), "batch_no", "left_semi")
-            .withColumn("reasons", F.array(F.lit("collides with an earlier accepted batch"))))
+    # Of a batch rejected for a collision, only the colliding lines are bad.
+    refused = settled.filter(~F.col("accepted")).select("batch_no")
+    taken = (keys.join(settled.filter("accepted"), "batch_no", "left_semi").groupBy("kind", "key")
+             .agg(F.min("batch_no").alias("__first")))
+    colliding = (keys.join(refused, "batch_no", "left_semi").join(taken, ["kind", "key"])
+                 .filter(F.col("__first") < F.col("batch_no")).select("line_no", F.lit(True).alias("__hit")).distinct())
+    late = (candidates.join(refused, "batch_no", "left_semi").join(colliding, "line_no", "left")
+            .withColumn("reasons", _reasons({"collides with an earlier accepted batch": F.col("__hit")}))
+            .select(*checked.columns))
     quarantine = checked.join(static_bad, "batch_no", "left_semi").unionByName(late)
     out = Output(spark, "ingest_account_batch", out_dir)
     result = out.write(rows, "appended")

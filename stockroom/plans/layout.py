@@ -14,49 +14,31 @@ from stockroom.functions.text import folded_eq
 from stockroom.sources.tables import Shop
 from stockroom.sources.warehouse import Output
 
-# Largest key set pushed into the scan as a literal IN list; beyond it the
-# lookup becomes a semi join.
-MAX_PUSHED_KEYS = 10000
-
-
 # Rows per file in a clustered layout: files stay small enough for their
 # row-group statistics to skip most of a table on a keyed read.
 RECORDS_PER_FILE = 5_000_000
 
 
-def write_clustered(df: DataFrame, out: Output, name: str, key: str, order: list[Column],
+def write_clustered(df: DataFrame, out: Output, name: str, order: list[Column],
                     partitions: int | None = None, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
-    """Write ``df`` range partitioned on ``key`` and sorted by ``order`` within files."""
+    """Write ``df`` range partitioned and sorted by ``order``, so that a hot key spans several files."""
     spark = df.sparkSession
-    ranged = df.repartitionByRange(partitions, F.col(key)) if partitions else df.repartitionByRange(F.col(key))
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     laid = ranged.sortWithinPartitions(*order)
     path = out.path(name)
     laid.write.option("maxRecordsPerFile", records_per_file).parquet(path)
     return spark.read.parquet(path)
 
 
-def lookup_keys(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """Rows of ``table`` whose ``key`` is in ``keys`` (one column).
-
-    A small key set (checked by count) becomes a literal filter that reaches
-    the Parquet scan and skips row groups; a large one is a semi join.
-    """
-    keys = keys.select(F.col(keys.columns[0]).alias(key)).filter(F.col(key).isNotNull()).distinct()
-    if keys.limit(MAX_PUSHED_KEYS + 1).count() <= MAX_PUSHED_KEYS:
-        values = [r[0] for r in keys.collect()]
-        return table.filter(F.col(key).isin(values))
-    return table.join(keys, key, "left_semi")
-
-
 def orders_of_admins(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """All orders of accounts whose role is admin (ignoring case and accents),
     read from orders stored clustered by user."""
     shop = Shop(spark, folder)
     out = Output(spark, "orders_of_admins", out_dir)
-    by_user = write_clustered(shop.shop_orders, out, "shop_orders_by_user", "user_id",
+    by_user = write_clustered(shop.shop_orders, out, "shop_orders_by_user",
                               [F.col("user_id"), F.col("order_id")])
     admins = shop.accounts.filter(folded_eq("role", "admin")).select("user_id")
-    return lookup_keys(by_user, "user_id", admins).select(
+    return by_user.join(admins, "user_id", "left_semi").select(
         "order_id", "user_id", "order_date", "total_amount", "status")
 
 
@@ -67,7 +49,7 @@ def item_history(spark: SparkSession, folder: str, items: tuple[int, ...] = (1,
     shop = Shop(spark, folder)
     out = Output(spark, "item_history", out_dir)
     newest_first = [F.col("item_id"), F.col("log_date").desc_nulls_last(), F.col("log_id").desc()]
-    by_item = write_clustered(shop.stock_moves, out, "stock_moves_by_item", "item_id", newest_first)
+    by_item = write_clustered(shop.stock_moves, out, "stock_moves_by_item", newest_first)
     return by_item.filter(F.col("item_id").isin(list(items))).orderBy(*newest_first)
 
 

@@ -7,10 +7,11 @@ of every report that reads the clean ledger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import canonical_choice
+from stockroom.functions.time import wall_clock_micros
 from stockroom.operators.dedupe import split_conflicts
 from stockroom.operators.prefix import running_sum
 from stockroom.sources.schemas import CHANGE_TYPES
@@ -83,8 +84,77 @@ def staff_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
             .select("user_id", "username", "moves", "units_in", "units_out", "first_move", "last_move"))
 
 
+def unusual_stock_moves(spark: SparkSession, folder: str, times: int = 20) -> DataFrame:
+    """Movements over ``times`` as large as is typical of their change type, often typing errors.
+
+    Typical is the exact median size, found from the running count of rows per size.
+    """
+    moves = clean_ledger(Shop(spark, folder).stock_moves).select(
+        "log_id", "item_id", "user_id", normalized_change_type().alias("change_type"), "change_amount", "log_date",
+        F.abs(F.col("change_amount").cast("long")).alias("size"))
+    sizes = moves.groupBy("change_type", "size").agg(F.count(F.lit(1)).alias("n"))
+    upto = running_sum(sizes, ["change_type"], [F.col("size")], "n", "upto")
+    totals = sizes.groupBy("change_type").agg(F.sum("n").alias("total"))
+    typical = (upto.join(totals, "change_type").filter(F.col("upto") * 2 >= F.col("total"))
+               .groupBy("change_type").agg(F.min("size").alias("typical_size")))
+    return (moves.join(typical, "change_type").filter(F.col("size") > F.col("typical_size") * times)
+            .select("log_id", "item_id", "user_id", "change_type", "change_amount", "log_date", "typical_size"))
+
+
+def stock_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Units in stock and their value at catalog prices per category at the end of each month.
+
+    Both are rebuilt from the clean ledger.  Each month's changes are summed
+    per category first, so the running sums see one row per month.
+    """
+    shop = Shop(spark, folder)
+    dated = clean_ledger(shop.stock_moves).filter(F.col("log_date").isNotNull())
+    month_end = F.last_day("log_date")
+    per_item = dated.groupBy("item_id", month_end.alias("month_end")).agg(F.sum("change_amount").alias("units"))
+    products = shop.products.select("item_id", "category_id", "price")
+    changes = (per_item.join(products, "item_id").groupBy("month_end", F.col("category_id").alias("__category"))
+               .agg(F.sum("units").alias("units"), F.sum(F.col("units") * F.col("price")).alias("value")))
+    month = F.trunc("log_date", "month")
+    groups = (products.select("category_id").distinct()
+              .withColumn("low", dated.select(F.min(month)).scalar()).withColumn("high", dated.select(F.max(month)).scalar())
+              .select("category_id", F.explode(F.expr("sequence(low, high, interval 1 month)")).alias("month"))
+              .select("category_id", F.last_day("month").alias("month_end")))
+    so_far = Window.partitionBy("category_id").orderBy("month_end")
+    return (groups.join(changes.withColumnRenamed("month_end", "__month"),
+                        (F.col("month_end") == F.col("__month")) & F.col("category_id").eqNullSafe(F.col("__category")), "left")
+            .join(shop.categories.select(F.col("category_id").alias("__id"), "category_name"),
+                  F.col("category_id") == F.col("__id"), "left")
+            .select("month_end", "category_id", "category_name",
+                    F.coalesce(F.sum("units").over(so_far), F.lit(0)).cast("long").alias("units"),
+                    F.coalesce(F.sum("value").over(so_far), F.lit(0)).cast("decimal(38,2)").alias("stock_value")))
+
+
+def stock_age_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which restocks the units on hand came from, if the oldest units leave first, and their value.
+
+    Units that no known restock explains stand in a row without a restock.
+    """
+    shop = Shop(spark, folder)
+    restocks = (clean_ledger(shop.stock_moves)
+                .filter((normalized_change_type() == "Restock") & (F.col("change_amount") > 0) & F.col("log_date").isNotNull())
+                .select("item_id", "log_id", "log_date", F.col("change_amount").cast("long").alias("restocked"),
+                        (-wall_clock_micros("log_date")).alias("age"), (-F.col("log_id")).alias("tie")))
+    upto = running_sum(restocks, ["item_id"], [F.col("age"), F.col("tie")], "restocked", "upto")
+    stock = shop.products.filter(F.col("quantity") > 0).select("item_id", "quantity", "price")
+    begun = F.col("upto") - F.col("restocked")
+    used = (upto.join(stock, "item_id").filter(begun < F.col("quantity"))
+            .withColumn("units", F.least(F.col("restocked"), F.col("quantity") - begun)))
+    known = restocks.groupBy("item_id").agg(F.sum("restocked").alias("known"))
+    rest = (stock.join(known, "item_id", "left").withColumn("units", F.col("quantity") - F.coalesce("known", F.lit(0)))
+            .filter("units > 0").withColumn("log_id", F.lit(None).cast("long"))
+            .withColumn("log_date", F.lit(None).cast("timestamp_ntz")))
+    columns = ["item_id", "log_id", "log_date", F.col("units").cast("long").alias("units"),
+               (F.col("units").cast("long") * F.col("price")).cast("decimal(31,2)").alias("stock_value")]
+    return used.select(*columns).union(rest.select(*columns))
+
+
 # Notes that book a sale for an order, with the order id in decimal.
-BOOKING_NOTE = r"^(?:Order (0|[1-9][0-9]*) delivered|Sold via order (0|[1-9][0-9]*))$"
+BOOKING_NOTE = r"^(?:Order (0|[1-9][0-9]*) delivered|Sold via order (0|[1-9][0-9]*))\z"
 
 
 def booked_order(notes: str = "notes"):
@@ -170,3 +240,43 @@ r AS (SELECT d.order_id, CAST(COALESCE(o.ordered, 0) AS BIGINT) AS ordered_units
       FROM d LEFT JOIN o ON d.order_id = o.order_id LEFT JOIN b ON d.order_id = b.order_id)
 SELECT * FROM r WHERE ordered_units <> logged_units
 """
+
+_CLEAN_SQL = """
+WITH once AS (SELECT DISTINCT * FROM stock_moves),
+clean AS (SELECT *, CASE lower(trim(change_type)) WHEN 'restock' THEN 'Restock' WHEN 'sale' THEN 'Sale'
+                 WHEN 'correction' THEN 'Correction' WHEN 'damage' THEN 'Damage' ELSE 'Other' END AS kind
+          FROM once WHERE log_id IN (SELECT log_id FROM once GROUP BY log_id HAVING COUNT(*) = 1))
+"""
+
+UNUSUAL_STOCK_MOVES_SQL = _CLEAN_SQL + """
+, typical AS (SELECT kind, quantile_disc(abs(CAST(change_amount AS BIGINT)), 0.5) AS size FROM clean GROUP BY kind)
+SELECT log_id, item_id, user_id, kind AS change_type, change_amount, log_date, size AS typical_size
+FROM clean JOIN typical USING (kind) WHERE abs(CAST(change_amount AS BIGINT)) > 20 * size
+"""
+
+STOCK_VALUE_HISTORY_SQL = _CLEAN_SQL + """
+, dated AS (SELECT * FROM clean WHERE log_date IS NOT NULL),
+months AS (SELECT last_day(CAST(m AS DATE)) AS month_end
+           FROM (SELECT unnest(generate_series(date_trunc('month', MIN(log_date)), date_trunc('month', MAX(log_date)),
+                                               INTERVAL 1 MONTH)) AS m FROM dated)),
+groups AS (SELECT DISTINCT category_id FROM products)
+SELECT month_end, g.category_id, c.category_name,
+       CAST(COALESCE((SELECT SUM(d.change_amount) FROM dated d JOIN products p USING (item_id)
+                      WHERE p.category_id IS NOT DISTINCT FROM g.category_id AND CAST(d.log_date AS DATE) <= month_end), 0) AS BIGINT) AS units,
+       CAST(COALESCE((SELECT SUM(d.change_amount * p.price) FROM dated d JOIN products p USING (item_id)
+                      WHERE p.category_id IS NOT DISTINCT FROM g.category_id AND CAST(d.log_date AS DATE) <= month_end), 0) AS DECIMAL(38,2)) AS stock_value
+FROM months CROSS JOIN groups g LEFT JOIN categories c ON c.category_id = g.category_id
+"""
+
+STOCK_AGE_LAYERS_SQL = _CLEAN_SQL + """
+, r AS (SELECT item_id, log_id, log_date, change_amount AS n,
+               SUM(change_amount) OVER (PARTITION BY item_id ORDER BY log_date DESC, log_id DESC) AS upto
+        FROM clean WHERE kind = 'Restock' AND change_amount > 0 AND log_date IS NOT NULL),
+u AS (SELECT item_id, log_id, log_date, LEAST(n, quantity - upto + n) AS units, price
+      FROM r JOIN products USING (item_id) WHERE quantity > 0 AND upto - n < quantity
+      UNION ALL
+      SELECT item_id, NULL, NULL, quantity - COALESCE((SELECT SUM(n) FROM r WHERE r.item_id = p.item_id), 0), price
+      FROM products p WHERE quantity > 0)
+SELECT item_id, log_id, log_date, CAST(units AS BIGINT) AS units, CAST(units * price AS DECIMAL(31,2)) AS stock_value
+FROM u WHERE units > 0
+"""

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.operators.joins import skew_split_join
 from stockroom.sources.tables import Shop
 
 REVENUE = "decimal(31,2)"
@@ -51,9 +50,7 @@ def order_details(spark: SparkSession, folder: str) -> DataFrame:
     users = shop.accounts.select("user_id", "username")
     items = shop.products.select("item_id", "item_name", "category_id")
     cats = shop.categories.select("category_id", "category_name")
-    # Buyers are heavily skewed: the busiest buyers' lines are joined by broadcast.
-    joined = (skew_split_join(lines.join(orders, "order_id"), users, "user_id")
-              .join(items, "item_id").join(cats, "category_id"))
+    joined = (lines.join(orders.join(users, "user_id"), "order_id").join(items, "item_id").join(cats, "category_id"))
     return (joined.orderBy(F.col("order_date").desc_nulls_last(), F.col("order_item_id").asc())
             .select("username", "order_id", "order_date", "item_name", "category_name",
                     "quantity", "price"))
@@ -65,9 +62,7 @@ def inventory_audit(spark: SparkSession, folder: str) -> DataFrame:
     users = shop.accounts.select("user_id", F.col("username").alias("modified_by"))
     items = shop.products.select("item_id", "item_name", "category_id")
     cats = shop.categories.select("category_id", "category_name")
-    # The system account books a large share of the ledger: its rows are joined
-    # by broadcast instead of landing in one shuffle partition.
-    joined = (skew_split_join(shop.stock_moves, users, "user_id").join(items, "item_id")
+    joined = (shop.stock_moves.join(users, "user_id").join(items, "item_id")
               .join(cats, "category_id"))
     return (joined.orderBy(F.col("log_date").desc_nulls_last(), F.col("log_id").asc())
             .select("log_id", "modified_by", "item_name", "category_name", "change_amount",

@@ -83,6 +83,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kind_of(spark: SparkSession, path: str) -> str | None:
+    """"file" or "folder", or None where nothing is stored."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(at):
+        return None
+    return "folder" if files.getFileStatus(at).isDirectory() else "file"
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path pieces with '/', keeping any scheme prefix of ``base``."""
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])

@@ -10,8 +10,19 @@ twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockroom.session import join_path, new_run_dir
+from stockroom.session import join_path, kind_of, new_run_dir
+
+
+def content_name(rows: DataFrame) -> str:
+    """A name made from the rows' content alone.
+
+    A segment named so is replaced, not added again, when the same rows are
+    written once more.
+    """
+    count, total = rows.select(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
+    return f"n{count}-h{total or 0}"
 
 
 class Output:
@@ -43,6 +54,15 @@ class Output:
            .parquet(path))
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def has(self, name: str) -> bool:
+        """Whether table ``name`` has been written with any rows (or, if partitioned, any partition)."""
+        path = self.path(name)
+        if not kind_of(self.spark, path):
+            return False
+        at = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = at.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(at)
+        return any(f.getPath().getName()[0] not in "_." for f in files)
+
     def read(self, name: str, schema=None) -> DataFrame:
         """Read table ``name``; with ``schema``, an empty partitioned table reads as empty."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

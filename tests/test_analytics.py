@@ -6,9 +6,11 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from stockroom.plans import analytics
+from stockroom.plans import analytics, ledger
 from tests.conftest import duck
+from tests.helpers import same_rows
 
 
 def test_distinct_buyers_within_five_percent(spark, odd):
@@ -112,9 +114,41 @@ def test_trend_matches_least_squares_with_zero_weeks(spark, odd):
     assert expected == len(got)
 
 
-def test_forecast_and_model_shapes(spark, odd):
-    forecast = analytics.item_demand_forecast(spark, odd).collect()
-    assert forecast and all(r.forecast_units >= 0 for r in forecast)
-    scored = analytics.order_cancellation_model(spark, odd).collect()
-    assert scored and all(0.0 <= r.cancel_probability <= 1.0 for r in scored)
-    assert {r.status for r in scored} <= {"Pending", "Shipped"}
+def test_forecast_has_every_product_and_follows_the_trend(spark, make_shop):
+    """Made-up sales of one product that grow by one unit a month; another never sells."""
+    import datetime as dt
+    from decimal import Decimal
+    price = Decimal("1.00")
+    orders = [(m, 1, dt.datetime(2024, m, 5), price, "Delivered") for m in range(1, 13)]
+    lines = [(m, m, 1, m, price) for m in range(1, 13)] + [(99, 12, 77, 5, price)]
+    products = [(1, "Lamp", None, 3, price, "Small", None), (2, "Desk", None, 4, price, "Small", None)]
+    got = {r.item_id: r for r in analytics.item_demand_forecast(
+        spark, make_shop(products=products, shop_orders=orders, order_lines=lines)).collect()}
+    assert got.keys() == {1, 2}
+    assert math.isclose(got[1].forecast_units, 13) and math.isclose(got[1].recent_monthly_mean, 11)
+    assert (got[2].forecast_units, got[2].recent_monthly_mean) == (0, 0)
+    assert str(got[1].month) == "2025-01-01"
+
+
+def test_cancellation_model_finds_a_planted_signal(spark, make_shop):
+    """Made-up orders: the large ones are cancelled."""
+    import datetime as dt
+    from decimal import Decimal
+    orders = []
+    for k in range(400):
+        large = k % 2 == 0
+        status = ("Cancelled" if large else "Delivered") if k < 300 else "Pending"
+        orders.append((k, 1, dt.datetime(2024, 1, 5), Decimal(9000 + k if large else 5 + k % 7), status))
+    scored = analytics.order_cancellation_model(spark, make_shop(shop_orders=orders)).collect()
+    assert len(scored) == 100 and scored[0].holdout_auc > 0.95
+    assert all((r.cancel_probability > 0.5) == (r.order_id % 2 == 0) for r in scored)
+
+
+@pytest.mark.parametrize("job,sql", [(analytics.abc_item_classes, analytics.ABC_ITEM_CLASSES_SQL),
+                                     (analytics.buyer_retention_cohorts, analytics.BUYER_RETENTION_COHORTS_SQL),
+                                     (ledger.unusual_stock_moves, ledger.UNUSUAL_STOCK_MOVES_SQL),
+                                     (ledger.stock_value_history, ledger.STOCK_VALUE_HISTORY_SQL),
+                                     (ledger.stock_age_layers, ledger.STOCK_AGE_LAYERS_SQL)],
+                         ids=lambda x: getattr(x, "__name__", ""))
+def test_matches_sql(spark, small, job, sql):
+    same_rows(job(spark, small).collect(), duck(small, sql))

@@ -136,3 +136,54 @@ def test_delete_orders_of_a_user_cascades_to_lines(spark, make_shop, tmp_path):
     assert report == [("order_lines", "1"), ("shop_orders", "1")]
     assert [r.order_id for r in spark.read.parquet(out + "/shop_orders").collect()] == [2]
     assert [r.order_item_id for r in spark.read.parquet(out + "/order_lines").collect()] == [2]
+
+
+def test_late_rows_join_their_month_in_the_archive(spark, make_shop, tmp_path):
+    december = dt.datetime(2023, 12, 5)
+    moves = [(k, 1, 1, k, "Sale", december, None) for k in range(1, 6)] + [(6, 1, 1, 6, "Sale", dt.datetime(2024, 5, 1), None)]
+    archive = str(tmp_path / "archive")
+
+    def run(rows, out):
+        changes.archive_old_moves(spark, make_shop(stock_moves=rows), out_dir=str(tmp_path / out), archive_dir=archive)
+        return sorted(r.log_id for r in spark.read.parquet(archive).collect())
+
+    late = [moves[-1], (7, 1, 1, 7, "Sale", december, None)]
+    assert run(moves, "a") == [1, 2, 3, 4, 5]
+    assert run(late, "b") == run(late, "b") == run(moves, "a") == [1, 2, 3, 4, 5, 7]
+
+
+def test_deleted_ledger_ids_are_never_issued_again(spark, make_shop, tmp_path):
+    s = seed()
+    s["products"][1] = (2, "Jeans", 2, -1, Decimal("25000.00"), "Medium", None)
+    folder, out = make_shop(**s), str(tmp_path / "r")
+    top = max(m[0] for m in s["stock_moves"])
+    s["stock_moves"][-1] = (top, 2, *s["stock_moves"][-1][2:])
+    changes.reset_item_stock(spark, make_shop(**s), out_dir=out)
+    assert top not in {r.log_id for r in Shop(spark, [out, folder]).stock_moves.collect()}
+    booked = changes.deliver_orders(spark, [out, folder], out_dir=str(tmp_path / "d"))
+    assert min(r.log_id for r in booked.collect()) == top + 1
+
+
+def test_reports_read_what_jobs_wrote(spark, make_shop, tmp_path):
+    from stockroom.plans import reports
+    s = seed()
+    s["shop_orders"][0] = (1, 2, dt.datetime(2023, 5, 1), Decimal("350000.00"), "Pending")
+    folder, a, b = make_shop(**s), str(tmp_path / "a"), str(tmp_path / "b")
+    changes.cancel_stale_orders(spark, folder, out_dir=a)
+    changes.deliver_orders(spark, [a, folder], out_dir=b)
+    assert {r.order_id: r.status for r in reports.orders_with_users(spark, [b, a, folder]).collect()} == {1: "Cancelled", 2: "Delivered"}
+    assert reports.order_details(spark, [b, a, folder]).count() == 2
+    assert Shop(spark, [b, a, folder]).stock_moves.count() == len(s["stock_moves"]) + 1
+
+
+def test_daily_run_issues_each_id_once(spark, odd, tmp_path):
+    from stockroom.plans.daily import daily_shop_run
+    out = str(tmp_path / "run")
+    audit = daily_shop_run(spark, odd, out_dir=out).collect()
+    assert audit and {r[0] for r in spark.read.parquet(out + "/order_details").select("order_id").collect()}
+    old = {r.log_id for r in spark.read.parquet(odd + "/stock_moves.parquet").collect()}
+    new = [r.log_id for job in ("deliver_orders", "ingest_move_batch")
+           for r in spark.read.parquet(f"{out}/{job}/stock_moves_appended").collect()]
+    assert new and len(set(new)) == len(new) and not old & set(new)
+    dates = [r.log_date for r in audit]
+    assert dates == sorted((d for d in dates if d), reverse=True) + [None] * dates.count(None)

@@ -132,7 +132,7 @@ def test_move_batch_rerun_appends_nothing_twice(spark, odd, tmp_path):
     first = sorted(tuple(r) for r in ingest.ingest_move_batch(spark, odd, out_dir=out).collect())
     second = sorted(tuple(r) for r in ingest.ingest_move_batch(spark, odd, out_dir=out).collect())
     assert first == second and first
-    assert spark.read.parquet(out + "/appended").count() == len(first)
+    assert spark.read.parquet(out + "/stock_moves_appended").count() == len(first)
 
 
 def test_ids_do_not_depend_on_partitioning(spark, small):
@@ -167,3 +167,33 @@ def test_name_resolution(spark, make_shop):
     folder = make_shop(products=products, accounts=accounts, move_batch=lines)
     got = sorted(tuple(r) for r in ingest.resolve_batch_names(spark, folder).collect())
     assert got == [(1, None, "many", 1, "one"), (2, 3, "one", None, "none"), (3, None, "none", None, "none")]
+
+
+def test_lines_keep_their_ids_when_submitted_again(spark, make_shop, tmp_path):
+    """Made-up batches: the first is run again after the second has landed."""
+    from decimal import Decimal
+    base = {"products": [(1, "Lamp", None, 1, Decimal("1.00"), "Small", None)], "accounts": [(1, "ann", "a@x", "h", "user")],
+            "stock_moves": [(10, 1, 1, 5, "Restock", None, None)]}
+    line = lambda n, batch: (n, batch, "Lamp", "ann", "1", "Sale", None, None)
+    out = str(tmp_path / "m")
+    ids = lambda batch: sorted(r.log_id for r in ingest.ingest_move_batch(
+        spark, make_shop(**base, move_batch=batch), out_dir=out).collect())
+    first, second = [line(1, 1), line(2, 1)], [line(3, 2)]
+    assert (ids(first), ids(second), ids(first)) == ([11, 12], [13], [11, 12])
+
+
+def test_only_bad_lines_of_a_sign_up_batch_get_reasons(spark, make_shop, tmp_path):
+    """Made-up sign-ups: batch 2 repeats a name of batch 1 and brings a good line too."""
+    lines = [(1, 1, "bob", "b@x", "h", None), (2, 2, "BOB", "c@x", "h", None), (3, 2, "cat", "d@x", "h", None),
+             (4, 3, None, "e@x", "h", "user"), (5, 3, "dan", "f@x", "h", "user")]
+    out = str(tmp_path / "a")
+    got = ingest.ingest_account_batch(spark, make_shop(accounts=[(7, "ann", "a@x", "h", "user")], account_batch=lines), out_dir=out)
+    assert [tuple(r) for r in got.collect()] == [(8, "bob", "b@x", "h", "user")]
+    bad = {r.line_no: r.reasons for r in spark.read.parquet(out + "/quarantine").collect()}
+    assert bad == {2: ["collides with an earlier accepted batch"], 3: [], 4: ["username missing"], 5: []}
+
+
+def test_values_ending_in_a_line_break_are_refused(spark):
+    from stockroom.functions.text import is_exact_datetime_text, is_int32_text
+    rows = spark.createDataFrame([("5", "2024-01-01 00:00:00"), ("5\n", "2024-01-01 00:00:00\n")], "n string, t string")
+    assert [tuple(r) for r in rows.select(is_int32_text("n"), is_exact_datetime_text("t")).collect()] == [(True, True), (False, False)]

@@ -115,14 +115,3 @@ def test_ids_continue_and_ignore_partitioning(spark):
         assert got == [(i, 42 + i) for i in range(1000)]
     numbered = assign_ids(rows, ["line_no"], "log_id", highest(spark.createDataFrame([(10,)], "log_id long"), "log_id"))
     assert sorted(r.log_id for r in numbered.collect()) == list(range(11, 1011))
-
-
-def test_skew_split_join_equals_the_plain_join(spark):
-    from stockroom.operators.joins import hot_keys, skew_split_join
-    # One key holds most fact rows; a NULL key and a key without a dimension row are present.
-    facts = spark.createDataFrame([(1, i) for i in range(500)] + [(k, 0) for k in range(2, 40)] + [(None, 1), (99, 2)],
-                                  "user_id long, v long")
-    dim = spark.createDataFrame([(k, f"u{k}") for k in range(1, 40)], "user_id long, name string")
-    assert [r.user_id for r in hot_keys(facts, "user_id", share=0.1).collect()] == [1]
-    got = sorted(map(tuple, skew_split_join(facts, dim, "user_id", share=0.1).select("user_id", "v", "name").collect()))
-    assert got == sorted(map(tuple, facts.join(dim, "user_id").select("user_id", "v", "name").collect()))

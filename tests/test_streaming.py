@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -70,19 +72,44 @@ def test_ingest_stream_survives_a_restart(spark, odd, tmp_path):
 
 def test_replayed_micro_batch_counts_once(spark, odd, tmp_path):
     """Handling the same micro-batch twice (as after a crash) leaves the same
-    state, and ids that arrived in an earlier batch are not new."""
+    levels, ids that arrived in an earlier batch are not new, and only two
+    versions of the levels are kept."""
     out = ledger_stream.Output(spark, "t", str(tmp_path / "o"))
     rows = spark.read.parquet(odd + "/stock_moves.parquet").select(
         *ledger_stream.LEDGER_COLUMNS, F.col("_metadata.file_path").alias("arrival_file"),
         F.col("_metadata.row_index").alias("arrival_row"))
-    updates = ledger_stream.first_arrival_updates(rows).checkpoint()
-    kept1 = sorted(tuple(r) for r in ledger_stream.new_arrivals(updates, out, 0).collect())
-    kept2 = sorted(tuple(r) for r in ledger_stream.new_arrivals(updates, out, 0).collect())
-    assert kept1 == kept2
-    assert out.read("kept").count() == len(kept1)
+    updates = ledger_stream.first_arrival_updates(rows, ledger_stream.LEVEL_COLUMNS).checkpoint()
+    handle = ledger_stream.levels_handler(out)
     again = updates.withColumn("last_seen", F.col("last_seen") + F.expr("INTERVAL 1 MINUTE"))
-    assert ledger_stream.new_arrivals(again, out, 1).count() == 0
-    same_rows([r[:7] for r in kept1], duck(odd, ledger_stream._FIRST_ARRIVALS_SQL + "SELECT * EXCLUDE (pos) FROM kept"))
+    for batch, batch_id in ((updates, 0), (updates, 0), (again, 1), (again, 2), (again, 2)):
+        handle(batch, batch_id)
+        got = ledger_stream._latest(out, "levels").select("item_id", "net_change", "moves", "last_log_date").collect()
+        same_rows(got, duck(odd, ledger_stream.STREAM_STOCK_LEVELS_SQL))
+    assert {r.batch_id for r in out.read("levels").select("batch_id").distinct().collect()} == {1, 2}
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES[:2], ids=[c[0].__name__ for c in SQL_CASES[:2]])
+def test_streams_read_tables_stored_as_folders(spark, odd, job, sql, tmp_path):
+    table = pq.read_table(f"{odd}/stock_moves.parquet")
+    folder = tmp_path / "shop" / "stock_moves.parquet"
+    folder.mkdir(parents=True)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), str(folder / "part-00000.parquet"))
+    pq.write_table(table.slice(half), str(folder / "part-00001.parquet"))
+    same_rows(job(spark, str(tmp_path / "shop"), out_dir=str(tmp_path / "s")).collect(), duck(odd, sql))
+
+
+def test_rows_behind_the_watermark_are_dropped(spark, make_shop, tmp_path):
+    """Three files of made-up moves; one row of the last comes hours late."""
+    import os
+    src = tmp_path / "src"
+    at = lambda hour: dt.datetime(2024, 1, 1, hour, 10)
+    for k, rows in enumerate([[(1, at(10)), (2, at(13))], [(3, at(14))], [(4, at(10)), (5, at(17))]]):
+        shop = make_shop(stock_moves=[(i, 1, 1, 1, "Sale", t, None) for i, t in rows])
+        _land((src / f"p{k}", pq.read_table(f"{shop}/stock_moves.parquet")))
+        os.utime(src / f"p{k}" / "stock_moves.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+    got = ledger_stream.stream_watermarked_hourly(spark, str(src), out_dir=str(tmp_path / "w"), files_per_trigger=1).collect()
+    assert {r.window_start.hour: r.moves for r in got} == {10: 1, 13: 1, 14: 1}
 
 
 def test_files_landing_out_of_path_order_are_not_lost(spark, odd, tmp_path):
