@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from stockroom.plans import analytics, documents, layout, ledger, quality, reports
+from tests.conftest import duck
+from tests.helpers import same_rows
 
 
 def plan_text(df) -> str:
@@ -71,3 +73,18 @@ def test_admin_orders_match_a_plain_scan(spark, small, tmp_path):
     expected = sorted(int(o) for o, u in zip(orders.order_id, orders.user_id) if u in admins)
     got = sorted(r.order_id for r in layout.orders_of_admins(spark, small, out_dir=str(tmp_path / "a")).collect())
     assert got == expected and got
+
+
+def test_item_history_comes_newest_first(spark, odd, tmp_path):
+    got = layout.item_history(spark, odd, out_dir=str(tmp_path / "h")).collect()
+    want = duck(odd, layout.ITEM_HISTORY_SQL)
+    place = lambda r: (r[1], r[5], r[0])  # item, time, id
+    assert [place(r) for r in got] == [place(r) for r in want]
+    same_rows(got, want)
+
+
+def test_order_details_come_newest_first(spark, odd):
+    got = reports.order_details(spark, odd).collect()
+    dates = [r.order_date for r in got]
+    assert dates == sorted((d for d in dates if d), reverse=True) + [None] * dates.count(None)
+    same_rows(got, duck(odd, reports.ORDER_DETAILS_SQL))
