@@ -168,7 +168,8 @@ def indexes(items: DataFrame) -> Iterator[Index]:
 def leaked_items(text: Column, index: Index) -> Column:
     """The items of ``index`` that a text gives away."""
     sent = SparkSession.active().sparkContext.broadcast(index)
-    return F.arrow_udf(lambda texts: sent.value.leaks(texts), LEAKS)(text)
+    # Spark would otherwise repeat the search to filter and again to return what it found.
+    return F.arrow_udf(lambda texts: sent.value.leaks(texts), LEAKS).asNondeterministic()(text)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
