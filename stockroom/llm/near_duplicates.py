@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.links import classes, links_in_groups
-from stockroom.llm.words import Slice, Words, mixed, shingles, slices, words
+from stockroom.llm.words import Words, mixed, shingles, slices, words
 from stockroom.operators.graph import connected_components
 from stockroom.session import ensure_checkpoint_dir, join_path
 
