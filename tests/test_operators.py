@@ -4,7 +4,6 @@ right implementation from a wrong one)."""
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
