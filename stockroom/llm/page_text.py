@@ -40,6 +40,10 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "t
 #: An element's own end tag can only be implied within these.
 SCOPES = frozenset(("ul", "ol", "table", "dl", "select"))
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote td th dd dt figcaption".split())
+# Parts of a text that are never all of it.
+PARTS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote dd dt figcaption ul ol dl figure hgroup".split())
+#: From so many characters outside links on, a block is running text wherever it stands.
+RUNNING = 80
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -62,7 +66,7 @@ def _is_clutter(names: list[str]) -> bool:
 class _Element:
     """An open element.  ``path`` is a hash of the names from the body down to it."""
 
-    __slots__ = ("tag", "name", "parent", "path", "out", "chosen")
+    __slots__ = ("tag", "name", "parent", "path", "article", "out", "chosen")
 
     def __init__(self, tag: str, rest: str, parent: _Element | None, wanted: int | None):
         self.tag, self.parent = tag, parent
@@ -71,6 +75,8 @@ class _Element:
         classes = sorted({re.sub(r"\d+", "", word) for kind, word in names if kind == "class"} - {""})
         self.name = ".".join([tag, *classes])
         top = tag in ("html", "body")
+        #: The outermost article or main around it.
+        self.article = (parent and parent.article) or (self if tag in ("article", "main") else None)
         self.path = 0 if top or parent is None else zlib.crc32(self.name.encode(), parent.path) or 1
         self.out = (parent is not None and parent.out) or tag in LEFT_OUT or not top and tag not in ("article", "main") and (
             _is_clutter([word for _, word in names]) or bool(rest) and bool(_HIDDEN.search(rest)))
@@ -140,20 +146,62 @@ def blocks(page: str, wanted: int | None = None) -> Iterator[tuple[_Element, str
     yield from block()
 
 
+def _holder(element: _Element) -> _Element:
+    """The container that a block of text belongs to."""
+    if element.tag in ("td", "th") and element.parent:
+        return element.parent
+    while element.tag in PARTS and element.parent:
+        element = element.parent
+    return element
+
+
+def _with_text_beside(best: _Element, found: list[tuple[_Element, str, int]]) -> _Element:
+    """The smallest element that holds ``best`` and the text that belongs to it.
+
+    That is what stands directly in an element around it, a main heading, and,
+    short of the whole body, running text in containers of its own.
+    """
+    around: list[_Element] = []
+    while best.path and (at := around[-1].parent if around else best.parent) is not None:
+        around.append(at)
+    #: For each element seen, how far up it meets the elements around the best one; -1 within that.
+    meets = {best: -1, **{at: level for level, at in enumerate(around)}}
+    top = -1
+    for element, text, linked in found if around else ():
+        own, holder, passed = len(text) - 2 * linked, _holder(element), []
+        at = holder
+        while at not in meets and at.path != best.path:
+            passed.append(at)
+            at = at.parent
+        level = meets.get(at, -1)
+        meets.update(dict.fromkeys(passed, level))
+        if level > top and own > 0 and (holder is around[level] or element.tag == "h1" or own >= RUNNING and around[level].path):
+            top = level
+    return around[top] if top >= 0 else best
+
+
 def best_container(page: str) -> _Element | None:
-    """The container with the most running text; text counts half for the container around it."""
+    """The container with the most running text, and with it what belongs to the same text.
+
+    Text in an article or main counts for the outermost one alone.  Other text
+    counts half for the container around its own.
+    """
     scores: dict[int, float] = defaultdict(float)
     seen: dict[int, _Element] = {}
-    for element, text, linked in blocks(page):
+    found = list(blocks(page))
+    for element, text, linked in found:
         worth = max(0, len(text) - 2 * linked) + 1.0
-        holder = element.parent if element.tag in PARAGRAPHS and element.parent else element
-        for share in (1.0, 0.5):
+        holder = element.article or _holder(element)
+        for share in (1.5,) if element.article else (1.0, 0.5):
             if holder is None:
                 break
-            scores[holder.path] += worth * share * (1.5 if holder.tag in ("article", "main") else 1.0)
+            scores[holder.path] += worth * share
             seen.setdefault(holder.path, holder)
             holder = holder.parent
-    return seen[max(scores, key=lambda path: (scores[path], path))] if scores else None
+    if not scores:
+        return None
+    best = seen[max(scores, key=lambda path: (scores[path], path))]
+    return best if best.article else _with_text_beside(best, found)
 
 
 def main_text(page: str, path: int | None = None) -> str:
