@@ -9,11 +9,13 @@ neighbours.  A page that lacks that path is read at its own best one.
 
 from __future__ import annotations
 
+import heapq
 import html
+import itertools
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +29,15 @@ BLOCKS = frozenset("""address article aside blockquote body button center dd det
     noscript object ol option p pre search section select summary svg table tbody td template tfoot th thead
     tr ul video audio canvas""".split())
 # Elements that never belong to the main text.
-LEFT_OUT = frozenset("""aside audio button canvas dialog footer form head header iframe menu nav noscript object
-    option search select svg template video""".split())
+LEFT_OUT = frozenset("""aside audio button canvas dialog footer head header iframe menu nav noscript object option
+    search select svg template video""".split())
 # Words in a class, id or role that mark the same kinds of element.
 CLUTTER = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar
     navigation newsletter notice pagination popup promo promotion related respond share sharing sidebar social
     sponsor sponsored subscribe toolbar""".split())
+# Those of them that also name the layout of a page, as in right-sidebar.
+LAYOUT = frozenset("footer header masthead menu nav navbar navigation sidebar toolbar".split())
 # An opening tag ends these elements if they are still open.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
         "option": ("option",), "body": ("head",), "article": ("nav", "header"), "main": ("nav", "header")}
@@ -53,20 +57,43 @@ _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 
 
-def _is_clutter(names: list[str]) -> bool:
-    """Whether one of the names begins or ends with a word of CLUTTER, as in site-footer or adSlot."""
+def _clutter(names: list[str]) -> set[str]:
+    """Words of CLUTTER with which one of the names begins or ends, as in site-footer or adSlot."""
+    out = set()
     for name in names:
-        parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)
-        if parts and parts[0].lower() not in ("has", "no", "with") and (
-                parts[0].lower() in CLUTTER or parts[-1].lower() in CLUTTER):
-            return True
-    return False
+        parts = [part.lower() for part in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+        if parts and parts[0] not in ("has", "no", "with"):
+            out.update(parts[:1] if parts[-2:-1] == ["with"] else (parts[0], parts[-1]))
+    return out & CLUTTER
+
+
+#: Which element surely is the page's article.
+RANK = {"main": 2, "article": 1}
+
+
+class _Cover:
+    """A form or an element named like clutter, and what it holds.
+
+    ``wraps`` tells what may stand around a whole page: 2 a form, 1 an element
+    whose name can be one of a page's layout, 0 no other.
+    """
+
+    __slots__ = ("above", "depth", "wraps", "inner", "own", "shows", "says", "weight", "holds", "runs", "lifted")
+
+    def __init__(self, above: _Cover | None, wraps: int):
+        self.above, self.wraps, self.lifted = above, wraps, False
+        self.depth: int = above.depth + 1 if above else 0
+        self.inner: list[_Cover] = []
+        #: Of the text in no inner cover: characters outside links, RANK of the article around it, and its highest _kind.
+        self.own = self.shows = self.says = 0
+        #: Of all its text: characters outside links, RANK of an article in the cover, and the highest _kind.
+        self.weight = self.holds = self.runs = 0
 
 
 class _Element:
     """An open element.  ``path`` is a hash of the names from the body down to it."""
 
-    __slots__ = ("tag", "name", "parent", "path", "article", "out", "chosen")
+    __slots__ = ("tag", "name", "parent", "path", "article", "out", "cover", "chosen")
 
     def __init__(self, tag: str, rest: str, parent: _Element | None, wanted: int | None):
         self.tag, self.parent = tag, parent
@@ -79,7 +106,13 @@ class _Element:
         self.article = (parent and parent.article) or (self if tag in ("article", "main") else None)
         self.path = 0 if top or parent is None else zlib.crc32(self.name.encode(), parent.path) or 1
         self.out = (parent is not None and parent.out) or tag in LEFT_OUT or not top and tag not in ("article", "main") and (
-            _is_clutter([word for _, word in names]) or bool(rest) and bool(_HIDDEN.search(rest)))
+            bool(rest) and bool(_HIDDEN.search(rest)))
+        clutter = set() if top or self.out or tag in ("article", "main") else _clutter([word for _, word in names])
+        above = parent and parent.cover
+        wraps = 0 if not clutter <= LAYOUT else 2 if tag == "form" else 1
+        self.cover = _Cover(above, wraps) if clutter or tag == "form" else above
+        if self.cover and tag in RANK:
+            self.cover.holds = max(self.cover.holds, RANK[tag])
         self.chosen = (parent is not None and parent.chosen) or self.path == wanted
 
     def where(self) -> str:
@@ -90,8 +123,8 @@ class _Element:
         return "/".join(reversed(names))
 
 
-def blocks(page: str, wanted: int | None = None) -> Iterator[tuple[_Element, str, int]]:
-    """Each block of text outside clutter: its element, its text and how many characters are links."""
+def _all_blocks(page: str, wanted: int | None = None) -> Iterator[tuple[_Element, str, int]]:
+    """Each block of text, also in covers: its element, its text and how many characters are links."""
     at = _Element("body", "", None, wanted)
     open_tags: Counter[str] = Counter()
     pieces: list[str] = []
@@ -146,6 +179,74 @@ def blocks(page: str, wanted: int | None = None) -> Iterator[tuple[_Element, str
     yield from block()
 
 
+def _kind(element: _Element, own: int) -> int:
+    """3 for a main heading, 2 for running text, 1 for a short paragraph, 0 for other text or links."""
+    return 0 if not own else 3 if element.tag == "h1" else 2 if own >= RUNNING else int(element.tag in PARAGRAPHS)
+
+
+def _lift(covers: Iterable[_Cover], clear: int, shown: int, said: int) -> None:
+    """Lift the covers that stand around the page's text.
+
+    ``clear`` characters stand in no cover, in an article of the rank ``shown``; ``said`` is their highest _kind.
+    """
+    waiting: list[tuple[bool, int, int, int, _Cover]] = []
+
+    def wait(cover: _Cover) -> None:
+        if cover.weight:
+            heapq.heappush(waiting, (not cover.wraps and cover.holds < 2, -cover.holds, -cover.weight, next(number), cover))
+
+    number = itertools.count()
+    for cover in sorted(covers, key=lambda c: -c.depth):
+        cover.weight, cover.runs = cover.weight + cover.own, max(cover.runs, cover.says)
+        if (above := cover.above) is None:
+            wait(cover)
+            continue
+        above.inner.append(cover)
+        # Comments, notices and the like don't make what is around them an article.
+        if cover.wraps or cover.holds == 2:
+            above.weight += cover.weight
+            above.holds, above.runs = max(above.holds, cover.holds), max(above.runs, cover.runs)
+    while waiting:
+        cover = heapq.heappop(waiting)[-1]
+        # A main shows that it is the article; an article may also be a comment or a teaser.
+        around_article = cover.holds > shown and (
+            cover.holds == 2 or not clear or cover.wraps > 0 and cover.weight >= clear)
+        around_text = cover.weight >= 4 * clear and (
+            cover.wraps == 2 and (cover.runs > 1 or cover.runs == 1 and not clear)
+            or cover.wraps == 1 and (cover.holds > 0 or not shown and cover.runs > 1 and (cover.runs == 3 or said < 2)))
+        if around_article or around_text:
+            cover.lifted = True
+            clear, shown, said = clear + cover.own, max(shown, cover.shows), max(said, cover.says)
+            for inner in cover.inner:
+                wait(inner)
+
+
+def blocks(page: str, wanted: int | None = None) -> list[tuple[_Element, str, int]]:
+    """Each block of text outside clutter: its element, its text and how many characters are links.
+
+    A form or an element named like clutter is none if it stands around the
+    page's main or article, or around nearly all of its running text.
+    """
+    found = list(_all_blocks(page, wanted))
+    clear = shown = said = 0
+    covers: dict[_Cover, None] = {}
+    for element, text, linked in found:
+        own, cover = max(0, len(text) - 2 * linked), element.cover
+        rank = RANK[element.article.tag] if element.article else 0
+        if cover is None:
+            clear, shown, said = clear + own, max(shown, rank), max(said, _kind(element, own))
+            continue
+        cover.own, cover.shows = cover.own + own, max(cover.shows, rank)
+        cover.says = max(cover.says, _kind(element, own))
+        while cover is not None and cover not in covers:
+            covers[cover] = None
+            cover = cover.above
+    if not covers:
+        return found
+    _lift(covers, clear, shown, said)
+    return [block for block in found if block[0].cover is None or block[0].cover.lifted]
+
+
 def _holder(element: _Element) -> _Element:
     """The container that a block of text belongs to."""
     if element.tag in ("td", "th") and element.parent:
@@ -175,7 +276,8 @@ def _with_text_beside(best: _Element, found: list[tuple[_Element, str, int]]) ->
             at = at.parent
         level = meets.get(at, -1)
         meets.update(dict.fromkeys(passed, level))
-        if level > top and own > 0 and (holder is around[level] or element.tag == "h1" or own >= RUNNING and around[level].path):
+        if level > top and own > 0 and (
+                holder is around[level] or element.tag == "h1" or own >= RUNNING and around[level].path):
             top = level
     return around[top] if top >= 0 else best
 
@@ -188,7 +290,7 @@ def best_container(page: str) -> _Element | None:
     """
     scores: dict[int, float] = defaultdict(float)
     seen: dict[int, _Element] = {}
-    found = list(blocks(page))
+    found = blocks(page)
     for element, text, linked in found:
         worth = max(0, len(text) - 2 * linked) + 1.0
         holder = element.article or _holder(element)
