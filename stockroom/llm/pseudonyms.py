@@ -9,6 +9,8 @@ is made of column expressions.
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,14 @@ VALUE = "|".join((EMAIL, SECRET, DATE, ADDRESS, PHONE, NUMBER))
 
 KEY_SETTING = "spark.stockroom.pseudonymKey"
 ROUNDS = 8
-#: 400 years of the calendar have 189 x 773 days; dates are permuted within these.
-FIRST_DAY, DAY_RADIXES = "1800-01-01", (189, 773)
-_DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "dd/MM/yyyy"}
+#: Dates are permuted within 400 years from this one on.
+FIRST_YEAR, YEARS = 1800, 400
+#: Days 1 to 12 of all months are permuted among themselves, and so are the later ones: 88,497 = 9 x 9,833.
+EARLY_RADIXES, LATE_RADIXES = (144, YEARS), (9, 9833)
+#: Of the days after the 12th in a common year, how many come before each month; 29 February is numbered after them.
+_LATE_BEFORE = (0, 19, 35, 54, 72, 91, 109, 128, 147, 165, 184, 202)
+_LATE_DAYS = 221
+_LEAP_YEARS = [y for y in range(FIRST_YEAR, FIRST_YEAR + YEARS) if calendar.isleap(y)]
 
 
 def _let(value: Column, then) -> Column:
@@ -123,17 +130,49 @@ def _address(value: Column, key: str, back: bool) -> Column:
     return F.when(valid, F.array_join(new.cast("array<string>"), ".")).otherwise(value)
 
 
+def _moved_day(day: Column, key: str, back: bool) -> Column:
+    """Another date as yyyy-MM-dd; one up to the 12th of its month becomes such a one, a later one a later one."""
+    year, month, number = F.year(day) - FIRST_YEAR, F.month(day) - 1, F.dayofmonth(day)
+    ints = lambda values: F.array(*[F.lit(v) for v in values])
+    spelt = lambda y, m, d: F.format_string("%04d-%02d-%02d", y.cast("int"), m.cast("int"), d.cast("int"))
+    early = _let(permuted(F.array((number - 1) * 12 + month, year), ints(EARLY_RADIXES), key, "early date", back),
+                 lambda n: spelt(n[1] + FIRST_YEAR, n[0] % 12 + 1, F.floor(n[0] / 12) + 1))
+    low = LATE_RADIXES[0]
+    late = (F.when((month == 1) & (number == 29),
+                   _LATE_DAYS * YEARS + F.array_position(ints(_LEAP_YEARS), F.year(day)) - 1)
+            .otherwise(year * _LATE_DAYS + F.get(ints(_LATE_BEFORE), month) + number - 13).cast("int"))
+
+    def late_day(n: Column) -> Column:
+        in_year = n % _LATE_DAYS
+        new_month = F.size(F.filter(ints(_LATE_BEFORE), lambda before: before <= in_year))
+        return (F.when(n >= _LATE_DAYS * YEARS, spelt(F.get(ints(_LEAP_YEARS), n - _LATE_DAYS * YEARS), F.lit(2), F.lit(29)))
+                .otherwise(spelt(F.floor(n / _LATE_DAYS) + FIRST_YEAR, new_month,
+                                 in_year - F.get(ints(_LATE_BEFORE), new_month - 1) + 13)))
+
+    new = _let(late, lambda n: permuted(F.array(n % low, F.floor(n / low).cast("int")), ints(LATE_RADIXES),
+                                        key, "late date", back))
+    return F.when(number <= 12, early).otherwise(_let(_let(new, lambda n: n[0] + n[1] * low), late_day))
+
+
 def _date(value: Column, key: str, back: bool) -> Column:
-    """Another day in the same notation; a day that doesn't exist, or lies outside the 400 years, stays."""
-    out = value
-    low, high = DAY_RADIXES
-    for begins, notation in _DATE_FORMATS.items():
-        day = F.datediff(F.try_to_timestamp(value, F.lit(notation)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        new = permuted(F.array(day % low, F.floor(day / low).cast("int")), F.array(F.lit(low), F.lit(high)),
-                       key, "date", back)
-        moved = _let(new, lambda n: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), n[0] + n[1] * low), notation))
-        out = F.when(value.rlike(begins), F.when(day.between(0, low * high - 1), moved).otherwise(value)).otherwise(out)
-    return out
+    """Another day in the same notation; a day that doesn't exist, or lies outside the 400 years, stays.
+
+    Dates with slashes are read month first if their second number is over 12,
+    otherwise day first.  As no date crosses the 12th of a month, one that can
+    be read both ways becomes another such one, and all can be turned back.
+    """
+    year_first, month_first = value.rlike(r"^\d{4}-"), value.rlike(r"^\d\d/(?:1[3-9]|[2-9]\d)/")
+    turned = lambda order: F.regexp_replace(value, r"^(\d\d).(\d\d).(\d{4})$", order)
+    written = F.when(year_first, value).when(month_first, turned("$3-$1-$2")).otherwise(turned("$3-$2-$1"))
+
+    def renewed(day: Column) -> Column:
+        new = _let(_moved_day(day, key, back), lambda iso: F.when(year_first, iso).otherwise(F.concat(
+            F.when(month_first, F.substring(iso, 6, 2)).otherwise(F.substring(iso, 9, 2)), F.substring(value, 3, 1),
+            F.when(month_first, F.substring(iso, 9, 2)).otherwise(F.substring(iso, 6, 2)), F.substring(value, 6, 1),
+            F.substring(iso, 1, 4))))
+        return F.when(F.year(day).between(FIRST_YEAR, FIRST_YEAR + YEARS - 1), new).otherwise(value)
+
+    return _let(F.try_to_timestamp(written, F.lit("yyyy-MM-dd")).cast("date"), renewed)
 
 
 def pseudonym(value: Column, key: str, back: bool = False) -> Column:

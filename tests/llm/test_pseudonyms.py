@@ -48,6 +48,30 @@ def test_values_keep_their_format_and_come_back(spark):
             assert re.fullmatch("[0-9a-f]{40}", b)
 
 
+def test_dates_with_slashes_stay_valid_in_their_notation(spark):
+    days = [datetime.date(1980, 12, 25), datetime.date(2024, 2, 29)]
+    days += [datetime.date(1950 + i, i % 12 + 1, 13 + i % 16) for i in range(40)]
+    month_first, day_first = [d.strftime("%m/%d/%Y") for d in days], [d.strftime("%d/%m/%Y") for d in days]
+    either = [f"{i % 12 + 1:02}/{i // 12 + 1:02}/1990" for i in range(144)]
+    values = month_first + day_first + either
+    new = swap(spark, values + [d.isoformat() for d in days])
+    assert swap(spark, new[:len(values)], back=True) == values and len(set(new)) == len(new)
+    assert sum(a == b for a, b in zip(values, new)) <= 1
+    read = lambda texts, notation: [datetime.datetime.strptime(t, notation).date() for t in texts]
+    n = len(days)
+    assert read(new[:n], "%m/%d/%Y") == read(new[n:2 * n], "%d/%m/%Y") == read(new[len(values):], "%Y-%m-%d")
+    assert read(new[2 * n:len(values)], "%m/%d/%Y") and read(new[2 * n:len(values)], "%d/%m/%Y")
+    wrong = ["13/25/1980", "02/30/1980", "31/04/1980", "00/12/1980", "12/25/1700"]
+    assert swap(spark, wrong) == wrong
+
+
+def test_every_day_of_the_calendar_is_hit_once(spark):
+    days = spark.range(146097).select(F.expr("cast(date_add(date'1800-01-01', int(id)) as string)").alias("v"))
+    new = days.select("v", pseudonym(F.col("v"), "k").alias("p"))
+    found = new.agg(F.countDistinct("p"), F.count(F.try_to_timestamp("p", F.lit("yyyy-MM-dd"))), F.min("p"), F.max("p"))
+    assert tuple(found.first()) == (146097, 146097, "1800-01-01", "2199-12-31")
+
+
 def test_every_value_of_a_small_format_is_hit_once(spark):
     df = spark.range(1000).select(F.expr("array(int(id % 10), int(id / 10 % 10), int(id / 100))").alias("v"))
     tens = F.array(*[F.lit(10)] * 3)
