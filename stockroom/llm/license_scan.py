@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockroom.llm.words import slices, word_hashes, words
+from stockroom.llm.words import Words, slices, word_hashes, words
 from stockroom.session import join_path
 
 MATCHES = T.ArrayType(T.StructType([
     T.StructField("label", T.StringType()), T.StructField("phrase", T.BooleanType()),
     T.StructField("word", T.LongType()), T.StructField("share", T.DoubleType())]))
-#: Words of a block, and from one block's begin to the next.
+#: Words of a block, and from one block's begin to the next, for templates of up to STRIDE words.
 BLOCK, STRIDE = 64, 32
 
 
@@ -53,13 +53,33 @@ NOTICES = (
     Template("MIT", "Released under the MIT License", 0.85),
     Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", 0.85),
 )
+# What license texts and file headers grant, for works that don't name their license.
+PERMISSIONS = (
+    Template("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of "
+                        "the software and accompanying documentation covered by this license (the \"Software\") to use, "
+                        "reproduce, display, distribute, execute, and transmit the Software", 0.85),
+    Template("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                        "published by the Free Software Foundation; either version 2 of the License", 1.0),
+    Template("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                        "published by the Free Software Foundation, either version 3 of the License", 1.0),
+    Template("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                    "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                    "copies", 0.85),
+    Template("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                    "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+                    "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+                    "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+                    "furnished to do so, subject to the following conditions", 0.85),
+    Template("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial "
+                     "applications, and to alter it and redistribute it freely, subject to the following restrictions", 0.85),
+)
 
 
 class _Index:
-    """Templates by the words that their prefix filter looks for."""
+    """Templates by the words that their prefix filter looks for, for blocks of two strides."""
 
-    def __init__(self, templates: tuple[Template, ...], frequency: dict[int, int]):
-        self.templates = templates
+    def __init__(self, templates: tuple[Template, ...], frequency: dict[int, int], stride: int):
+        self.templates, self.stride = templates, stride
         orders = [[int(h) for h in word_hashes(t.text)] for t in templates]
         ranked = sorted({h for o in orders for h in o}, key=lambda h: (frequency.get(h, 0), h))
         place = {h: k for k, h in enumerate(ranked)}
@@ -104,32 +124,38 @@ def _word_counts(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterat
     yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(total)], ["word", "n"])
 
 
-def _scan(batches: Iterator[pa.RecordBatch], index: _Index) -> Iterator[pa.RecordBatch]:
-    label = [t.label for t in index.templates]
+def _find(found: Words, index: _Index, out: list[dict]) -> None:
+    """Add the matches of an index to those of each text."""
+    stride, label = index.stride, [t.label for t in index.templates]
+    rank = index.ranks(found.hash)
+    hits = np.flatnonzero((rank >= 0) & index.looked_for[rank])
+    text = found.text[hits]
+    number = (hits - found.first[text]) // stride
+    # A word stands in the block that begins at its stride and in the one before.
+    pairs = np.concatenate([np.stack([text, number], 1), np.stack([text, np.maximum(number - 1, 0)], 1)])
+    for i, b in np.unique(pairs, axis=0).tolist():
+        begin = int(found.first[i]) + b * stride
+        block = rank[begin:min(begin + BLOCK * stride // STRIDE, int(found.first[i + 1]))]
+        for k, share in index.matches(block):
+            if index.templates[k].containment is not None:
+                out[i][b * stride, stride, k] = (label[k], False, b * stride, share)
+                continue
+            phrase = index.phrases[k]
+            there = np.ones(max(0, len(block) - len(phrase) + 1), bool)
+            for at, word in enumerate(phrase):
+                there &= block[at:at + len(there)] == word
+            for at in np.flatnonzero(there).tolist():
+                out[i][b * stride + at, stride, k] = (label[k], True, b * stride + at, 1.0)
+
+
+def _scan(batches: Iterator[pa.RecordBatch], indexes: list[_Index]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("word", pa.int64()), ("share", pa.float64())]))
     for batch in batches:
         for piece in slices(batch["text"]):
             found = words(piece)
-            rank = index.ranks(found.hash)
-            hits = np.flatnonzero((rank >= 0) & index.looked_for[rank])
-            text = found.text[hits]
-            number = (hits - found.first[text]) // STRIDE
-            # A word stands in the block that begins at its stride and in the one before.
-            pairs = np.concatenate([np.stack([text, number], 1), np.stack([text, np.maximum(number - 1, 0)], 1)])
             out: list[dict] = [{} for _ in range(len(piece))]
-            for i, b in np.unique(pairs, axis=0).tolist():
-                begin = int(found.first[i]) + b * STRIDE
-                block = rank[begin:min(begin + BLOCK, int(found.first[i + 1]))]
-                for k, share in index.matches(block):
-                    if index.templates[k].containment is not None:
-                        out[i][b * STRIDE, k] = (label[k], False, b * STRIDE, share)
-                        continue
-                    phrase = index.phrases[k]
-                    there = np.ones(max(0, len(block) - len(phrase) + 1), bool)
-                    for at, word in enumerate(phrase):
-                        there &= block[at:at + len(there)] == word
-                    for at in np.flatnonzero(there).tolist():
-                        out[i][b * STRIDE + at, k] = (label[k], True, b * STRIDE + at, 1.0)
+            for index in indexes:
+                _find(found, index, out)
             names = ("label", "phrase", "word", "share")
             matches = [[dict(zip(names, m)) for _, m in sorted(o.items())] for o in out]
             yield pa.RecordBatch.from_arrays([batch["id"].slice(piece.first, len(piece)),
@@ -137,25 +163,30 @@ def _scan(batches: Iterator[pa.RecordBatch], index: _Index) -> Iterator[pa.Recor
                                              ["id", "n_words", "matches"])
 
 
-def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES,
+def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES + PERMISSIONS,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, n_words, matches)``, one row for each row of ``docs``.
 
     ``matches`` has the ``label`` of each template found, in order, whether it
     is a ``phrase``, the number of the ``word`` (from 0) at which the phrase
     or the matching block begins, and the ``share`` of the template's distinct
-    words found there.  Templates hold at most STRIDE words.  A NULL or empty
-    text has no words and no matches; repeated rows are scanned each time.
+    words found there.  Templates of more than STRIDE words are looked for in
+    blocks twice as long as the longest.  A NULL or empty text has no words and
+    no matches; repeated rows are scanned each time.
     """
-    if any(len(word_hashes(t.text)) > STRIDE or not len(word_hashes(t.text)) for t in templates):
-        raise ValueError(f"a template needs 1 to {STRIDE} words")
+    lengths = [len(word_hashes(t.text)) for t in templates]
+    if not all(lengths):
+        raise ValueError("a template needs a word")
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     known = np.unique(np.concatenate([word_hashes(t.text) for t in templates]))
     counts = (docs.select("text").mapInArrow(lambda batches: _word_counts(batches, known), "word long, n long")
               .groupBy("word").agg(F.sum("n").alias("n")).collect())  # one row per word of the templates
-    index = _Index(templates, {r.word % (1 << 64): r.n for r in counts})
+    frequency = {r.word % (1 << 64): r.n for r in counts}
+    short = tuple(t for t, n in zip(templates, lengths) if n <= STRIDE)
+    long = tuple(t for t, n in zip(templates, lengths) if n > STRIDE)
+    indexes = [_Index(some, frequency, stride) for some, stride in ((short, STRIDE), (long, max(lengths))) if some]
     schema = docs.select("id").schema.add("n_words", T.LongType()).add("matches", MATCHES)
-    return docs.mapInArrow(lambda batches: _scan(batches, index), schema)
+    return docs.mapInArrow(lambda batches: _scan(batches, indexes), schema)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

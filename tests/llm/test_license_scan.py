@@ -2,7 +2,7 @@
 
 import random
 
-from stockroom.llm.license_scan import BLOCK, NOTICES, PHRASES, STRIDE, document_licenses, scan_licenses
+from stockroom.llm.license_scan import BLOCK, NOTICES, PERMISSIONS, PHRASES, STRIDE, Template, document_licenses, scan_licenses
 from tests.llm.test_words import plain
 
 SCHEMA = "doc_id long, text string, labels string"
@@ -57,3 +57,13 @@ def test_report_of_a_folder(table, tmp_path, spark):
     assert got[1] == (8, 3, 1, 6, "apache,mit", "apache,mit", 1.0)
     assert got[2] == (1, 0, None, None, "", "", 0.0) and got[3] == (0, 0, None, None, "", "", 0.0)
     assert got[4] == (7, 0, None, None, "", "CC-BY-NC-4.0", 1.0)
+
+
+def test_permissions_are_found_without_the_name_of_the_license(table):
+    rows = [(i, "word " * (37 * i) + t.text.replace(" ", "\n * ") + " more" * 50, t.label) for i, t in enumerate(PERMISSIONS)]
+    got = {r.id: {m.label for m in r.matches if not m.phrase} for r in scan_licenses(table(rows, SCHEMA)).collect()}
+    assert all(label in got[i] for i, _, label in rows)
+    assert got[[t.label for t in PERMISSIONS].index("MIT")] == {"MIT"}
+    long = Template("own", " ".join(f"w{i}" for i in range(500)), 1.0)
+    found = scan_licenses(table([(1, "x " * 333 + long.text, "")], SCHEMA), (long,)).first().matches
+    assert [m.label for m in found] == ["own"]
