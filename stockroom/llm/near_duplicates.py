@@ -1,9 +1,9 @@
 """Join all documents whose five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Candidates come from a MinHash LSH forest: each text has a signature in every
-tree, the signatures of a tree are sorted, and texts below the same node (with
-a common prefix) are candidates.  The prefix starts at its full length and is shortened until a pair at the threshold is
-found with the target probability.  Candidates are then compared exactly.
+Candidates come from MinHash bands: each text has a short signature in every
+band, and texts with an equal one are candidates.  The signatures are as long
+as they can be for a pair at the threshold to be found with the target
+probability.  Candidates are then compared exactly.
 
 Texts with the same words in the same order are compared once, for all of
 their documents.  Groups of candidates are compared in blocks
