@@ -68,3 +68,34 @@ def running_max_before(df: DataFrame, order: list[Column | str], value: str, out
     return (local.join(F.broadcast(offsets), _PART)
                  .withColumn(out, F.greatest(*parts))
                  .drop(_PART, "__local", "__off"))
+
+
+def running_max(df: DataFrame, keys: list[str], order: list[Column | str], value: str, out: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = the largest non-NULL ``value`` among this row and all earlier rows of its group."""
+    ranged = _ranged(df, keys, order, partitions)
+    local_w = (Window.partitionBy(_PART, *keys).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("__local", F.max(value).over(local_w))
+    totals = ranged.groupBy(_PART, *keys).agg(F.max(value).alias("__tot"))
+    prev_w = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PART, *keys, F.max("__tot").over(prev_w).alias("__off"))
+    return (local.join(offsets, [_PART, *keys]).withColumn(out, F.greatest("__local", "__off"))
+            .drop(_PART, "__local", "__off"))
+
+
+def latest_before(rows: DataFrame, events: DataFrame, keys: list[str], time: str, out: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = the latest event with the row's ``keys`` at or before its ``time``, as a struct, or NULL.
+
+    Events have ``keys``, ``time`` and further columns, the first of which
+    decide between events of one time: the greatest wins.  Both sides are
+    sorted by time together, and groups of any size are split by time.
+    """
+    event = F.struct(time, *[c for c in events.columns if c not in (*keys, time)])
+    kind = events.select(event.alias("e")).schema["e"].dataType
+    sides = (events.select(*keys, time, F.lit(None).cast(rows.schema).alias("__row"), event.alias("__event"))
+             .unionByName(rows.select(*keys, time, F.struct("*").alias("__row"), F.lit(None).cast(kind).alias("__event"))))
+    # Events come before the rows of the same time.
+    found = running_max(sides.withColumn("__is_row", F.col("__row").isNotNull()), keys, [time, "__is_row"], "__event", out, partitions)
+    return found.filter("__is_row").select("__row.*", out)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import canonical_choice
-from stockroom.functions.time import wall_clock_micros
+from stockroom.functions.time import seconds_between, wall_clock_micros
 from stockroom.operators.dedupe import split_conflicts
-from stockroom.operators.prefix import running_sum
+from stockroom.operators.prefix import latest_before, running_sum
 from stockroom.sources.schemas import CHANGE_TYPES
 from stockroom.sources.tables import Shop
 from stockroom.sources.warehouse import Output
@@ -62,6 +62,21 @@ def normalized_change_type(c: str = "change_type"):
     return canonical_choice(c, CHANGE_TYPES)
 
 
+def restock_before_each_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale in the clean ledger with the last restock of its item until then, and the seconds between.
+
+    Of restocks at the same time, the one with the highest ``log_id`` counts.
+    Sales before the item's first restock keep their row.
+    """
+    moves = clean_ledger(Shop(spark, folder).stock_moves).filter(F.col("log_date").isNotNull())
+    kind = F.lower(F.trim("change_type"))
+    sales = moves.filter(kind == "sale").select("log_id", "item_id", "log_date", "change_amount")
+    restocks = moves.filter(kind == "restock").select("item_id", "log_date", "log_id")
+    return latest_before(sales, restocks, ["item_id"], "log_date", "restock").select(
+        *sales.columns, F.col("restock.log_id").alias("restock_id"), F.col("restock.log_date").alias("restock_date"),
+        seconds_between("restock.log_date", "log_date").alias("waited_seconds"))
+
+
 def daily_item_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Daily movement counts and units per item and normalized change type."""
     moves = clean_ledger(Shop(spark, folder).stock_moves).filter(F.col("log_date").isNotNull())
@@ -280,3 +295,12 @@ u AS (SELECT item_id, log_id, log_date, LEAST(n, quantity - upto + n) AS units,
 SELECT item_id, log_id, log_date, CAST(units AS BIGINT) AS units, CAST(units * price AS DECIMAL(31,2)) AS stock_value
 FROM u WHERE units > 0
 """
+
+RESTOCK_BEFORE_EACH_SALE_SQL = _CLEAN_LEDGER_SQL + """
+, l AS (SELECT * FROM clean WHERE log_date IS NOT NULL),
+r AS (SELECT item_id, log_date, MAX(log_id) AS log_id FROM l WHERE LOWER(TRIM(change_type)) = 'restock' GROUP BY ALL)
+SELECT s.log_id, s.item_id, s.log_date, s.change_amount, r.log_id AS restock_id, r.log_date AS restock_date,
+       CAST(EPOCH(s.log_date) - EPOCH(r.log_date) AS BIGINT) AS waited_seconds
+FROM (SELECT * FROM l WHERE LOWER(TRIM(change_type)) = 'sale') s
+ASOF LEFT JOIN r ON s.item_id = r.item_id AND s.log_date >= r.log_date
+"""

@@ -16,6 +16,7 @@ SQL_CASES = [
     (ledger.daily_item_movements, ledger.DAILY_ITEM_MOVEMENTS_SQL),
     (ledger.staff_activity_summary, ledger.STAFF_ACTIVITY_SUMMARY_SQL),
     (ledger.sales_ledger_reconciliation, ledger.SALES_LEDGER_RECONCILIATION_SQL),
+    (ledger.restock_before_each_sale, ledger.RESTOCK_BEFORE_EACH_SALE_SQL),
 ]
 
 
