@@ -17,12 +17,13 @@ settle everything.  Document inserts follow the same scheme per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import (char_count, datetime_from_text, folded, folded_in,
                                       int32_from_text, is_exact_datetime_text, is_int32_text, utf8_bytes)
 from stockroom.operators.identity import assign_document_ids, assign_ids, highest
+from stockroom.operators.spelling import similar_names
 from stockroom.session import ensure_checkpoint_dir
 from stockroom.sources.schemas import CHANGE_TYPES, ROLES, TEXT_BYTES
 from stockroom.sources.tables import APPENDED_MOVES, Shop
@@ -71,6 +72,30 @@ def resolve_batch_names(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("line_no", "item_id", "item_match", "user_id", "user_match")
 
 
+def suggest_names(names: DataFrame, ref: DataFrame, ref_name: str, ref_id: str) -> DataFrame:
+    """For each ``name`` that ``ref`` doesn't have, the rows whose names are closest to it, at most two errors away.
+
+    Case doesn't count, accents and blanks do.  Returns (name, row_id, suggestion, distance).
+    """
+    missing = (name_matches(names.filter(F.col("name").isNotNull()).distinct(), "name", ref, ref_name, ref_id, "id", "match")
+               .filter("match = 'none'").select("name", F.lower("name").alias("lower")))
+    rows = ref.select(F.col(ref_id).alias("row_id"), F.col(ref_name).alias("suggestion"), F.lower(ref_name).alias("known"))
+    near = similar_names(missing.select(F.col("lower").alias("name")), rows.select(F.col("known").alias("name")))
+    closest = (near.withColumn("least", F.min("distance").over(Window.partitionBy("name"))).filter("distance = least")
+               .select(F.col("name").alias("lower"), "known", "distance"))
+    return missing.join(closest, "lower").join(rows, "known").select("name", "row_id", "suggestion", "distance")
+
+
+def suggest_batch_names(spark: SparkSession, folder: str) -> DataFrame:
+    """What unknown product and account names in incoming ledger lines probably mean."""
+    shop = Shop(spark, folder)
+    found = [suggest_names(shop.move_batch.select(F.col(column).alias("name")), getattr(shop, table), name, key)
+             .select(F.lit(table).alias("table_name"), "name", "row_id", "suggestion", "distance")
+             for column, table, name, key in (("item_name", "products", "item_name", "item_id"),
+                                              ("username", "accounts", "username", "user_id"))]
+    return found[0].unionByName(found[1])
+
+
 def _reasons(flags: dict[str, Column]) -> Column:
     arr = F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(r)) for r, c in flags.items()])
     return F.filter(arr, lambda x: x.isNotNull())

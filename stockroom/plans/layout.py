@@ -2,21 +2,32 @@
 
 Instead of B-tree indexes, tables are written range partitioned and sorted
 on the lookup key, so every Parquet file and row group covers a narrow key
-range and its min/max statistics let a filtered read skip the rest.
+range and its min/max statistics let a filtered read skip the rest.  For
+lookups by either of several keys, rows are sorted along a space-filling
+curve through all of them, so that each file covers a narrow range of each.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from math import inf
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import folded_eq
+from stockroom.functions.time import wall_clock_micros
 from stockroom.sources.tables import Shop
 from stockroom.sources.warehouse import Output
 
 # Rows per file in a clustered layout: files stay small enough for their
 # row-group statistics to skip most of a table on a keyed read.
 RECORDS_PER_FILE = 5_000_000
+# Files along a curve: with fewer, a lookup by one of two keys would read a large part of them.
+CURVE_FILES = 128
+# Each key is cut into this power of two ranges with about equally many rows.
+CURVE_BITS = 10
 
 
 def write_clustered(df: DataFrame, out: Output, name: str, order: list[Column],
@@ -30,6 +41,62 @@ def write_clustered(df: DataFrame, out: Output, name: str, order: list[Column],
     return spark.read.parquet(path)
 
 
+def _along_curve(x: Column, y: Column) -> Column:
+    """How far along the Hilbert curve a point of the square of ``2 ** CURVE_BITS`` by as many points lies."""
+    def quarter(at: Column, side: Column) -> Column:
+        right, upper = at["x"].bitwiseAND(side) > 0, at["y"].bitwiseAND(side) > 0
+        passed = F.when(upper, F.when(right, 2).otherwise(1)).otherwise(F.when(right, 3).otherwise(0))
+        # The curve runs through the lower quarters turned: their axes change places, to the right mirrored as well.
+        last = F.lit((1 << CURVE_BITS) - 1)
+        turned_x = F.when(upper, at["x"]).when(right, last - at["y"]).otherwise(at["y"])
+        turned_y = F.when(upper, at["y"]).when(right, last - at["x"]).otherwise(at["x"])
+        return F.struct(turned_x.alias("x"), turned_y.alias("y"), (at["along"] + passed * side * side).alias("along"))
+
+    sides = F.array(*[F.lit(1 << bit).cast("long") for bit in reversed(range(CURVE_BITS))])
+    return F.aggregate(sides, F.struct(x.alias("x"), y.alias("y"), F.lit(0).cast("long").alias("along")), quarter)["along"]
+
+
+def write_along_curve(df: DataFrame, out: Output, name: str, first: Column, second: Column, order: list[str],
+                      files: int | None = None) -> DataFrame:
+    """Write ``df`` sorted along a space-filling curve, so that a filter on either of two keys skips most files.
+
+    The keys are numbers; NULL comes after all of them.  Rows at the same
+    place of the curve are sorted by ``order``, so hot keys span several files.
+    """
+    spark, ranges, spots = df.sparkSession, 1 << CURVE_BITS, []
+    placed = df.withColumns({"__first": first.cast("double"), "__second": second.cast("double")})
+    bounds = placed.approxQuantile(["__first", "__second"], [i / ranges for i in range(1, ranges)], 0.2 / ranges)
+    for key, own in zip(("__first", "__second"), bounds):
+        splits = [-inf, *sorted(set(own) or {0.0}), inf]
+        placed = Bucketizer(splits=splits, inputCol=key, outputCol=f"{key}_range", handleInvalid="keep").transform(placed)
+        # NULL has a range of its own, the last one.  Few different values are spread over the whole side.
+        spots.append(F.floor(F.col(f"{key}_range") * (ranges / len(splits))).cast("long"))
+    files = files or max(CURVE_FILES, -(-df.count() // RECORDS_PER_FILE))
+    path = out.path(name)
+    (placed.withColumn("__place", _along_curve(*spots)).repartitionByRange(files, "__place", *order)
+     .sortWithinPartitions("__place", *order).select(*df.columns)
+     .write.option("maxRecordsPerFile", RECORDS_PER_FILE).parquet(path))
+    return spark.read.parquet(path)
+
+
+def orders_by_user_or_date(spark: SparkSession, folder: str, users: tuple[int, ...] = (1, 2, 3, 4, 5),
+                           since: str = "2024-06-01 00:00:00", before: str = "2024-07-01 00:00:00",
+                           out_dir: str | None = None) -> DataFrame:
+    """Orders of some users, orders of a span of time, and those that are both, from one copy of the orders.
+
+    ``lookup`` says which of the three (``user``, ``date`` or ``both``) found the order.
+    """
+    out, orders = Output(spark, "orders_by_user_or_date", out_dir), Shop(spark, folder).shop_orders
+    stored = write_along_curve(orders, out, "shop_orders_by_user_and_date",
+                               F.col("user_id"), wall_clock_micros("order_date"),
+                               ["user_id", "order_date", "order_id"])
+    by_user = F.col("user_id").isin(list(users))
+    by_date = (F.col("order_date") >= F.lit(since).cast("timestamp_ntz")) & (F.col("order_date") < F.lit(before).cast("timestamp_ntz"))
+    found = [stored.filter(where).select(F.lit(lookup).alias("lookup"), "order_id", "user_id", "order_date", "total_amount", "status")
+             for lookup, where in (("user", by_user), ("date", by_date), ("both", by_user & by_date))]
+    return reduce(DataFrame.unionByName, found)
+
+
 def orders_of_admins(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """All orders of accounts whose role is admin (ignoring case and accents),
     read from orders stored clustered by user."""
@@ -60,3 +127,9 @@ SELECT log_id, item_id, user_id, change_amount, change_type, log_date, notes
 FROM stock_moves WHERE item_id BETWEEN 1 AND 5
 ORDER BY item_id, log_date DESC NULLS LAST, log_id DESC
 """
+
+ORDERS_BY_USER_OR_DATE_SQL = """
+SELECT lookup, order_id, user_id, order_date, total_amount, status FROM shop_orders, (VALUES ('user'), ('date'), ('both')) l (lookup)
+WHERE (lookup = 'date' OR user_id BETWEEN 1 AND 5)
+  AND (lookup = 'user' OR (order_date >= TIMESTAMP '2024-06-01 00:00:00' AND order_date < TIMESTAMP '2024-07-01 00:00:00'))
+"""

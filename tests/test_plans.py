@@ -3,10 +3,13 @@ filters and column pruning reach the Parquet scans."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pyarrow.parquet as pq
 import pytest
 
 from stockroom.plans import analytics, documents, layout, ledger, quality, reports
-from tests.conftest import duck
+from tests.conftest import data_dir, duck
 from tests.helpers import same_rows
 
 
@@ -88,3 +91,29 @@ def test_order_details_come_newest_first(spark, odd):
     dates = [r.order_date for r in got]
     assert dates == sorted((d for d in dates if d), reverse=True) + [None] * dates.count(None)
     same_rows(got, duck(odd, reports.ORDER_DETAILS_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_lookups_by_user_and_date_read_few_files(spark, scale, tmp_path):
+    folder = f"{data_dir()}/{scale}"
+    same_rows(layout.orders_by_user_or_date(spark, folder, out_dir=str(tmp_path / "o")).collect(),
+              duck(folder, layout.ORDERS_BY_USER_OR_DATE_SQL))
+    # For each file, the least and greatest user and date that its statistics tell a reader.
+    spans = []
+    for path in (tmp_path / "o" / "shop_orders_by_user_and_date").glob("*.parquet"):
+        group = pq.read_metadata(path).row_group(0)
+        columns = {group.column(i).path_in_schema: group.column(i).statistics for i in range(group.num_columns)}
+        spans.append([(c.min, c.max) if c.has_min_max else None for c in (columns["user_id"], columns["order_date"])])
+    june, july = dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1)
+    by_user = [user[0] <= 5 for user, _ in spans]
+    by_date = [date is not None and date[0] < july and date[1] >= june for _, date in spans]
+    for read in (by_user, by_date, [a and b for a, b in zip(by_user, by_date)]):
+        assert sum(read) < len(spans) / 4
+
+
+def test_orders_without_dates_or_rows(spark, make_shop, tmp_path):
+    orders = [(1, 1, None, 5, "Pending"), (2, 1, dt.datetime(2024, 6, 30), 5, None), (3, 9, None, 5, "Pending")]
+    for number, rows in enumerate((orders, [])):
+        folder = make_shop(shop_orders=rows)
+        same_rows(layout.orders_by_user_or_date(spark, folder, out_dir=str(tmp_path / f"o{number}")).collect(),
+                  duck(folder, layout.ORDERS_BY_USER_OR_DATE_SQL))
