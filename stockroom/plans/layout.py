@@ -4,7 +4,8 @@ Instead of B-tree indexes, tables are written range partitioned and sorted
 on the lookup key, so every Parquet file and row group covers a narrow key
 range and its min/max statistics let a filtered read skip the rest.  For
 lookups by either of several keys, rows are sorted along a space-filling
-curve through all of them, so that each file covers a narrow range of each.
+curve through both of them, so that each file covers a narrow range of each.  Where
+only exact values are looked up, Bloom filters tell which parts can't hold them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from stockroom.sources.warehouse import Output
 # Rows per file in a clustered layout: files stay small enough for their
 # row-group statistics to skip most of a table on a keyed read.
 RECORDS_PER_FILE = 5_000_000
+# Values looked up at once with the help of Bloom filters; more of them would hit most parts of a table anyway.
+FEW_VALUES = 1000
 # Files along a curve: with fewer, a lookup by one of two keys would read a large part of them.
 CURVE_FILES = 128
 # Each key is cut into this power of two ranges with about equally many rows.
@@ -120,6 +123,43 @@ def item_history(spark: SparkSession, folder: str, items: tuple[int, ...] = (1,
     return by_item.filter(F.col("item_id").isin(list(items))).orderBy(*newest_first)
 
 
+def write_with_filters(df: DataFrame, out: Output, name: str, columns: list[str], part_bytes: int = 32 << 20) -> DataFrame:
+    """Write ``df`` with Bloom filters for ``columns`` in every part of about ``part_bytes``."""
+    writer = df.write.option("parquet.block.size", part_bytes)
+    for column in columns:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    writer.parquet(out.path(name))
+    return df.sparkSession.read.parquet(out.path(name))
+
+
+def rows_with_values(stored: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """Rows of a stored table whose ``column`` equals one of ``values`` (one column, without repeats).
+
+    Few values are handed to the reader, which then skips the parts that can't hold them.
+    """
+    few = [r[0] for r in values.limit(FEW_VALUES + 1).collect()]
+    if len(few) > FEW_VALUES:
+        return stored.join(values.toDF(column), column, "left_semi").select(*stored.columns)
+    # Comparisons reach the files' filters in any number, a list of values only up to ten.
+    tests = [F.col(column) == value for value in few] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [reduce(Column.__or__, tests[i:i + 2]) for i in range(0, len(tests), 2)]
+    return stored.filter(tests[0])
+
+
+def find_accounts_by_login(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The accounts that have the exact username or email of an incoming sign-up line, or both."""
+    shop, out = Shop(spark, folder), Output(spark, "find_accounts_by_login", out_dir)
+    accounts = write_with_filters(shop.accounts, out, "accounts_by_login", ["username", "email"])
+    lines, found = shop.account_batch.select("line_no", "username", "email"), []
+    for column in ("username", "email"):
+        wanted = lines.filter(F.col(column).isNotNull())
+        rows = rows_with_values(accounts.select("user_id", column), column, wanted.select(column).distinct())
+        found.append(wanted.select("line_no", column).join(rows, column).select("line_no", "user_id", F.lit(column).alias("column")))
+    both = found[0].unionByName(found[1]).groupBy("line_no", "user_id").agg(F.min("column").alias("least"), F.max("column").alias("most"))
+    return both.select("line_no", "user_id", F.when(F.col("least") == F.col("most"), F.col("least")).otherwise("both").alias("matched_by"))
+
+
 # Reference SQL (DuckDB dialect).
 
 ITEM_HISTORY_SQL = """
@@ -133,3 +173,9 @@ SELECT lookup, order_id, user_id, order_date, total_amount, status FROM shop_ord
 WHERE (lookup = 'date' OR user_id BETWEEN 1 AND 5)
   AND (lookup = 'user' OR (order_date >= TIMESTAMP '2024-06-01 00:00:00' AND order_date < TIMESTAMP '2024-07-01 00:00:00'))
 """
+
+FIND_ACCOUNTS_BY_LOGIN_SQL = """
+SELECT DISTINCT line_no, user_id, CASE WHEN l.username = a.username AND l.email = a.email THEN 'both'
+                                       WHEN l.username = a.username THEN 'username' ELSE 'email' END AS matched_by
+FROM account_batch l JOIN accounts a ON l.username = a.username OR l.email = a.email
+"""

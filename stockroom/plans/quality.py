@@ -8,15 +8,20 @@ keys are anti joins against the parent keys.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import char_count, is_exact_datetime_text, is_int32_text, utf8_bytes
 from stockroom.operators import checks
-from stockroom.sources.schemas import RELATIONAL, TEXT_BYTES, TableSpec
-from stockroom.sources.tables import load_batch, load_documents, load_table
+from stockroom.operators.keys import minimal_keys
+from stockroom.sources.schemas import BATCHES, DOCUMENTS, RELATIONAL, TEXT_BYTES, TableSpec
+from stockroom.sources.tables import Shop, load_batch, load_documents, load_table
 from stockroom.sources.warehouse import Output
 
+TABLES_AT_ONCE = 4
+
 
 def relational_tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
     return {n: load_table(spark, folder, n) for n in (names or RELATIONAL)}
@@ -54,6 +59,16 @@ def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
         relational_tables(spark, folder, ["categories", "accounts", "products", "shop_orders", "stock_moves"]))
 
 
+def find_table_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest sets of one to three columns that identify a row, for every table, batch and collection."""
+    shop, names = Shop(spark, folder), (*RELATIONAL, *BATCHES, *DOCUMENTS)
+    # Most steps are short: tables are examined side by side.
+    with ThreadPool(TABLES_AT_ONCE) as pool:
+        keys = pool.map(lambda name: minimal_keys(getattr(shop, name)), names)
+    return spark.createDataFrame([(name, ",".join(key)) for name, own in zip(names, keys) for key in own],
+                                 "table_name string, key_columns string")
+
+
 # Unique indexes of the document collections: exact comparison, and missing
 # values collide with each other.
 DOCUMENT_INDEXES = {"account_docs": ("username", "email"), "product_docs": ("item_name",)}

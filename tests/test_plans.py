@@ -7,8 +7,10 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stockroom.plans import analytics, documents, layout, ledger, quality, reports
+from stockroom.sources.warehouse import Output
 from tests.conftest import data_dir, duck
 from tests.helpers import same_rows
 
@@ -117,3 +119,23 @@ def test_orders_without_dates_or_rows(spark, make_shop, tmp_path):
         folder = make_shop(shop_orders=rows)
         same_rows(layout.orders_by_user_or_date(spark, folder, out_dir=str(tmp_path / f"o{number}")).collect(),
                   duck(folder, layout.ORDERS_BY_USER_OR_DATE_SQL))
+
+
+def test_login_lookup_skips_parts_that_cannot_hold_a_value(spark, tmp_path):
+    """Made-up names in random order, so that the least and greatest name of a part rule nothing out."""
+    accounts = spark.range(40000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("username")).repartition(1)
+    stored = layout.write_with_filters(accounts, Output(spark, "t", str(tmp_path)), "accounts", ["username"], part_bytes=1 << 18)
+    names = [r.username for r in accounts.filter("id in (7, 30000)").collect()] + ["nobody"]
+    found = layout.rows_with_values(stored, "username", spark.createDataFrame([(n,) for n in names], "name string"))
+    assert {r["id"] for r in found.collect()} == {7, 30000}
+    plan = found._jdf.queryExecution().executedPlan()
+    read = plan.collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+    assert 2 <= read < 40000 / 2
+    spread = spark.range(layout.FEW_VALUES * 2).select(F.sha2(F.col("id").cast("string"), 256))
+    assert layout.rows_with_values(stored, "username", spread).count() == layout.FEW_VALUES * 2
+
+
+@pytest.mark.parametrize("few", [layout.FEW_VALUES, 1])
+def test_accounts_found_by_login(spark, odd, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(layout, "FEW_VALUES", few)
+    same_rows(layout.find_accounts_by_login(spark, odd, out_dir=str(tmp_path / "a")).collect(), duck(odd, layout.FIND_ACCOUNTS_BY_LOGIN_SQL))
