@@ -9,6 +9,8 @@ delete before anything is written.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from stockroom.functions.text import folded, folded_eq
 from stockroom.operators.changes import (RestrictViolation, apply_delete, delete_where, deleted_keys,
                                          plan_delete, update_where)
 from stockroom.operators.identity import assign_ids, highest
-from stockroom.sources.tables import APPENDED_MOVES, LEDGER_SEQUENCE, Shop
+from stockroom.sources.tables import APPENDED_MOVES, LEDGER_SEQUENCE, Shop, table_path
 from stockroom.sources.warehouse import Output, content_name
 
 
@@ -153,22 +155,32 @@ def archive_old_moves(spark: SparkSession, folder: str, before: str = "2024-01-0
     """Move ledger rows dated before ``before`` into a monthly archive.
 
     The archive lies in ``archive_dir``, by default under ``out_dir``, and
-    serves many runs.  Each run adds a segment, named after the rows it
-    archives, to their months.  Running again after a stop replaces that
-    segment: nothing is archived twice, and months archived before stay whole.
-    The live ledger (NULL dates included) is written after the archive.
+    serves many runs.  Each run adds a segment to the months of the rows that
+    it archives, named after the ledger read (a new version has a new path) and
+    the rows.  Running again after a stop leaves out what reached the archive
+    already, copies counted, so each row is there once even if others have
+    come in between.  The live ledger (NULL dates included) is written after
+    the archive.
     """
     shop = Shop(spark, folder)
     moves = shop.stock_moves
     old = F.coalesce(F.col("log_date") < _ts(before), F.lit(False))
-    archived = moves.filter(old).withColumn("month", F.trunc("log_date", "month").cast("date"))
     out = Output(spark, "archive_old_moves", out_dir)
     archive = Output(spark, "archive_old_moves", archive_dir or out.path("archive"))
-    segment = content_name(moves.filter(old))
-    stored = archive.write_partitions(archived.withColumn("segment", F.lit(segment)), "", ["month", "segment"])
+    ledger = sha256(f"{table_path(spark, folder, 'stock_moves')} {before}".encode()).hexdigest()[:16]
+    mine = F.col("segment").startswith(ledger)
+    waiting = moves.filter(old)
+    layout = waiting.withColumns({"month": F.trunc("log_date", "month").cast("date"), "segment": F.lit("")}).schema
+    if archive.has(""):
+        waiting = waiting.exceptAll(archive.read("", layout).filter(mine).select(*moves.columns))
+    # Written first: the archive that it was compared with is about to change.
+    waiting = out.write(waiting, "archived_now", mode="overwrite")
+    segment = F.lit(f"{ledger}-{content_name(waiting)}")
+    archive.write_partitions(waiting.select("*", F.trunc("log_date", "month").cast("date").alias("month"), segment.alias("segment")),
+                             "", ["month", "segment"])
     _keep_sequence(shop, out, mode="overwrite")
     out.write(moves.filter(~old), "stock_moves", mode="overwrite")
-    return (stored.filter(F.col("segment") == segment).groupBy("month")
+    return (archive.read("", layout).filter(mine).groupBy("month")
             .agg(F.count(F.lit(1)).alias("archived_rows"), F.sum("change_amount").cast("long").alias("units")))
 
 

@@ -152,6 +152,26 @@ def test_late_rows_join_their_month_in_the_archive(spark, make_shop, tmp_path):
     assert run(late, "b") == run(late, "b") == run(moves, "a") == [1, 2, 3, 4, 5, 7]
 
 
+def test_archive_run_finishes_after_a_stop_and_a_late_row(spark, make_shop, tmp_path, monkeypatch):
+    december = dt.datetime(2023, 12, 5)
+    moves = [(k // 2, 1, 1, 1, "Sale", december, None) for k in range(10)] + [(6, 1, 1, 6, "Sale", dt.datetime(2024, 5, 1), None)]
+    out = tmp_path / "a"
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(changes, "_keep_sequence", stop)
+        with pytest.raises(KeyboardInterrupt):
+            changes.archive_old_moves(spark, make_shop(stock_moves=moves), out_dir=str(out))
+    assert (out / "archive").exists() and not (out / "stock_moves").exists()
+    moves += [(7, 1, 1, 7, "Sale", december, None), moves[0]]
+    report = changes.archive_old_moves(spark, make_shop(stock_moves=moves), out_dir=str(out)).collect()
+    assert [(r.archived_rows, r.units) for r in report] == [(12, 18)]
+    ids = [r.log_id for part in ("archive", "stock_moves") for r in spark.read.parquet(str(out / part)).collect()]
+    assert sorted(ids) == sorted(m[0] for m in moves)
+
+
 def test_deleted_ledger_ids_are_never_issued_again(spark, make_shop, tmp_path):
     s = seed()
     s["products"][1] = (2, "Jeans", 2, -1, Decimal("25000.00"), "Medium", None)
