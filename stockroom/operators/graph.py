@@ -17,10 +17,8 @@ from stockroom.session import ensure_checkpoint_dir
 
 
 def _scramble(c: Column) -> Column:
-    """A one-to-one mapping of longs that breaks up runs of close ids."""
-    c = c.bitwiseXOR(F.shiftleft(c, 13))
-    c = c.bitwiseXOR(F.shiftrightunsigned(c, 7))
-    return c.bitwiseXOR(F.shiftleft(c, 17))
+    """A one-to-one mapping of longs to places in no order: the lower half decides what is added to the upper one."""
+    return c.bitwiseXOR(F.shiftleft(F.xxhash64(c.bitwiseAND(0xFFFFFFFF)), 32))
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:

@@ -7,12 +7,8 @@ ids after the highest id already issued, in line order, computed with range
 partitions rather than a one-task window.
 
 Sign-up batches depend on each other: a batch is checked against accounts
-plus every batch accepted before it.  Rather than replaying batches one by
-one, acceptance is settled by rounds over the collision keys: in each round
-a batch is accepted when no earlier undecided or accepted batch shares a key
-with it, and rejected when an earlier accepted batch does.  The earliest
-undecided batch is always settled, and in practice two or three rounds
-settle everything.  Document inserts follow the same scheme per line.
+plus every batch accepted before it, and a document insert against every
+document inserted before it.
 """
 
 from __future__ import annotations
@@ -23,6 +19,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.text import (char_count, datetime_from_text, folded, folded_in,
                                       int32_from_text, is_exact_datetime_text, is_int32_text, utf8_bytes)
 from stockroom.operators.identity import assign_document_ids, assign_ids, highest
+from stockroom.operators.settle import INSERTED, REFUSED, insert_in_order
 from stockroom.operators.spelling import similar_names
 from stockroom.session import ensure_checkpoint_dir
 from stockroom.sources.schemas import CHANGE_TYPES, ROLES, TEXT_BYTES
@@ -157,34 +154,6 @@ def ingest_move_batch(spark: SparkSession, folder: str, now: str = "2025-01-01 0
     return appended.join(mine, "batch_no", "left_semi").select(*LEDGER_COLUMNS)
 
 
-def _settle_batches(keys: DataFrame, batches: DataFrame) -> DataFrame:
-    """Accept or reject batches in batch order by shared keys.
-
-    ``keys``: (batch_no, kind, key) for the candidate batches; ``batches``:
-    their batch_no.  Returns (batch_no, accepted) for every candidate.
-    """
-    ensure_checkpoint_dir(keys.sparkSession)
-    state = batches.select("batch_no", F.lit("U").alias("state")).checkpoint()
-    while True:
-        k = keys.join(state, "batch_no")
-        per_key = (k.filter(F.col("state") != "R").groupBy("kind", "key")
-                   .agg(F.min("batch_no").alias("first_live"),
-                        F.min(F.when(F.col("state") == "A", F.col("batch_no"))).alias("first_accepted")))
-        per_batch = (keys.join(per_key, ["kind", "key"])
-                     .groupBy("batch_no")
-                     .agg(F.max(F.coalesce(F.col("first_accepted") < F.col("batch_no"), F.lit(False))).alias("blocked"),
-                          F.min(F.col("first_live") == F.col("batch_no")).alias("clear")))
-        nxt = (state.join(per_batch, "batch_no", "left")
-               .select("batch_no",
-                       F.when(F.col("state") != "U", F.col("state"))
-                        .when(F.col("blocked"), F.lit("R"))
-                        .when(F.coalesce(F.col("clear"), F.lit(True)), F.lit("A"))
-                        .otherwise(F.lit("U")).alias("state"))).checkpoint()
-        if nxt.filter(F.col("state") == "U").isEmpty():
-            return nxt.select("batch_no", (F.col("state") == "A").alias("accepted"))
-        state = nxt
-
-
 def _in_batch_repeats(lines: DataFrame, column: str) -> DataFrame:
     """Lines whose folded ``column`` equals another line's in the same batch."""
     k = folded(column)
@@ -238,7 +207,10 @@ def ingest_account_batch(spark: SparkSession, folder: str, out_dir: str | None =
     candidates = checked.join(static_bad, "batch_no", "left_anti")
     keys = (candidates.select("batch_no", "line_no", F.lit("username").alias("kind"), folded("username").alias("key"))
             .union(candidates.select("batch_no", "line_no", F.lit("email"), folded("email"))))
-    settled = _settle_batches(keys, candidates.select("batch_no").distinct())
+    # A batch is accepted whole or not at all: it takes part as a single line.
+    batches = candidates.select("batch_no", F.col("batch_no").alias("line_no")).distinct()
+    settled = (insert_in_order(batches, keys.select(F.col("batch_no").alias("line_no"), "kind", "key"))
+               .select("batch_no", (F.col("state") == INSERTED).alias("accepted")))
     accepted = candidates.join(settled.filter("accepted"), "batch_no", "left_semi")
     rows = assign_ids(accepted, [F.col("line_no")], "user_id", highest(shop.accounts, "user_id"))
     rows = rows.select("user_id", "username", "email", "password_hash",
@@ -261,51 +233,6 @@ def ingest_account_batch(spark: SparkSession, folder: str, out_dir: str | None =
     return result
 
 
-def _settle_lines(lines: DataFrame, keys: DataFrame, stoppers: DataFrame) -> DataFrame:
-    """Which lines a prefix-keeping insert actually inserts.
-
-    ``lines``: (line_no, batch_no); ``keys``: (line_no, kind, key) with exact
-    keys; ``stoppers``: line_no of lines that collide with existing documents.
-    A batch stops at its first line colliding with a document present before
-    it; that line and the rest of the batch are not inserted.
-    """
-    spark = lines.sparkSession
-    ensure_checkpoint_dir(spark)
-    first_stop = (lines.join(stoppers, "line_no", "left_semi").groupBy("batch_no")
-                  .agg(F.min("line_no").alias("__stop")))
-    state = (lines.join(first_stop, "batch_no", "left")
-             .select("line_no", "batch_no",
-                     F.when(F.col("line_no") >= F.col("__stop"), F.lit("X")).otherwise(F.lit("U")).alias("state"))
-             ).checkpoint()
-    while True:
-        k = keys.join(state, "line_no")
-        per_key = (k.filter(F.col("state") != "X").groupBy("kind", "key")
-                   .agg(F.min("line_no").alias("first_live"),
-                        F.min(F.when(F.col("state") == "I", F.col("line_no"))).alias("first_in")))
-        per_line = (keys.join(per_key, ["kind", "key"]).groupBy("line_no")
-                    .agg(F.max(F.coalesce(F.col("first_in") < F.col("line_no"), F.lit(False))).alias("blocked"),
-                         F.min(F.col("first_live") == F.col("line_no")).alias("clear")))
-        s = state.join(per_line, "line_no", "left").select(
-            "line_no", "batch_no", "state",
-            F.coalesce(F.col("blocked"), F.lit(False)).alias("blocked"),
-            F.coalesce(F.col("clear"), F.lit(True)).alias("clear"))
-        per_batch = s.groupBy("batch_no").agg(
-            F.min(F.when((F.col("state") == "X") | ((F.col("state") == "U") & F.col("blocked")),
-                         F.col("line_no"))).alias("__stop"),
-            F.min(F.when((F.col("state") == "U") & ~F.col("blocked") & ~F.col("clear"),
-                         F.col("line_no"))).alias("__pending"))
-        nxt = (s.join(per_batch, "batch_no")
-               .select("line_no", "batch_no",
-                       F.when(F.col("state") != "U", F.col("state"))
-                        .when(F.col("line_no") >= F.coalesce(F.col("__stop"), F.col("line_no") + 1), F.lit("X"))
-                        .when(F.col("clear") & (F.col("line_no") < F.coalesce(F.col("__pending"), F.col("line_no") + 1)),
-                              F.lit("I"))
-                        .otherwise(F.lit("U")).alias("state"))).checkpoint()
-        if nxt.filter(F.col("state") == "U").isEmpty():
-            return nxt
-        state = nxt
-
-
 def insert_account_docs(spark: SparkSession, folder: str, created_at: str = "2025-01-01 00:00:00",
                         out_dir: str | None = None) -> DataFrame:
     """Insert sign-up batches as account documents under the unique indexes on
@@ -326,15 +253,15 @@ def insert_account_docs(spark: SparkSession, folder: str, created_at: str = "202
     keys = doc_keys(lines, "line_no")
     existing = doc_keys(docs, "_id").select("kind", "key").distinct()
     stoppers = keys.join(existing, ["kind", "key"], "left_semi").select("line_no").distinct()
-    settled = _settle_lines(lines.select("line_no", "batch_no"), keys, stoppers)
-    inserted = lines.join(settled.filter(F.col("state") == "I"), ["line_no", "batch_no"], "left_semi")
+    settled = insert_in_order(lines, keys, stoppers)
+    inserted = lines.join(settled.filter(F.col("state") == INSERTED), ["line_no", "batch_no"], "left_semi")
     created = F.to_timestamp(F.lit(created_at + "Z"), "yyyy-MM-dd HH:mm:ssX")
     rows = assign_document_ids(inserted, [F.col("line_no")], docs).select(
         "_id", "username", "email", "password_hash", "role", created.alias("created_at"))
     # Per batch: the line that stopped it (if any) and how many lines after it were never tried.
     report = (settled.groupBy("batch_no")
-              .agg(F.min(F.when(F.col("state") == "X", F.col("line_no"))).alias("first_rejected_line"),
-                   F.count(F.when(F.col("state") == "X", True)).alias("__x"))
+              .agg(F.min(F.when(F.col("state") == REFUSED, F.col("line_no"))).alias("first_rejected_line"),
+                   F.count(F.when(F.col("state") == REFUSED, True)).alias("__x"))
               .select("batch_no", "first_rejected_line",
                       F.greatest(F.col("__x") - 1, F.lit(0)).alias("lines_not_attempted")))
     out = Output(spark, "insert_account_docs", out_dir)
