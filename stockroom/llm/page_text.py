@@ -32,12 +32,21 @@ BLOCKS = frozenset("""address article aside blockquote body button center dd det
 LEFT_OUT = frozenset("""aside audio button canvas dialog footer head header iframe menu nav noscript object option
     search select svg template video""".split())
 # Words in a class, id or role that mark the same kinds of element.
-CLUTTER = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo promotion related respond share sharing sidebar social
-    sponsor sponsored subscribe toolbar""".split())
+CLUTTER = frozenset("""ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist
+    comments commentthread complementary consent contentinfo cookie cookiebar cookies discussion disqus footer
+    googlead googleads header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    promotion related respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar""".split())
 # Those of them that also name the layout of a page, as in right-sidebar.
 LAYOUT = frozenset("footer header masthead menu nav navbar navigation sidebar toolbar".split())
+# Those that also begin names of something else, as in share-price, unless a word for a part of a page follows.
+TOPICS = frozenset("ad discussion newsletter notice promotion related responses share social sponsor".split())
+WIDGETS = frozenset("""area articles bar block box boxes buttons card cards container content form icons inner label
+    links list media module news panel pages posts row section slot stories this top bottom unit widget widgets
+    wrap wrapper""".split())
+# Words that mark comments wherever they stand in a name, unless it only tells whether there are any.
+REMARKS, STATES = frozenset(("comments", "disqus")), frozenset("allowed closed count disabled enabled off on open".split())
+# Words for an article that only points to another one.
+TEASERS = frozenset("card preview promo related summary teaser".split())
 # An opening tag ends these elements if they are still open.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
         "option": ("option",), "body": ("head",), "article": ("nav", "header"), "main": ("nav", "header")}
@@ -57,13 +66,22 @@ _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 
 
+def _words(name: str) -> list[str]:
+    return [part.lower() for part in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+
+
 def _clutter(names: list[str]) -> set[str]:
     """Words of CLUTTER with which one of the names begins or ends, as in site-footer or adSlot."""
     out = set()
     for name in names:
-        parts = [part.lower() for part in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
-        if parts and parts[0] not in ("has", "no", "with"):
-            out.update(parts[:1] if parts[-2:-1] == ["with"] else (parts[0], parts[-1]))
+        parts = _words(name)
+        if not parts or parts[0] in ("has", "no", "with") or parts[-1] in STATES:
+            continue
+        if parts[0] not in TOPICS or parts[1:2] == [] or parts[1] in WIDGETS:
+            out.add(parts[0])
+        if parts[-2:-1] != ["with"]:
+            out.add(parts[-1])
+            out |= REMARKS.intersection(parts)
     return out & CLUTTER
 
 
@@ -75,13 +93,14 @@ class _Cover:
     """A form or an element named like clutter, and what it holds.
 
     ``wraps`` tells what may stand around a whole page: 2 a form, 1 an element
-    whose name can be one of a page's layout, 0 no other.
+    whose name can be one of a page's layout, 0 no other, though an element
+    named after a topic may still hold the page's main heading and its text.
     """
 
-    __slots__ = ("above", "depth", "wraps", "inner", "own", "shows", "says", "weight", "holds", "runs", "lifted")
+    __slots__ = ("above", "depth", "wraps", "inner", "own", "shows", "says", "weight", "holds", "runs", "lifted", "topic")
 
-    def __init__(self, above: _Cover | None, wraps: int):
-        self.above, self.wraps, self.lifted = above, wraps, False
+    def __init__(self, above: _Cover | None, wraps: int, topic: bool):
+        self.above, self.wraps, self.topic, self.lifted = above, wraps, topic, False
         self.depth: int = above.depth + 1 if above else 0
         self.inner: list[_Cover] = []
         #: Of the text in no inner cover: characters outside links, RANK of the article around it, and its highest _kind.
@@ -100,6 +119,8 @@ class _Element:
         found = _NAMES.findall(rest) if "=" in rest else []
         names = [(kind.lower(), word) for kind, a, b, c in found for word in (a or b or c).split()]
         classes = sorted({re.sub(r"\d+", "", word) for kind, word in names if kind == "class"} - {""})
+        if tag in ("article", "main") and not any(TEASERS.intersection(_words(c)) for c in classes):
+            classes = []  # Articles of one page are read together, whatever their classes.
         self.name = ".".join([tag, *classes])
         top = tag in ("html", "body")
         #: The outermost article or main around it.
@@ -110,7 +131,7 @@ class _Element:
         clutter = set() if top or self.out or tag in ("article", "main") else _clutter([word for _, word in names])
         above = parent and parent.cover
         wraps = 0 if not clutter <= LAYOUT else 2 if tag == "form" else 1
-        self.cover = _Cover(above, wraps) if clutter or tag == "form" else above
+        self.cover = _Cover(above, wraps, clutter <= TOPICS) if clutter or tag == "form" else above
         if self.cover and tag in RANK:
             self.cover.holds = max(self.cover.holds, RANK[tag])
         self.chosen = (parent is not None and parent.chosen) or self.path == wanted
@@ -203,7 +224,7 @@ def _lift(covers: Iterable[_Cover], clear: int, shown: int, said: int) -> None:
             continue
         above.inner.append(cover)
         # Comments, notices and the like don't make what is around them an article.
-        if cover.wraps or cover.holds == 2:
+        if cover.wraps or cover.holds == 2 or cover.topic and cover.runs == 3:
             above.weight += cover.weight
             above.holds, above.runs = max(above.holds, cover.holds), max(above.runs, cover.runs)
     while waiting:
@@ -212,7 +233,7 @@ def _lift(covers: Iterable[_Cover], clear: int, shown: int, said: int) -> None:
         around_article = cover.holds > shown and (
             cover.holds == 2 or not clear or cover.wraps > 0 and cover.weight >= clear)
         around_text = cover.weight >= 4 * clear and (
-            cover.wraps == 2 and (cover.runs > 1 or cover.runs == 1 and not clear)
+            cover.topic and cover.runs == 3 or cover.wraps == 2 and (cover.runs > 1 or cover.runs == 1 and not clear)
             or cover.wraps == 1 and (cover.holds > 0 or not shown and cover.runs > 1 and (cover.runs == 3 or said < 2)))
         if around_article or around_text:
             cover.lifted = True
@@ -307,11 +328,21 @@ def best_container(page: str) -> _Element | None:
 
 
 def main_text(page: str, path: int | None = None) -> str:
-    """The text at ``path``, one block a line; at the page's own best container if nothing is there."""
-    found = [text for element, text, _ in blocks(page, path) if element.chosen] if path is not None else []
-    if not found and (best := best_container(page)):
-        found = [text for element, text, _ in blocks(page, best.path) if element.chosen]
-    return "\n".join(found)
+    """The text at ``path``, one block a line; at the page's own best container if nothing is there.
+
+    A main heading right before it belongs to it if it has none of its own.
+    """
+    for at in (path, None):
+        if at is None and (best := best_container(page)):
+            at = best.path
+        found = blocks(page, at) if at is not None else []
+        chosen = [i for i, (element, _, _) in enumerate(found) if element.chosen]
+        if chosen:
+            heading = chosen[0] - 1
+            if heading >= 0 and found[heading][0].tag == "h1" and not any(found[i][0].tag == "h1" for i in chosen):
+                chosen.insert(0, heading)
+            return "\n".join(found[i][1] for i in chosen)
+    return ""
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
