@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.operators.lookups import find_one
 from stockroom.sources.schemas import RELATIONAL, TableSpec
 
 
@@ -118,16 +119,19 @@ def deleted_keys(plan: DeletePlan, specs: dict[str, TableSpec] = RELATIONAL) ->
     return out.distinct()
 
 
-def apply_defaults(df: DataFrame, spec: TableSpec, now: str | None = None) -> DataFrame:
+def apply_defaults(df: DataFrame, spec: TableSpec, now: str | None = None, not_given: Column | None = None) -> DataFrame:
     """Fill the declared defaults into columns the rows do not carry.
 
-    Only omitted columns are filled: an explicit NULL stays NULL.  Omitted
+    Only omitted columns are filled: an explicit NULL stays NULL, unless
+    ``not_given`` says that it stands for an omitted value in this row.  Omitted
     date columns (order and ledger dates) take ``now``, read once per call so
     retries see the same value.
     """
     fills = {}
     for name, dtype in spec.columns[1:]:
         if name in df.columns:
+            if not_given is not None and name in spec.defaults:
+                fills[name] = F.when(F.col(name).isNull() & not_given, F.lit(spec.defaults[name]).cast(dtype)).otherwise(F.col(name))
             continue
         if name in spec.defaults:
             fills[name] = F.lit(spec.defaults[name]).cast(dtype)
@@ -147,58 +151,16 @@ def scalar_lookup(df: DataFrame, where: Column, column: str):
     return rows[0][0] if rows else None
 
 
-class BatchRejected(Exception):
-    """A multi-row insert broke a rule; nothing was appended."""
-
-    def __init__(self, message: str, violations: DataFrame):
-        super().__init__(message)
-        self.violations = violations
-
-
-def append_rows(tables: dict[str, DataFrame], name: str, rows: DataFrame, order: list,
-                now: str | None = None, specs: dict[str, TableSpec] = RELATIONAL) -> dict[str, DataFrame]:
-    """A validated multi-row insert: defaults, new ids after the highest issued
-    (in ``order``), then the table's rules checked for the new rows against the
-    existing ones.  One bad row rejects the whole batch."""
-    from stockroom.operators import checks
-    from stockroom.operators.identity import assign_ids, highest
-    from stockroom.sources.tables import conform
-
-    spec = specs[name]
-    existing = tables[name]
-    filled = apply_defaults(rows, spec, now)
-    numbered = conform(assign_ids(filled, order, spec.key, highest(existing, spec.key)), spec.schema)
-    numbered = numbered.checkpoint()
-    new_keys = numbered.select(F.col(spec.key).cast("string").alias("row_key"))
-    found = [checks.check_not_null(numbered, spec), checks.check_domain(numbered, spec),
-             checks.check_type_bounds(numbered, spec)]
-    if spec.unique:
-        found.append(checks.check_unique(existing.unionByName(numbered), spec).join(new_keys, "row_key", "left_semi"))
-    if spec.foreign_keys:
-        found.append(checks.check_foreign_key({**tables, name: numbered}, spec))
-    found = [f for f in found if f is not None]
-    violations = found[0]
-    for f in found[1:]:
-        violations = violations.unionByName(f)
-    if not violations.isEmpty():
-        raise BatchRejected(f"rows for {name} break the table's rules", violations)
-    return {**tables, name: existing.unionByName(numbered)}
-
-
-def insert_select(tables: dict[str, DataFrame], name: str, source: DataFrame, exprs: list,
-                  order: list, now: str | None = None) -> dict[str, DataFrame]:
-    """``INSERT … SELECT``: append rows derived from another table."""
-    return append_rows(tables, name, source.select(*exprs), order, now)
+def update_found(docs: DataFrame, found: DataFrame, values: dict[str, Column], key: str = "_id") -> DataFrame:
+    """Change the documents whose ``key`` is in ``found``.  ``values`` may refer
+    to the current fields, as an increment does."""
+    joined = docs.join(found.select(key, F.lit(True).alias("__hit")), key, "left")
+    return (joined.withColumns({c: F.when(F.col("__hit"), v).otherwise(F.col(c)) for c, v in values.items()})
+            .select(*docs.columns))
 
 
 def update_first(docs: DataFrame, where: Column, values: dict[str, Column], key: str = "_id",
                  per: str | None = None) -> DataFrame:
     """``updateOne``: change at most one matching document, the one with the
-    lowest ``key`` (per value of ``per`` when given).  ``values`` may refer to
-    the current fields, as an increment does."""
-    group = [per] if per else []
-    firsts = (docs.filter(F.coalesce(where, F.lit(False))).groupBy(*group)
-              .agg(F.min(key).alias("__first")).select(F.col("__first").alias(key), F.lit(True).alias("__hit")))
-    joined = docs.join(firsts, key, "left")
-    return (joined.withColumns({c: F.when(F.col("__hit"), v).otherwise(F.col(c)) for c, v in values.items()})
-            .select(*docs.columns))
+    lowest ``key`` (per value of ``per`` when given)."""
+    return update_found(docs, find_one(docs, where, key, per), values, key)

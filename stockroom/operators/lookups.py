@@ -9,7 +9,7 @@ plain inner join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,9 +45,15 @@ def unwind(docs: DataFrame, path: str, as_: str | None = None, position: str | N
     return docs.select(*others, F.explode(path).alias(as_))
 
 
-def find_one(docs: DataFrame, where, key: str = "_id") -> DataFrame:
-    """``findOne``: the matching document with the lowest ``key``, or no row."""
-    return docs.filter(where).orderBy(key).limit(1)
+def find_one(docs: DataFrame, where: Column, key: str = "_id", per: str | None = None) -> DataFrame:
+    """``findOne``: the lowest ``key`` of all matching documents, or no row.
+
+    With ``per``, that of each of its values, beside the value; NULL has none.
+    """
+    docs = docs.filter(F.coalesce(where, F.lit(False)))
+    if per is None:
+        return docs.agg(F.min(key).alias(key)).filter(F.col(key).isNotNull())
+    return docs.filter(F.col(per).isNotNull()).groupBy(per).agg(F.min(key).alias(key))
 
 
 def embed_children(parent: DataFrame, child: DataFrame, key: str, as_: str, order_by: str,

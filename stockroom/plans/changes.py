@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import folded, folded_eq
 from stockroom.operators.changes import (RestrictViolation, apply_delete, delete_where, deleted_keys,
-                                         plan_delete, update_where)
+                                         plan_delete, scalar_lookup, update_where)
 from stockroom.operators.identity import assign_ids, highest
 from stockroom.sources.tables import APPENDED_MOVES, LEDGER_SEQUENCE, Shop, table_path
 from stockroom.sources.warehouse import Output, content_name
@@ -58,11 +58,8 @@ def delete_orders_of_username(spark: SparkSession, folder: str, username: str =
     to their lines.  An unknown name deletes nothing; an ambiguous one fails."""
     shop = Shop(spark, folder)
     tables = _tables(shop, ["accounts", "shop_orders", "order_lines", "products"])
-    users = tables["accounts"].filter(folded_eq("username", username)).select("user_id")
-    matches = users.limit(2).count()
-    if matches > 1:
-        raise ValueError(f"username {username!r} matches more than one account")
-    orders = tables["shop_orders"].join(users, "user_id", "left_semi").select("order_id")
+    user = scalar_lookup(tables["accounts"], folded_eq("username", username), "user_id")
+    orders = tables["shop_orders"].filter(F.col("user_id") == F.lit(user)).select("order_id")
     plan = plan_delete(tables, "shop_orders", orders)
     new = apply_delete(plan)
     out = Output(spark, "delete_orders_of_username", out_dir)

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from stockroom.functions.ids import long_to_hex_id
 from stockroom.functions.time import wall_clock_as_utc
-from stockroom.operators.lookups import embed_children, lookup_flat, lookup_nested
+from stockroom.operators.changes import update_found
+from stockroom.operators.lookups import embed_children, find_one, lookup_flat, lookup_nested
 from stockroom.sources.schemas import ORDER_LINE_DOC
 from stockroom.sources.tables import Shop
 from stockroom.sources.warehouse import Output
@@ -174,14 +175,10 @@ def build_order_docs(spark: SparkSession, folder: str, out_dir: str | None = Non
 def ship_first_order_doc(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per user, set status Shipped on exactly one order: the lowest ``_id``."""
     docs = Shop(spark, folder).order_docs
-    firsts = (docs.filter(F.col("user_id").isNotNull()).groupBy("user_id")
-              .agg(F.min("_id").alias("_id")))
+    firsts = find_one(docs, F.lit(True), per="user_id")
     report = (firsts.join(docs.select("_id", F.col("status").alias("old_status")), "_id")
               .select("user_id", "_id", "old_status", F.lit("Shipped").alias("status")))
-    hits = firsts.select("_id", F.lit(True).alias("__hit"))
-    updated = (docs.join(hits, "_id", "left")
-               .withColumn("status", F.when(F.col("__hit"), F.lit("Shipped")).otherwise(F.col("status")))
-               .select(*docs.columns))
+    updated = update_found(docs, firsts, {"status": F.lit("Shipped")})
     out = Output(spark, "ship_first_order_doc", out_dir)
     result = out.write(report, "updated")
     out.write(updated, "order_docs")
@@ -193,17 +190,12 @@ def restock_low_product_docs(spark: SparkSession, folder: str, units: int = 50,
     """Add ``units`` to the first document (lowest ``_id``) of each product name
     that has a document with missing or low quantity; missing counts as 0."""
     docs = Shop(spark, folder).product_docs
-    low = F.col("quantity").isNull() | (F.col("quantity") < below)
-    names = (docs.filter(F.col("item_name").isNotNull()).groupBy("item_name")
-             .agg(F.min("_id").alias("_id"), F.max(low).alias("__low"))
-             .filter(F.col("__low")))
-    report = (names.join(docs.select("_id", F.col("quantity").alias("old_quantity")), "_id")
-              .select("item_name", "_id", "old_quantity",
-                      (F.coalesce(F.col("old_quantity"), F.lit(0)) + F.lit(units)).cast("int").alias("quantity")))
-    bump = report.select("_id", F.col("quantity").alias("__new"))
-    updated = (docs.join(bump, "_id", "left")
-               .withColumn("quantity", F.coalesce(F.col("__new"), F.col("quantity")))
-               .select(*docs.columns))
+    low = docs.filter(F.col("quantity").isNull() | (F.col("quantity") < below)).select("item_name").distinct()
+    firsts = find_one(docs, F.lit(True), per="item_name").join(low, "item_name", "left_semi")
+    restocked = (F.coalesce(F.col("quantity"), F.lit(0)) + F.lit(units)).cast("int")
+    report = (firsts.join(docs.select("_id", F.col("quantity").alias("old_quantity"), restocked.alias("quantity")), "_id")
+              .select("item_name", "_id", "old_quantity", "quantity"))
+    updated = update_found(docs, firsts, {"quantity": restocked})
     out = Output(spark, "restock_low_product_docs", out_dir)
     result = out.write(report, "updated")
     out.write(updated, "product_docs")
@@ -228,8 +220,7 @@ def purge_user_activity(spark: SparkSession, folder: str, names: DataFrame | Non
     if names is None:
         names = accounts.filter(F.col("role") == "admin").select("username")
     names = names.select(F.col(names.columns[0]).alias("username")).filter(F.col("username").isNotNull()).distinct()
-    resolved = (accounts.filter(F.col("username").isNotNull()).groupBy("username")
-                .agg(F.min("_id").alias("_id")))
+    resolved = find_one(accounts, F.lit(True), per="username")
     unknown = names.join(resolved, "username", "left_anti")
     if not unknown.isEmpty():
         raise UnknownName("unknown usernames: " + ", ".join(r[0] for r in unknown.limit(5).collect()))

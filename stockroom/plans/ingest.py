@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import (char_count, datetime_from_text, folded, folded_in,
                                       int32_from_text, is_exact_datetime_text, is_int32_text, utf8_bytes)
+from stockroom.operators.changes import apply_defaults
 from stockroom.operators.identity import assign_document_ids, assign_ids, highest
 from stockroom.operators.settle import INSERTED, REFUSED, insert_in_order
 from stockroom.operators.spelling import similar_names
 from stockroom.session import ensure_checkpoint_dir
-from stockroom.sources.schemas import CHANGE_TYPES, ROLES, TEXT_BYTES
+from stockroom.sources.schemas import ACCOUNTS, CHANGE_TYPES, ROLES, TEXT_BYTES
 from stockroom.sources.tables import APPENDED_MOVES, Shop
 from stockroom.sources.warehouse import Output, content_name
 
@@ -213,8 +214,8 @@ def ingest_account_batch(spark: SparkSession, folder: str, out_dir: str | None =
                .select("batch_no", (F.col("state") == INSERTED).alias("accepted")))
     accepted = candidates.join(settled.filter("accepted"), "batch_no", "left_semi")
     rows = assign_ids(accepted, [F.col("line_no")], "user_id", highest(shop.accounts, "user_id"))
-    rows = rows.select("user_id", "username", "email", "password_hash",
-                       F.coalesce(F.col("role"), F.lit("user")).alias("role"))
+    # A batch has no other way to leave a role out.
+    rows = apply_defaults(rows.select(*ACCOUNTS.column_names), ACCOUNTS, not_given=F.lit(True))
     # Of a batch rejected for a collision, only the colliding lines are bad.
     refused = settled.filter(~F.col("accepted")).select("batch_no")
     taken = (keys.join(settled.filter("accepted"), "batch_no", "left_semi").groupBy("kind", "key")

@@ -8,8 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.operators.changes import (BatchRejected, append_rows, apply_defaults, insert_select,
-                                         scalar_lookup, update_first)
+from stockroom.operators.changes import apply_defaults, scalar_lookup, update_first
 from stockroom.operators.identity import assign_document_ids, assign_ids, highest
 from stockroom.operators.lookups import embed_children, find_one, lookup_flat, lookup_nested, unwind
 from stockroom.sources.schemas import ACCOUNTS, STOCK_MOVES
@@ -35,29 +34,6 @@ def test_defaults_fill_only_omitted_columns(spark):
     assert apply_defaults(moves, STOCK_MOVES, "2024-01-02 00:00:00").first().log_date == dt.datetime(2024, 1, 2)
 
 
-def test_one_bad_row_rejects_the_batch(spark, shop):
-    rows = spark.createDataFrame([(1, "new_a", "new_a@x", "h"), (2, "ADMIN", "new_b@x", "h"), (3, "new_c", "new_c@x", "h")],
-                                 "pos int, username string, email string, password_hash string")
-    with pytest.raises(BatchRejected) as err:
-        append_rows(shop, "accounts", rows.drop("pos").withColumn("pos", F.lit(1)), ["username"])
-    assert [r.column_name for r in err.value.violations.collect()] == ["username"]
-    good = rows.filter(F.col("pos") != 2)
-    new = append_rows(shop, "accounts", good.drop("pos"), ["username"])["accounts"]
-    assert sorted((r.user_id, r.username, r.role) for r in new.collect())[-2:] == [(4, "new_a", "user"), (5, "new_c", "user")]
-
-
-def test_insert_select_books_sales_for_an_order(spark, shop):
-    lines = shop["order_lines"].filter(F.col("order_id") == 1)
-    exprs = ["item_id", F.lit(1).cast("long").alias("user_id"), (-F.col("quantity")).alias("change_amount"),
-             F.lit("Sale").alias("change_type"),
-             F.concat(F.lit("Order "), F.col("order_id").cast("string"), F.lit(" delivered")).alias("notes"),
-             "order_item_id"]
-    new = insert_select(shop, "stock_moves", lines, exprs, ["order_item_id"], now="2024-01-02 00:00:00")
-    added = new["stock_moves"].filter(F.col("log_id") > 5).collect()
-    assert [(r.log_id, r.item_id, r.change_amount, r.notes, r.log_date) for r in added] == [
-        (6, 1, -1, "Order 1 delivered", dt.datetime(2024, 1, 2))]
-
-
 def test_scalar_lookup(spark, shop):
     users = shop["accounts"]
     assert scalar_lookup(users, F.col("username") == "admin", "user_id") == 1
