@@ -57,12 +57,12 @@ def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
 
 
 class Index:
-    """An inverted index of items; items over STRIDE words are found by parts of that many."""
+    """An inverted index of items; items over STRIDE words are found by parts of about equal length."""
 
     def __init__(self, items: Items, least: float = SCORE):
         self.items, self.least = items, least
-        parts = [(i, whole[low:low + STRIDE]) for i, (q, a) in enumerate(zip(items.questions, items.answers))
-                 for whole in [np.concatenate([q, a])] for low in range(0, len(whole), STRIDE)]
+        parts = [(i, part) for i, (q, a) in enumerate(zip(items.questions, items.answers))
+                 for whole in [np.concatenate([q, a])] for part in np.array_split(whole, max(1, -(-len(whole) // STRIDE)))]
         self.item = np.array([i for i, _ in parts], np.int64)
         length = np.array([len(p) for _, p in parts], np.int64)
         every = np.concatenate([p for _, p in parts] + [np.zeros(0, np.uint64)])

@@ -37,3 +37,12 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert places == sorted(places) and ids["mix"] <= ids["pseudonyms"]
     assert len(places) == pytest.approx(1.5 * 61, abs=6)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(places)
+
+
+def test_columns_of_any_name_pass_the_mix(spark):
+    docs = spark.range(40).selectExpr("id as doc_id", "repeat('word ', 9) as text", "'s' as source", "id * 2 as key", "id * 3 as places",
+                                      "id as size", "id as target", "id as shuffle")
+    got = corpus_pipeline.mixed(spark, docs, "")
+    assert got.columns == [*docs.columns, "place"]
+    assert all(r.key == 2 * r.doc_id and r.places == 3 * r.doc_id == 3 * r.size for r in got.collect())
+    assert corpus_pipeline.mixed(spark, docs.limit(0), "").collect() == []
