@@ -32,11 +32,15 @@ def with_pseudonyms(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row for each copy of a document that the mix takes, in training order."""
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    places = (curriculum.mix_by_schedule(keyed, curriculum.default_schedule(docs), id_column="key")
+    """One row for each copy of a document that the mix takes, in training order, with its ``place`` in training.
+
+    All columns are kept, but for one that is itself named ``place``.
+    """
+    key = F.xxhash64("doc_id", "text").alias("key")
+    places = (curriculum.mix_by_schedule(docs.select(key, "text", "source"), curriculum.default_schedule(docs), id_column="key")
               .select(F.col("id").alias("key"), "places").dropDuplicates(["key"]))
-    return curriculum.training_order(keyed.join(places, "key").drop("key"), "doc_id")
+    rows = docs.select(key, "doc_id", F.struct(*[c for c in docs.columns if c != "place"]).alias("row"))
+    return curriculum.training_order(rows.join(places, "key"), "doc_id").select("row.*", "place")
 
 
 STAGES = [
