@@ -38,30 +38,47 @@ class Template:
     text: str
     #: The share of the template's distinct words that a block must hold; None for a phrase.
     containment: float | None = None
+    #: Phrases that tell the license from similar ones: each must stand in the block as it is.
+    names: tuple[str, ...] = ()
 
 
 PHRASES = (Template("mit", "mit license"), Template("apache", "apache license"),
            Template("gpl", "general public license"))
-# Sentences by which works name their license, under its SPDX identifier.
+# Terms that Creative Commons licenses add to attribution, and the GNU licenses with their versions.
+CC_TERMS = {"NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+CC_LICENSES = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+GNU_LICENSES = (("AGPL-3.0", "Affero General", "3"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
+                ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"))
+
+
+def _creative_commons(terms: str) -> Iterator[Template]:
+    """A license by its short and its long name."""
+    long = "-".join(["Attribution", *(CC_TERMS[t] for t in terms.split("-")[1:])])
+    yield Template(f"CC-{terms}-4.0", f"Licensed under CC {terms} 4.0", 0.85, (f"CC {terms} 4.0",))
+    yield Template(f"CC-{terms}-4.0", f"Licensed under a Creative Commons {long} 4.0 International License", 0.85, (f"Commons {long} 4.0",))
+
+
+# Sentences by which works name their license, under its SPDX identifier; BSD licenses share theirs.
 NOTICES = (
-    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0", 0.85),
-    Template("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, "
-                             "are permitted provided that the following conditions are met", 0.85),
-    Template("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License", 0.85),
-    Template("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0", 0.85),
-    Template("GPL-3.0", "This work is licensed under the GNU General Public License, version 3", 0.85),
-    Template("MIT", "Released under the MIT License", 0.85),
-    Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", 0.85),
+    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0", 0.85, ("Apache License, Version 2.0",)),
+    Template("BSD", "Redistribution and use in source and binary forms, with or without modification, "
+                    "are permitted provided that the following conditions are met", 0.85),
+    *(t for terms in CC_LICENSES for t in _creative_commons(terms)),
+    *(Template(label, f"This work is licensed under the GNU {kind} Public License, version {version}", 0.85,
+               (f"GNU {kind} Public License, version {version}",)) for label, kind, version in GNU_LICENSES),
+    Template("MIT", "Released under the MIT License", 0.85, ("MIT License",)),
+    Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", 0.85,
+             ("Mozilla Public License",)),
 )
 # What license texts and file headers grant, for works that don't name their license.
 PERMISSIONS = (
     Template("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of "
                         "the software and accompanying documentation covered by this license (the \"Software\") to use, "
                         "reproduce, display, distribute, execute, and transmit the Software", 0.85),
-    Template("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                        "published by the Free Software Foundation; either version 2 of the License", 1.0),
-    Template("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                        "published by the Free Software Foundation, either version 3 of the License", 1.0),
+    *(Template(label, f"you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as "
+                      f"published by the Free Software Foundation, either version {version} of the License", 1.0,
+               (f"GNU {kind} Public License as published", f"version {version} of the License"))
+      for label, kind, version in GNU_LICENSES),
     Template("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
                     "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
                     "copies", 0.85),
@@ -75,17 +92,27 @@ PERMISSIONS = (
 )
 
 
+def _places(block: np.ndarray, phrase: list[int]) -> np.ndarray:
+    """Where a phrase stands in a block, both as ranks."""
+    there = np.ones(max(0, len(block) - len(phrase) + 1), bool)
+    for at, word in enumerate(phrase):
+        there &= block[at:at + len(there)] == word
+    return np.flatnonzero(there)
+
+
 class _Index:
     """Templates by the words that their prefix filter looks for, for blocks of two strides."""
 
     def __init__(self, templates: tuple[Template, ...], frequency: dict[int, int], stride: int):
         self.templates, self.stride = templates, stride
         orders = [[int(h) for h in word_hashes(t.text)] for t in templates]
-        ranked = sorted({h for o in orders for h in o}, key=lambda h: (frequency.get(h, 0), h))
+        names = [[[int(h) for h in word_hashes(name)] for name in t.names] for t in templates]
+        ranked = sorted({h for o in orders + sum(names, []) for h in o}, key=lambda h: (frequency.get(h, 0), h))
         place = {h: k for k, h in enumerate(ranked)}
         self.known = np.array(sorted(ranked), np.uint64)
         self.rank = np.array([place[int(h)] for h in self.known])
         self.phrases = [[place[h] for h in o] for o in orders]
+        self.names = [[[place[h] for h in name] for name in own] for own in names]
         self.sets = [sorted(set(p)) for p in self.phrases]
         self.least = [math.ceil((t.containment or 1) * len(s) - 1e-9) for t, s in zip(templates, self.sets)]
         self.prefixes: dict[int, list[tuple[int, int]]] = defaultdict(list)
@@ -110,7 +137,7 @@ class _Index:
                     continue
                 done.add(k)
                 common = sum(w in own for w in self.sets[k])
-                if common >= least:
+                if common >= least and all(len(_places(block, name)) for name in self.names[k]):
                     yield k, common / size
 
 
@@ -140,11 +167,7 @@ def _find(found: Words, index: _Index, out: list[dict]) -> None:
             if index.templates[k].containment is not None:
                 out[i][b * stride, stride, k] = (label[k], False, b * stride, share)
                 continue
-            phrase = index.phrases[k]
-            there = np.ones(max(0, len(block) - len(phrase) + 1), bool)
-            for at, word in enumerate(phrase):
-                there &= block[at:at + len(there)] == word
-            for at in np.flatnonzero(there).tolist():
+            for at in _places(block, index.phrases[k]).tolist():
                 out[i][b * stride + at, stride, k] = (label[k], True, b * stride + at, 1.0)
 
 

@@ -12,13 +12,15 @@ def brute(text):
     """Phrases as (label, word), notices as (label, block, share), over every place and block."""
     w = plain(text)
     phrases = {(t.label, i) for t in PHRASES for i in range(len(w)) if w[i:i + len(plain(t.text))] == plain(t.text)}
-    notices = set()
+    notices = []
     for t in NOTICES:
         own = set(plain(t.text))
         for b in range(0, max(len(w), 1), STRIDE):
-            share = len(own & set(w[b:b + BLOCK])) / len(own)
-            if share >= t.containment - 1e-9:
-                notices.add((t.label, b, share))
+            block = w[b:b + BLOCK]
+            share = len(own & set(block)) / len(own)
+            named = all(any(block[i:i + len(n)] == n for i in range(len(block))) for n in map(plain, t.names))
+            if named and share >= t.containment - 1e-9:
+                notices.append((t.label, b, share))
     return len(w), phrases, notices
 
 
@@ -67,3 +69,16 @@ def test_permissions_are_found_without_the_name_of_the_license(table):
     long = Template("own", " ".join(f"w{i}" for i in range(500)), 1.0)
     found = scan_licenses(table([(1, "x " * 333 + long.text, "")], SCHEMA), (long,)).first().matches
     assert [m.label for m in found] == ["own"]
+
+
+def test_similar_licenses_are_told_apart(table):
+    """Every notice and permission by itself, and notices of licenses that have no template or other words."""
+    own = [(t.text, t.label) for t in NOTICES + PERMISSIONS]
+    other = [("Licensed under CC BY 4.0", "CC-BY-4.0"), ("CC BY-SA 4.0: licensed under it", "CC-BY-SA-4.0"),
+             ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License. Licensed under a", "CC-BY-NC-ND-4.0"),
+             ("Licensed under the Eclipse Public License, Version 2.0", None),
+             ("This program is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+             ("This work is licensed under the GNU Affero General Public License, version 3", "AGPL-3.0")]
+    rows = [(i, text, label) for i, (text, label) in enumerate(own + other)]
+    got = {r.id: {m.label for m in r.matches if not m.phrase} for r in scan_licenses(table(rows, SCHEMA)).collect()}
+    assert got == {i: {label} - {None} for i, _, label in rows}
