@@ -234,6 +234,53 @@ def ingest_account_batch(spark: SparkSession, folder: str, out_dir: str | None =
     return result
 
 
+def apply_account_changes(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Apply lines one after another: each sets the role of the accounts with its username, or adds an account.
+
+    Names, emails and roles are compared ignoring case and accents.  A line
+    without a role changes nothing, and adds an account with the default one.
+    A line that names no account and can't be added is rejected, as is one
+    with an unknown role.  Returns the accounts named by other lines; the new
+    version of all accounts is written, and rejected lines are quarantined.
+    """
+    shop, out = Shop(spark, folder), Output(spark, "apply_account_changes", out_dir)
+    ensure_checkpoint_dir(spark)
+    accounts = shop.accounts
+    names = accounts.filter("username is not null").select(folded("username").alias("name")).distinct().withColumn("known", F.lit(True))
+    emails = accounts.filter("email is not null").select(folded("email").alias("mail")).distinct().withColumn("taken", F.lit(True))
+    lines = shop.account_batch.drop("batch_no").withColumns({"name": folded("username"), "mail": folded("email")})
+    lines = (lines.join(names, "name", "left").join(emails, "mail", "left")
+             .withColumn("sound", F.col("name").isNotNull() & (F.col("role").isNull() | folded_in("role", ROLES))).checkpoint())
+    faults = {"email missing": F.col("email").isNull(), "password_hash missing": F.col("password_hash").isNull(),
+              "username too long": char_count("username") > 50, "email too long": char_count("email") > 100,
+              "password_hash too long": char_count("password_hash") > 255, "email taken": F.col("taken")}
+    unknown = lines.filter(F.col("sound") & F.col("known").isNull()).withColumn("reasons", _reasons(faults))
+    # Of the lines that could add an account, the first with its name and its email does.
+    able = unknown.filter(F.size("reasons") == 0)
+    keys = (able.select("line_no", F.lit("username").alias("kind"), F.col("name").alias("key"))
+            .union(able.select("line_no", F.lit("email"), "mail")))
+    added = insert_in_order(able.select("line_no", F.col("line_no").alias("batch_no")), keys).filter(F.col("state") == INSERTED)
+    new = assign_ids(able.join(added.select("line_no"), "line_no", "left_semi"), ["line_no"], "user_id", highest(accounts, "user_id")).checkpoint()
+    begins = new.select("name", F.col("line_no").alias("added_by"))
+    # Later lines with the name of a new account change it.
+    placed = unknown.join(begins, "name", "left").withColumn("applied", F.coalesce(F.col("line_no") >= F.col("added_by"), F.lit(False)))
+    applied = lines.filter("sound and known").select("name", "line_no", "role").unionByName(
+        placed.filter("applied").select("name", "line_no", "role"))
+    given = F.when(F.col("role").isNotNull(), F.struct("line_no", "role"))
+    last = applied.groupBy("name").agg(F.max(given)["role"].alias("last_role")).withColumn("named", F.lit(True))
+    every = (accounts.withColumn("change", F.lit("updated"))
+             .unionByName(apply_defaults(new.select(*ACCOUNTS.column_names), ACCOUNTS, not_given=F.lit(True)).withColumn("change", F.lit("inserted")))
+             .withColumn("name", folded("username")).join(last, "name", "left").withColumn("role", F.coalesce("last_role", "role")))
+    result = out.write(every.filter("named").select(*ACCOUNTS.column_names, "change"), "changed")
+    out.write(every.select(*ACCOUNTS.column_names), "accounts")
+    wrong = _reasons({"username missing": F.col("name").isNull(), "role not allowed": ~folded_in("role", ROLES)})
+    late = F.when(F.size("reasons") == 0, F.array(F.lit("email taken by an earlier line"))).otherwise(F.col("reasons"))
+    raw = ["line_no", "username", "email", "password_hash", "role"]
+    out.write(lines.filter(~F.col("sound")).select(*raw, wrong.alias("reasons"))
+              .unionByName(placed.filter(~F.col("applied")).select(*raw, late.alias("reasons"))), "quarantine")
+    return result
+
+
 def insert_account_docs(spark: SparkSession, folder: str, created_at: str = "2025-01-01 00:00:00",
                         out_dir: str | None = None) -> DataFrame:
     """Insert sign-up batches as account documents under the unique indexes on

@@ -197,3 +197,30 @@ def test_values_ending_in_a_line_break_are_refused(spark):
     from stockroom.functions.text import is_exact_datetime_text, is_int32_text
     rows = spark.createDataFrame([("5", "2024-01-01 00:00:00"), ("5\n", "2024-01-01 00:00:00\n")], "n string, t string")
     assert [tuple(r) for r in rows.select(is_int32_text("n"), is_exact_datetime_text("t")).collect()] == [(True, True), (False, False)]
+
+
+def replay_account_changes(folder):
+    accounts = [[r.user_id, r.username, r.email, r.password_hash, r.role, None] for r in read(folder, "accounts").itertuples()]
+    rejected = []
+    for r in read(folder, "account_batch").sort_values("line_no").itertuples():
+        named = [a for a in accounts if r.username is not None and fold(a[1]) == fold(r.username)]
+        good = r.username is not None and (r.role is None or fold(r.role) in ("admin", "user"))
+        if good and named:
+            for a in named:
+                a[4:] = [a[4] if r.role is None else r.role, a[5] or "updated"]
+        elif good and None not in (r.email, r.password_hash) and len(r.username) <= 50 and len(r.email) <= 100 and (
+                len(r.password_hash) <= 255 and fold(r.email) not in {fold(a[2]) for a in accounts}):
+            accounts.append([max(a[0] for a in accounts) + 1, r.username, r.email, r.password_hash, r.role or "user", "inserted"])
+        else:
+            rejected.append(r.line_no)
+    return accounts, rejected
+
+
+def test_account_changes_match_sequential_replay(spark, folder, tmp_path):
+    got = ingest.apply_account_changes(spark, folder, out_dir=str(tmp_path / "c")).collect()
+    accounts, rejected = replay_account_changes(folder)
+    assert sorted(map(tuple, got), key=repr) == sorted((tuple(a) for a in accounts if a[5]), key=repr) and got
+    quarantine = spark.read.parquet(str(tmp_path / "c" / "quarantine")).collect()
+    assert sorted(r.line_no for r in quarantine) == sorted(rejected) and all(r.reasons for r in quarantine)
+    stored = spark.read.parquet(str(tmp_path / "c" / "accounts")).collect()
+    assert sorted(map(tuple, stored), key=repr) == sorted((tuple(a[:5]) for a in accounts), key=repr)
