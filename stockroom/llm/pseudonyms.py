@@ -19,12 +19,15 @@ from stockroom.session import join_path
 # What is looked for, in this order at each place.
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 SECRET = r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,}(?![0-9A-Za-z])"
-DATE = r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])|(?<![\d.])\d\d\.\d\d\.\d{4}(?!\d)|(?<![\d/])\d\d/\d\d/\d{4}(?![\d/])"
+DATE = (r"(?<![\d/-])\d{4}(?:-\d\d-|/\d\d?/)\d\d?(?![\d/-])"
+        r"|(?<![\d.])\d\d?\.\d\d?\.\d{4}(?!\d)|(?<![\d/])\d\d?/\d\d?/\d{4}(?![\d/])")
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 PHONE = (r"(?<!\d)\+\d{1,3}(?:[ .-]?\(\d{2,4}\))?(?:[ .-]?\d{2,4}){2,5}(?!\d)"
          r"|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{2,3}-\d{4}(?![\d-])")
-NUMBER = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-VALUE = "|".join((EMAIL, SECRET, DATE, ADDRESS, PHONE, NUMBER))
+IBAN = r"(?<![0-9A-Za-z])[A-Z]{2}\d\d(?: ?\d{4}){2,7}(?: ?\d{1,3})?(?![0-9A-Za-z])"
+# Neither the digits after a decimal point nor the end of a UUID.
+NUMBER = r"(?<!\d)(?<!\d[.,])(?<![0-9a-f]{4}-)(?<![0-9a-f]{4}-[0-9a-f]{1,3})\d(?:[ -]?\d){12,18}(?!\d)"
+VALUE = "|".join((EMAIL, SECRET, DATE, ADDRESS, IBAN, PHONE, NUMBER))
 
 KEY_SETTING = "spark.stockroom.pseudonymKey"
 ROUNDS = 8
@@ -159,20 +162,48 @@ def _date(value: Column, key: str, back: bool) -> Column:
 
     Dates with slashes are read month first if their second number is over 12,
     otherwise day first.  As no date crosses the 12th of a month, one that can
-    be read both ways becomes another such one, and all can be turned back.
+    be read both ways becomes another such one, and all can be turned back,
+    though a zero before a day or month may be missing then.
     """
-    year_first, month_first = value.rlike(r"^\d{4}-"), value.rlike(r"^\d\d/(?:1[3-9]|[2-9]\d)/")
-    turned = lambda order: F.regexp_replace(value, r"^(\d\d).(\d\d).(\d{4})$", order)
-    written = F.when(year_first, value).when(month_first, turned("$3-$1-$2")).otherwise(turned("$3-$2-$1"))
+    year_first, month_first = value.rlike(r"^\d{4}"), value.rlike(r"^\d\d?/(?:1[3-9]|[2-9]\d)/")
+    mark = F.regexp_extract(value, r"\D", 0)
+    # Single digits stand without a zero.
+    short = value.rlike(r"(?:^|\D)\d(?:\D|$)")
 
-    def renewed(day: Column) -> Column:
-        new = _let(_moved_day(day, key, back), lambda iso: F.when(year_first, iso).otherwise(F.concat(
-            F.when(month_first, F.substring(iso, 6, 2)).otherwise(F.substring(iso, 9, 2)), F.substring(value, 3, 1),
-            F.when(month_first, F.substring(iso, 9, 2)).otherwise(F.substring(iso, 6, 2)), F.substring(value, 6, 1),
-            F.substring(iso, 1, 4))))
-        return F.when(F.year(day).between(FIRST_YEAR, FIRST_YEAR + YEARS - 1), new).otherwise(value)
+    def renewed(parts: Column) -> Column:
+        two = lambda i: F.lpad(F.get(parts, F.lit(i)), 2, "0")
+        iso = (F.when(year_first, F.concat_ws("-", F.get(parts, F.lit(0)), two(1), two(2)))
+               .when(month_first, F.concat_ws("-", F.get(parts, F.lit(2)), two(0), two(1)))
+               .otherwise(F.concat_ws("-", F.get(parts, F.lit(2)), two(1), two(0))))
 
-    return _let(F.try_to_timestamp(written, F.lit("yyyy-MM-dd")).cast("date"), renewed)
+        def spelt(new: Column) -> Column:
+            year, month, day = (F.substring(new, F.lit(at), F.lit(n)) for at, n in ((1, 4), (6, 2), (9, 2)))
+            month, day = (F.when(short, F.regexp_replace(x, "^0", "")).otherwise(x) for x in (month, day))
+            joined = lambda *own: F.concat(own[0], mark, own[1], mark, own[2])
+            return (F.when(year_first, joined(year, month, day)).when(month_first, joined(month, day, year))
+                    .otherwise(joined(day, month, year)))
+
+        def moved(day: Column) -> Column:
+            return F.when(F.year(day).between(FIRST_YEAR, FIRST_YEAR + YEARS - 1),
+                          _let(_moved_day(day, key, back), spelt)).otherwise(value)
+
+        return _let(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")).cast("date"), moved)
+
+    return _let(F.split(value, r"\D"), renewed)
+
+
+def _iban(value: Column, key: str, back: bool) -> Column:
+    """Another account of the same country; right check digits become right ones, wrong ones stay as wrong."""
+    def check(iban: Column) -> Column:
+        """The check digits that belong to an account, as a number."""
+        letters = F.transform(_characters(F.substring(iban, 1, 2)), lambda c: (F.ascii(c) - 55).cast("string"))
+        digits = _characters(F.concat(F.regexp_replace(F.substring(iban, F.lit(5), F.length(iban)), " ", ""), F.array_join(letters, ""), F.lit("00")))
+        return 98 - F.aggregate(digits, F.lit(0), lambda rest, d: (rest * 10 + d.cast("int")) % 97)
+
+    off = F.pmod(F.substring(value, 3, 2).cast("int") - check(value), F.lit(100))
+    new = _respelt(value, lambda place: place > 3, ("0123456789",), key, "iban", back)
+    return _let(new, lambda n: F.concat(F.substring(n, 1, 2), F.lpad(F.pmod(check(n) + off, F.lit(100)).cast("string"), 2, "0"),
+                                        F.substring(n, F.lit(5), F.length(n))))
 
 
 def pseudonym(value: Column, key: str, back: bool = False) -> Column:
@@ -186,6 +217,7 @@ def pseudonym(value: Column, key: str, back: bool = False) -> Column:
             .when(whole(SECRET), _respelt(value, everywhere, (digits + "abcdef",), key, "secret", back))
             .when(whole(DATE), _date(value, key, back))
             .when(whole(ADDRESS), _address(value, key, back))
+            .when(whole(IBAN), _iban(value, key, back))
             .when(whole(PHONE), _respelt(value, lambda place: place >= country, (digits,), key, "phone", back))
             .otherwise(_respelt(value, everywhere, (digits,), key, "number", back, checked=True)))
 
@@ -204,7 +236,7 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     """``docs`` with the values in its texts replaced; all rows and other columns stay.
 
     E-mail addresses (before the @), hexadecimal secrets, dates, IPv4
-    addresses, phone numbers (after the country code) and numbers of 13 to 19
+    addresses, IBANs, phone numbers (after the country code) and numbers of 13 to 19
     digits, such as those of cards, are replaced.  What only looks like a date
     or an address stays.  Equal values get equal pseudonyms under one ``key``,
     whatever stands between a number's digits.
