@@ -4,16 +4,20 @@ Each step points every vertex to its smallest neighbour, follows those
 pointers once more, and then replaces both ends of every edge by what they
 point to.  "Smallest" compares scrambled ids, so a long chain with ascending
 ids shrinks as fast as any other graph.  Every step is made of aggregations
-with map-side combining and of joins between checkpointed tables, which
-adaptive execution can split where one vertex has very many edges.
+with map-side combining and of joins between written tables, which adaptive
+execution can split where one vertex has very many edges.  Tables are written
+rather than checkpointed, since Spark's size estimate of a checkpoint builds on
+those before it and would grow beyond all memory over ten steps of joins.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.session import ensure_checkpoint_dir
+from stockroom.session import ensure_checkpoint_dir, stored
 
 
 def _scramble(c: Column) -> Column:
@@ -29,23 +33,24 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     makes that vertex known.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    ends = (edges.filter(F.col(a).isNotNull() & F.col(b).isNotNull())
-            .select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).checkpoint())
-    placed = (ends.select("a").union(ends.select("b")).distinct()
-              .select(F.col("a").alias("vertex"), _scramble(F.col("a")).alias("at")).checkpoint())
+    run = partial(stored, job="components")
+    ends = run(edges.filter(F.col(a).isNotNull() & F.col(b).isNotNull())
+               .select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")))
+    placed = run(ends.select("a").union(ends.select("b")).distinct()
+                 .select(F.col("a").alias("vertex"), _scramble(F.col("a")).alias("at")))
     links = ends.select(_scramble(F.col("a")).alias("a"), _scramble(F.col("b")).alias("b")).filter("a != b")
-    links = links.union(links.select(F.col("b"), F.col("a"))).distinct().checkpoint()
+    links = run(links.union(links.select(F.col("b"), F.col("a"))).distinct())
     while not links.isEmpty():
-        to = links.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("to")).checkpoint()
+        to = run(links.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("to")))
         onward = to.select(F.col("a").alias("to"), F.col("to").alias("next"))
-        to = to.join(onward, "to").select("a", F.col("next").alias("to")).checkpoint()
-        placed = (placed.join(to.withColumnRenamed("a", "at"), "at", "left")
-                  .select("vertex", F.coalesce("to", "at").alias("at")).checkpoint())
-        links = (links.join(to, "a").select("b", F.col("to").alias("new_a"))
-                 .join(to.withColumnRenamed("a", "b"), "b")
-                 .select(F.col("new_a").alias("a"), F.col("to").alias("b"))
-                 .filter("a != b").distinct().checkpoint())
-    smallest = placed.groupBy("at").agg(F.min("vertex").alias("component")).checkpoint()
+        to = run(to.join(onward, "to").select("a", F.col("next").alias("to")))
+        placed = run(placed.join(to.withColumnRenamed("a", "at"), "at", "left")
+                     .select("vertex", F.coalesce("to", "at").alias("at")))
+        links = run(links.join(to, "a").select("b", F.col("to").alias("new_a"))
+                    .join(to.withColumnRenamed("a", "b"), "b")
+                    .select(F.col("new_a").alias("a"), F.col("to").alias("b"))
+                    .filter("a != b").distinct())
+    smallest = run(placed.groupBy("at").agg(F.min("vertex").alias("component")))
     return placed.join(smallest, "at").select("vertex", "component")
 
 

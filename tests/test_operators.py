@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from stockroom.operators.graph import connected_components
 from stockroom.operators.changes import apply_defaults, scalar_lookup, update_first
 from stockroom.operators.identity import assign_document_ids, assign_ids, highest
 from stockroom.operators.lookups import embed_children, find_one, lookup_flat, lookup_nested, unwind
@@ -90,3 +91,9 @@ def test_ids_continue_and_ignore_partitioning(spark):
         assert got == [(i, 42 + i) for i in range(1000)]
     numbered = assign_ids(rows, ["line_no"], "log_id", highest(spark.createDataFrame([(10,)], "log_id long"), "log_id"))
     assert sorted(r.log_id for r in numbered.collect()) == list(range(11, 1011))
+
+
+def test_components_of_chains_that_take_many_steps(spark):
+    chain = spark.range(3000).selectExpr("id - id % 1000 + (id * 7) % 1000 as a", "id - id % 1000 + (id * 7 + 7) % 1000 as b")
+    got = {(r.component, r["count"]) for r in connected_components(chain, "a", "b").groupBy("component").count().collect()}
+    assert got == {(0, 1000), (1000, 1000), (2000, 1000)}
