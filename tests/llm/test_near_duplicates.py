@@ -3,7 +3,11 @@
 import random
 import re
 
-from stockroom.llm.near_duplicates import near_duplicates, prefix_depth
+import numpy as np
+from pyspark.sql import functions as F
+
+from stockroom.llm import near_duplicates as nd
+from stockroom.llm.near_duplicates import near_duplicates
 
 
 def shingle_set(text):
@@ -60,7 +64,40 @@ def test_no_rows(table):
     assert near_duplicates(table([], "doc_id long, text string")).count() == 0
 
 
-def test_prefix_shortens_until_the_recall_is_met():
-    depth = prefix_depth(0.8, trees=16, levels=12, recall=0.995)
-    assert 1 - (1 - 0.8 ** depth) ** 16 >= 0.995 > 1 - (1 - 0.8 ** (depth + 1)) ** 16
-    assert prefix_depth(0.95) > depth
+def test_links_at_the_threshold_are_found(table):
+    """Each pair of texts shares 80 to 82% of its shingles."""
+    rng, rows = random.Random(8), []
+    for i in range(1500):
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(94)]
+        changed = list(words)
+        changed[-10:] = [f"x{rng.randrange(10 ** 6)}" for _ in range(10)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    a, b = shingle_set(rows[0][1]), shingle_set(rows[1][1])
+    assert 0.8 <= len(a & b) / len(a | b) < 0.82
+    found = near_duplicates(table(rows, "doc_id long, text string")).agg(F.sum("n_links")).first()[0]
+    assert 0.985 * 3000 <= found <= 3000
+
+
+def test_a_chain_is_not_compared_all_with_all(table):
+    """Each text shares most of its words with the next few, and none with those further on."""
+    words = [f"w{i}" for i in range(4000)]
+    rows = [(i, " ".join(words[4 * i:4 * i + 100])) for i in range(900)]
+    docs = table(rows, "doc_id long, text string")
+    levels = nd.depths_for(0.8)[-1]
+    texts = docs.mapInArrow(lambda batches: nd._signed(batches, 5, nd.TREES, levels), "id long, text_key long, signatures binary")
+    places = nd.comparison_groups(nd.forest_nodes(texts, 0.8, nd.TREES, nd.RECALL)).select(F.inline("places"))
+    assert places.agg(F.sum("size")).first()[0] < 900 * 900 / 4
+    got = {r.id: (r.class_id, r.n_links) for r in near_duplicates(docs).collect()}
+    want = {i: min(i, 2) + min(899 - i, 2) for i in range(900)}
+    assert all(got[i][1] <= want[i] for i in want)
+    assert sum(n for _, n in got.values()) >= 0.985 * sum(want.values())
+
+
+def test_prefixes_shorten_where_few_texts_are_added_until_the_recall_is_met():
+    depths = nd.depths_for(0.8)
+    sizes = np.ones((2, nd.TREES, len(depths)), int)
+    sizes[1, :4] = [9000, 5000, 2000, 900, 2][-len(depths):]
+    chosen = nd.chosen_depths(sizes, depths, 0.8, nd.RECALL)
+    missed = np.prod(1 - 0.8 ** chosen.astype(float), axis=1)
+    assert (missed <= 1 - nd.RECALL).all() and (missed > (1 - nd.RECALL) / 4).all()
+    assert chosen[1, :4].min() > chosen[1, 4:].max()
