@@ -9,6 +9,7 @@ is made of column expressions.
 
 from __future__ import annotations
 
+import secrets
 import calendar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -245,8 +246,14 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret key that the session's KEY_SETTING holds; a key known to everyone where it is unset."""
-    return spark.conf.get(KEY_SETTING, "change this key")
+    """The secret key that the session's KEY_SETTING holds.
+
+    Where it is unset, the session gets a random one, so nobody can reverse the
+    pseudonyms; equal values then stay linked within this session only.
+    """
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,3 +113,15 @@ def test_more_notations(table):
     back = new.select("doc_id", pseudonyms.pseudonymized(F.col("text"), "k", back=True).alias("text")).collect()
     zeros = lambda text: re.sub(r"\b0", "", text)
     assert {r.doc_id: zeros(r.text) for r in back} == {r.doc_id: zeros(r.text) for r in rows.collect()}
+
+
+def test_a_session_without_a_key_gets_a_random_one(spark):
+    before = spark.conf.get(pseudonyms.KEY_SETTING, None)
+    keys = set()
+    for _ in range(2):
+        spark.conf.unset(pseudonyms.KEY_SETTING)
+        keys |= {pseudonyms.session_key(spark), pseudonyms.session_key(spark)}
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    if before:
+        spark.conf.set(pseudonyms.KEY_SETTING, before)
+    assert len(keys) == 2 and min(map(len, keys)) == 64

@@ -1,7 +1,9 @@
 """Vector links against the cosines of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stockroom.llm import vector_duplicates as vd
 
@@ -55,6 +57,21 @@ def test_equals_all_pairs(table, monkeypatch, finer):
     assert sum(got[i][1] != want[i][1] for i in want) <= 2
 
 
+def test_recall_on_a_large_label(spark):
+    """12,000 vectors of one label, a third of them in pairs about as similar as is asked for."""
+    rng = np.random.default_rng(12)
+    vectors = rng.standard_normal((12_000, 48))
+    vectors[:2000] = vectors[2000:4000] + 0.36 * rng.standard_normal((2000, 48))
+    vectors = np.float32(vectors)
+    rows = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors),
+                                           "label": np.zeros(len(vectors), np.int32)}))
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    want = sum(int((unit[i:i + 1000] @ unit.T >= vd.SIMILARITY).sum()) for i in range(0, len(unit), 1000)) - len(unit)
+    got = vd.vector_duplicates(rows).agg(F.sum("n_links")).first()[0]
+    assert want > 1000 and vd.cells_for(len(vectors), vd.SIMILARITY)[0] > 0
+    assert 0.99 * want <= got <= want
+
+
 def test_no_rows_and_rows_without_an_id(table):
     assert vd.vector_duplicates(table([], SCHEMA)).count() == 0
     rows = vd.vector_duplicates(table([(None, [1.0], 1), (4, [1.0], 1)], SCHEMA)).collect()
