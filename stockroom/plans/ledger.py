@@ -109,10 +109,11 @@ def unusual_stock_moves(spark: SparkSession, folder: str, times: int = 20) -> Da
         F.abs(F.col("change_amount").cast("long")).alias("size"))
     sizes = moves.groupBy("change_type", "size").agg(F.count(F.lit(1)).alias("n"))
     upto = running_sum(sizes, ["change_type"], [F.col("size")], "n", "upto")
-    totals = sizes.groupBy("change_type").agg(F.sum("n").alias("total"))
+    totals = upto.groupBy("change_type").agg(F.max("upto").alias("total"))
     typical = (upto.join(totals, "change_type").filter(F.col("upto") * 2 >= F.col("total"))
                .groupBy("change_type").agg(F.min("size").alias("typical_size")))
-    return (moves.join(typical, "change_type").filter(F.col("size") > F.col("typical_size") * times)
+    # One row per change type: sent to the ledger's rows, which would otherwise meet in one task per type.
+    return (moves.join(F.broadcast(typical), "change_type").filter(F.col("size") > F.col("typical_size") * times)
             .select("log_id", "item_id", "user_id", "change_type", "change_amount", "log_date", "typical_size"))
 
 

@@ -69,3 +69,15 @@ def test_booking_notes(spark):
                                 ("Order 123456789012345678901 delivered",)], "notes string")
     got = [r.o for r in df.select(ledger.booked_order().alias("o")).collect()]
     assert got == [12, 7, None, None, None, None, None]
+
+
+def test_usual_sizes_go_to_the_ledger(spark, small, capsys):
+    """The ledger isn't dealt out by its few change types, however large it is."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ledger.unusual_stock_moves(spark, small).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "BroadcastHashJoin [change_type" in joins[0]
