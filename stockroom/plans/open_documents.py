@@ -4,36 +4,54 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.sources.warehouse import Output
 
 
-def _kind(value: str):
-    """The JSON type of a VARIANT column."""
+def _kind(value: Column) -> Column:
+    """The JSON type of a VARIANT."""
     stored = F.schema_of_variant(value)
     kinds = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
     return F.coalesce(*[F.when(stored.startswith(start), F.lit(kind)) for start, kind in kinds.items()], F.lit("number"))
 
 
+def _within(held: Column) -> Column:
+    """What an object or array holds, each part with its path."""
+    def part(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"), _kind(value).alias("type"))
+
+    path, value = held["path"], held["value"]
+    fields = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    elements = F.try_variant_get(value, "$", "array<variant>")
+    return F.coalesce(
+        F.transform(fields, lambda x: part(F.when(path == "", x["key"]).otherwise(F.concat(path, F.lit("."), x["key"])), x["value"])),
+        F.transform(elements, lambda x: part(F.concat(path, F.lit("[]")), x)))
+
+
 def field_types(documents: DataFrame) -> DataFrame:
-    """Which types each field of ``documents`` (``collection``, ``number``, ``doc``) holds, and how often.
+    """Which types each field of ``documents`` (``collection``, ``doc``) holds, and how often.
 
     A field is named by its path: ``items[]`` stands for the elements of
-    ``items``, ``items[].qty`` for a field of theirs.  ``number`` tells the
-    documents of a collection apart.  Each depth of nesting is one pass.
+    ``items``, ``items[].qty`` for a field of theirs.  Each depth of nesting
+    is one pass.  A document is counted where it lies, so only totals move
+    between tasks.
     """
-    spark, found = documents.sparkSession, []
-    held = documents.select("collection", "number", F.lit("").alias("path"), F.col("doc").alias("value"))
+    found = []
+    held = documents.select("collection", F.array(F.struct(F.lit("").alias("path"), F.col("doc").alias("value"))).alias("held"))
     while True:
-        inner = held.alias("held").lateralJoin(spark.tvf.variant_explode(F.col("held.value").outer()).alias("part"))
-        name = F.when(F.col("part.key").isNull(), F.concat("held.path", F.lit("[]"))).when(
-            F.col("held.path") == "", F.col("part.key")).otherwise(F.concat("held.path", F.lit("."), "part.key"))
-        level = inner.select("held.collection", "held.number", name.alias("path"), F.col("part.value").alias("value")).withColumn("type", _kind("value"))
-        per_document = level.groupBy("collection", "path", "type", "number").agg(F.count(F.lit(1)).alias("values"))
-        found.append(per_document.groupBy("collection", "path", "type").agg(F.count(F.lit(1)).alias("documents"), F.sum("values").alias("values")))
-        held = level.filter(F.col("type").isin("object", "array")).drop("type")
+        level = held.select("collection", F.flatten(F.transform("held", _within)).alias("parts"))
+        # Types have no blanks: the first one ends the type.
+        names = level.select("collection", F.transform("parts", lambda x: F.concat(x["type"], F.lit(" "), x["path"])).alias("names"))
+        once = F.transform(F.array_distinct("names"), lambda name: F.struct(name.alias("name"), F.lit(1).alias("documents"), F.lit(0).alias("values")))
+        each = F.transform("names", lambda name: F.struct(name.alias("name"), F.lit(0).alias("documents"), F.lit(1).alias("values")))
+        totals = (names.select("collection", F.inline(F.concat(once, each))).groupBy("collection", "name")
+                  .agg(F.sum("documents").alias("documents"), F.sum("values").alias("values")))
+        kind = F.substring_index("name", " ", 1)
+        found.append(totals.select("collection", F.substring("name", F.length(kind) + 2, F.length("name")).alias("path"), kind.alias("type"),
+                                   "documents", "values"))
+        held = level.select("collection", F.filter("parts", lambda x: x["type"].isin("object", "array")).alias("held")).filter(F.size("held") > 0)
         if held.isEmpty():
             return reduce(DataFrame.unionByName, found)
 
