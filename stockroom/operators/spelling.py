@@ -37,6 +37,7 @@ def similar_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     or wrong; case counts.  NULL is like nothing.
     """
     wanted, known = (names.filter(F.col("name").isNotNull()).distinct() for names in (wanted, known))
-    pairs = _filed(wanted, "name").join(_filed(known, "known"), "left").select("name", "known").filter(
+    # A short list of names is filed under hundreds of times as many texts: too many to send to every executor.
+    pairs = _filed(wanted, "name").join(_filed(known, "known").hint("merge"), "left").select("name", "known").filter(
         F.abs(F.length("name") - F.length("known")) <= DISTANCE).distinct()
     return pairs.withColumn("distance", F.levenshtein("name", "known", DISTANCE)).filter("distance >= 0")

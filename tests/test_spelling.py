@@ -51,3 +51,11 @@ def test_suggestions_are_the_closest_rows(spark, small):
 
 def test_no_names(spark, make_shop):
     assert ingest.suggest_batch_names(spark, make_shop()).collect() == []
+
+
+def test_lists_of_letters_stay_where_they_are(spark, capsys):
+    """A short list of names isn't sent to every executor with all texts that it is filed under."""
+    names = spark.createDataFrame([("lamp",), ("desk",)], "name string")
+    similar_names(names, names).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
