@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """``df.distinct()`` for tables with few copies.
+
+    Rows are dealt out before they are compared.  A task then holds its share
+    of them, and not all the different rows of a large input file.
+    """
+    return df.repartition(*df.columns).distinct()
+
+
 def split_conflicts(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Return ``(clean, conflicts)``.
 

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from stockroom.operators.dedupe import distinct_rows
 from stockroom.operators.keys import minimal_keys
 from stockroom.plans import quality
 
@@ -39,3 +40,10 @@ def test_stored_tables(spark, odd):
     accounts = spark.read.parquet(f"{odd}/accounts.parquet")
     want = plain_keys([tuple(r) for r in accounts.collect()], accounts.columns, accounts.columns)
     assert {k for t, k in got if t == "accounts"} == {",".join(k) for k in want}
+
+
+def test_rows_are_dealt_out_before_they_are_compared(spark, capsys):
+    """No task collects the different rows of a whole input file."""
+    distinct_rows(spark.range(9).selectExpr("id", "id % 2 AS b")).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
