@@ -47,8 +47,9 @@ def order_details(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop(spark, folder)
     lines = shop.order_lines
     orders = shop.shop_orders.select("order_id", "user_id", "order_date")
-    users = shop.accounts.select("user_id", "username")
-    items = shop.products.select("item_id", "item_name", "category_id")
+    # Hashed, not sorted: the orders of one buyer, or lines of one item, may be too many to sort in a task.
+    users = shop.accounts.select("user_id", "username").hint("shuffle_hash")
+    items = shop.products.select("item_id", "item_name", "category_id").hint("shuffle_hash")
     cats = shop.categories.select("category_id", "category_name")
     joined = (lines.join(orders.join(users, "user_id"), "order_id").join(items, "item_id").join(cats, "category_id"))
     return (joined.orderBy(F.col("order_date").desc_nulls_last(), F.col("order_item_id").asc())
@@ -59,8 +60,9 @@ def order_details(spark: SparkSession, folder: str) -> DataFrame:
 def inventory_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stock movements with recording user, product and category, newest first."""
     shop = Shop(spark, folder)
-    users = shop.accounts.select("user_id", F.col("username").alias("modified_by"))
-    items = shop.products.select("item_id", "item_name", "category_id")
+    # Hashed, not sorted: one user or item may have more movements than a task can sort.
+    users = shop.accounts.select("user_id", F.col("username").alias("modified_by")).hint("shuffle_hash")
+    items = shop.products.select("item_id", "item_name", "category_id").hint("shuffle_hash")
     cats = shop.categories.select("category_id", "category_name")
     joined = (shop.stock_moves.join(users, "user_id").join(items, "item_id")
               .join(cats, "category_id"))

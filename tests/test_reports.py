@@ -92,3 +92,10 @@ def test_uncategorized_items_leave_category_reports(spark, make_shop):
     assert names == {"Smartphone", "Novel"}
     valuation = {r.category_id: r.items for r in reports.inventory_valuation(spark, folder).collect()}
     assert valuation[None] == 1
+
+
+@pytest.mark.parametrize("report", [reports.inventory_audit, reports.order_details])
+def test_rows_of_one_user_or_item_are_not_sorted_to_join_them(spark, small, capsys, report):
+    report(spark, small).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [user_id" in line or "Join [item_id" in line]
+    assert len(joins) == 2 and all("ShuffledHashJoin" in line for line in joins)
