Count the fields of documents at all usual depths in one pass

Symptom: profile_document_fields read the feed twice and the stored documents again for every depth of nesting, once to look for deeper values and once to count them.
Evidence: For 670,000 documents it read 5,474,932 rows and took 5,108 CPU seconds a GB; the longest stages were scans of all documents that only looked for something deeper or counted a single depth.
Fix: One pass counts four depths, and its stored totals tell whether anything lies deeper. The feed is read again for the quarantine only if it has bad lines. The type of a value is worked out once instead of once for each type it might have.
Effect: at 1 GB of input CPU 1347 -> 674 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 2.43 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6360 -> 2818 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 34.29 -> 14.67 GB, longest task 164 -> 135 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1362 -> 742 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 2.43 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.session import stored
 from stockroom.sources.warehouse import Output
 
+#: Depths of nesting that one pass over the documents counts.
+DEPTHS = 4
+
 
 def _kind(value: Column) -> Column:
     """The JSON type of a VARIANT."""
-    stored = F.schema_of_variant(value)
     kinds = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    return F.coalesce(*[F.when(stored.startswith(start), F.lit(kind)) for start, kind in kinds.items()], F.lit("number"))
+    names = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
+    # The type of an object or array goes on with what it holds: OBJECT<a: BIGINT>.
+    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
 
 
 def _within(held: Column) -> Column:
@@ -30,30 +35,44 @@ def _within(held: Column) -> Column:
         F.transform(elements, lambda x: part(F.concat(path, F.lit("[]")), x)))
 
 
+def _names(held: DataFrame, depths: range) -> DataFrame:
+    """What ``held`` objects and arrays hold at ``depths``, as (collection, names, held): one name per value."""
+    level = held.select("collection", F.array().cast("array<string>").alias("names"), "held")
+    for depth in depths:
+        level = level.select("collection", "names", F.flatten(F.transform("held", _within)).alias("parts"))
+        # Types have no blanks: the second one ends the type.
+        own = F.transform("parts", lambda x: F.concat(F.lit(f"{depth} "), x["type"], F.lit(" "), x["path"]))
+        level = level.select("collection", F.concat("names", own).alias("names"),
+                             F.filter("parts", lambda x: x["type"].isin("object", "array")).alias("held"))
+    return level
+
+
 def field_types(documents: DataFrame) -> DataFrame:
     """Which types each field of ``documents`` (``collection``, ``doc``) holds, and how often.
 
     A field is named by its path: ``items[]`` stands for the elements of
-    ``items``, ``items[].qty`` for a field of theirs.  Each depth of nesting
-    is one pass.  A document is counted where it lies, so only totals move
-    between tasks.
+    ``items``, ``items[].qty`` for a field of theirs.  One pass counts
+    ``DEPTHS`` depths of nesting; only deeper documents need another.  A
+    document is counted where it lies, so only totals move between tasks.
     """
-    found = []
+    found, first = [], 1
     held = documents.select("collection", F.array(F.struct(F.lit("").alias("path"), F.col("doc").alias("value"))).alias("held"))
     while True:
-        level = held.select("collection", F.flatten(F.transform("held", _within)).alias("parts"))
-        # Types have no blanks: the first one ends the type.
-        names = level.select("collection", F.transform("parts", lambda x: F.concat(x["type"], F.lit(" "), x["path"])).alias("names"))
+        level = _names(held, range(first, first + DEPTHS))
         once = F.transform(F.array_distinct("names"), lambda name: F.struct(name.alias("name"), F.lit(1).alias("documents"), F.lit(0).alias("values")))
         each = F.transform("names", lambda name: F.struct(name.alias("name"), F.lit(0).alias("documents"), F.lit(1).alias("values")))
-        totals = (names.select("collection", F.inline(F.concat(once, each))).groupBy("collection", "name")
+        totals = (level.select("collection", F.inline(F.concat(once, each))).groupBy("collection", "name")
                   .agg(F.sum("documents").alias("documents"), F.sum("values").alias("values")))
-        kind = F.substring_index("name", " ", 1)
-        found.append(totals.select("collection", F.substring("name", F.length(kind) + 2, F.length("name")).alias("path"), kind.alias("type"),
-                                   "documents", "values"))
-        held = level.select("collection", F.filter("parts", lambda x: x["type"].isin("object", "array")).alias("held")).filter(F.size("held") > 0)
-        if held.isEmpty():
+        depth, kind = F.substring_index("name", " ", 1), F.substring_index(F.substring_index("name", " ", 2), " ", -1)
+        start = F.length(F.substring_index("name", " ", 2)) + 2
+        # Kept, as they also tell whether anything lies deeper.
+        totals = stored(totals.select("collection", F.substring("name", start, F.length("name")).alias("path"), kind.alias("type"),
+                                      "documents", "values", depth.cast("int").alias("depth")), "field_types")
+        found.append(totals.drop("depth"))
+        first += DEPTHS
+        if totals.filter((F.col("depth") == first - 1) & F.col("type").isin("object", "array")).isEmpty():
             return reduce(DataFrame.unionByName, found)
+        held = level.select("collection", "held").filter(F.size("held") > 0)
 
 
 def profile_document_fields(spark: SparkSession, feed: str, out_dir: str | None = None) -> DataFrame:
@@ -61,13 +80,16 @@ def profile_document_fields(spark: SparkSession, feed: str, out_dir: str | None
 
     No schema is declared or guessed: ``doc`` is stored as VARIANT, which
     keeps every value with its type.  Lines that aren't such an object are
-    quarantined as received.
+    quarantined as received; the feed is read again only if there are any.
     """
     out = Output(spark, "profile_document_fields", out_dir)
     lines = spark.read.text(feed).withColumn("line", F.try_parse_json("value"))
     lines = lines.select("value", F.try_variant_get("line", "$.collection", "string").alias("collection"),
                          F.try_variant_get("line", "$.doc", "variant").alias("doc"))
     sound = F.col("collection").isNotNull() & F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False))
-    out.write(lines.filter(~sound).select("value"), "quarantine")
-    documents = out.write(lines.filter(sound).select("collection", F.monotonically_increasing_id().alias("number"), "doc"), "documents")
+    seen = Observation()
+    documents = out.write(lines.observe(seen, F.count_if(~sound).alias("bad")).filter(sound)
+                          .select("collection", F.monotonically_increasing_id().alias("number"), "doc"), "documents")
+    bad = lines.filter(~sound) if seen.get["bad"] else lines.limit(0)
+    out.write(bad.select("value"), "quarantine")
     return field_types(documents)
