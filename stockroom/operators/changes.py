@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.operators.lookups import find_one
+from stockroom.session import stored
 from stockroom.sources.schemas import RELATIONAL, TableSpec
 
 
@@ -61,13 +62,17 @@ def plan_delete(tables: dict[str, DataFrame], table: str, targets: DataFrame,
     Cascades remove dependent rows, set-null clears references, and a
     restricting reference from a row that is not itself deleted blocks the
     whole delete (reported in ``blocking``; nothing is applied by the caller).
+    The keys are stored: each is looked for once, and where there are few,
+    Spark sends them to the tables instead of dealing out the tables' rows.
     """
     doomed: dict[str, DataFrame] = {}
+    doomed_keys: dict[str, DataFrame] = {}
     pending = [(table, targets.select(specs[table].key).distinct())]
     set_null: list[tuple[str, str, DataFrame]] = []
     while pending:
         name, keys = pending.pop()
-        key = specs[name].key
+        key, keys = specs[name].key, stored(keys, "deleted_keys")
+        doomed_keys[name] = keys if name not in doomed_keys else doomed_keys[name].union(keys)
         rows = tables[name].join(keys, key, "left_semi")
         doomed[name] = rows if name not in doomed else doomed[name].unionByName(rows)
         for spec, fk in _children(name, specs):
@@ -82,9 +87,8 @@ def plan_delete(tables: dict[str, DataFrame], table: str, targets: DataFrame,
                 set_null.append((spec.name, "__restrict__" + fk.column, parent_keys))
     blocking: dict[str, DataFrame] = {}
     new_tables = dict(tables)
-    for name, rows in doomed.items():
-        key = specs[name].key
-        new_tables[name] = tables[name].join(rows.select(key).distinct(), key, "left_anti")
+    for name, keys in doomed_keys.items():
+        new_tables[name] = tables[name].join(keys, specs[name].key, "left_anti")
     for name, column, parent_keys in set_null:
         if column.startswith("__restrict__"):
             column = column[len("__restrict__"):]

@@ -18,6 +18,7 @@ from stockroom.functions.text import folded, folded_eq
 from stockroom.operators.changes import (RestrictViolation, apply_delete, delete_where, deleted_keys,
                                          plan_delete, scalar_lookup, update_where)
 from stockroom.operators.identity import assign_ids, highest
+from stockroom.session import stored
 from stockroom.sources.tables import APPENDED_MOVES, LEDGER_SEQUENCE, Shop, table_path
 from stockroom.sources.warehouse import Output, content_name
 
@@ -192,7 +193,8 @@ def deliver_orders(spark: SparkSession, folder: str, actor: int = 1,
     shop = Shop(spark, folder)
     orders, lines = shop.shop_orders, shop.order_lines
     targets = orders.filter(F.col("status") == "Shipped").select("order_id")
-    target_lines = lines.join(targets, "order_id", "left_semi")
+    # Stored, as both the booked and the skipped lines are taken from them.
+    target_lines = stored(lines.join(targets, "order_id", "left_semi"), "delivered_lines")
     items = shop.products.select("item_id")
     bookable = target_lines.join(items, "item_id", "left_semi")
     skipped = target_lines.join(items, "item_id", "left_anti")

@@ -22,7 +22,7 @@ from stockroom.operators.changes import apply_defaults
 from stockroom.operators.identity import assign_document_ids, assign_ids, highest
 from stockroom.operators.settle import INSERTED, REFUSED, insert_in_order
 from stockroom.operators.spelling import similar_names
-from stockroom.session import ensure_checkpoint_dir
+from stockroom.session import ensure_checkpoint_dir, stored
 from stockroom.sources.schemas import ACCOUNTS, CHANGE_TYPES, ROLES, TEXT_BYTES
 from stockroom.sources.tables import APPENDED_MOVES, Shop
 from stockroom.sources.warehouse import Output, content_name
@@ -135,7 +135,8 @@ def ingest_move_batch(spark: SparkSession, folder: str, now: str = "2025-01-01 0
     mine = raw.select("batch_no").distinct()
     if out.has(f"{APPENDED_MOVES}/segment={segment}"):
         return out.read(APPENDED_MOVES).join(mine, "batch_no", "left_semi").select(*LEDGER_COLUMNS)
-    accepted, rejected = split_batches(validate_move_lines(raw, shop.products, shop.accounts))
+    # Stored, as both the accepted and the rejected lines are taken from them.
+    accepted, rejected = split_batches(stored(validate_move_lines(raw, shop.products, shop.accounts), "checked_moves"))
     issued = shop.issued_log_ids()
     if out.has(APPENDED_MOVES):
         done = out.read(APPENDED_MOVES)

@@ -207,3 +207,25 @@ def test_daily_run_issues_each_id_once(spark, odd, tmp_path):
     assert new and len(set(new)) == len(new) and not old & set(new)
     dates = [r.log_date for r in audit]
     assert dates == sorted((d for d in dates if d), reverse=True) + [None] * dates.count(None)
+
+
+def test_few_deleted_keys_leave_the_tables_where_they_lie(spark, small):
+    """The rows of a table aren't dealt out to find a few of them."""
+    from stockroom.sources.tables import load_table
+    tables = {name: load_table(spark, small, name) for name in ("shop_orders", "order_lines", "products")}
+    order = tables["order_lines"].first().order_id
+    plan = plan_delete(tables, "shop_orders", spark.createDataFrame([(order,), (order,), (None,)], "order_id long"))
+    for name, rows in apply_delete(plan).items():
+        assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+        kept = tables[name].filter(f"order_id != {order}") if name != "products" else tables[name]
+        assert sorted(map(repr, rows.collect())) == sorted(map(repr, kept.collect()))
+
+
+def test_lines_are_collected_once_for_all_outputs(spark, small, tmp_path, monkeypatch):
+    """Delivered order lines, and checked ledger lines, are stored before they are split."""
+    from stockroom.plans import ingest
+    for job, module in ((changes.deliver_orders, changes), (ingest.ingest_move_batch, ingest)):
+        kept, store = [], module.stored
+        monkeypatch.setattr(module, "stored", lambda df, name, store=store, kept=kept: kept.append(name) or store(df, name))
+        job(spark, small, out_dir=str(tmp_path / job.__name__))
+        assert len(kept) == 1
